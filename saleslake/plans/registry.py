@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from saleslake.plans import marts
+from saleslake.plans import lake, marts, quality
 
 QUERIES = {
     "sales_with_revenue": marts.sales_with_revenue,
@@ -23,4 +23,22 @@ QUERIES = {
     "top_products_per_category": marts.top_products_per_category,
     "top_products_per_region": marts.top_products_per_region,
     "distinct_products_by_region": marts.distinct_products_by_region,
+    "not_null_audit": quality.not_null_audit,
+    "primary_key_audit": quality.primary_key_audit,
+    "type_contract_audit": quality.type_contract_audit,
+    "rejected_sales_rows": quality.rejected_sales_rows,
+    "exact_duplicate_rows": quality.exact_duplicate_rows,
+    "product_category_conflicts": quality.product_category_conflicts,
+    "text_variant_groups": quality.text_variant_groups,
+    "product_name_canonical": quality.product_name_canonical,
+    "replayed_batches": quality.replayed_batches,
+    "insert_lateness_profile": quality.insert_lateness_profile,
+    "serial_id_assignment": quality.serial_id_assignment,
+    "snapshot_listing": lake.snapshot_listing,
+    "snapshot_select": lake.snapshot_select,
+    "latest_snapshot": lake.latest_snapshot,
+    "incomplete_snapshots": lake.incomplete_snapshots,
+    "lake_inventory_by_date": lake.lake_inventory_by_date,
+    "marts_source_lag": lake.marts_source_lag,
+    "source_table_list": lake.source_table_list,
 }
