@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from saleslake.plans import lake, marts, quality
+from saleslake.plans import lake, loads, marts, quality, snapshots
 
 QUERIES = {
     "sales_with_revenue": marts.sales_with_revenue,
@@ -41,4 +41,14 @@ QUERIES = {
     "lake_inventory_by_date": lake.lake_inventory_by_date,
     "marts_source_lag": lake.marts_source_lag,
     "source_table_list": lake.source_table_list,
+    "snapshot_row_counts": snapshots.snapshot_row_counts,
+    "snapshot_changes": snapshots.snapshot_changes,
+    "late_rows_by_snapshot": snapshots.late_rows_by_snapshot,
+    "price_changes_between_snapshots": snapshots.price_changes_between_snapshots,
+    "snapshot_totals_history": snapshots.snapshot_totals_history,
+    "sales_csv_load": loads.sales_csv_load,
+    "sales_records_load": loads.sales_records_load,
+    "records_file_summary": loads.records_file_summary,
+    "sales_json_export": loads.sales_json_export,
+    "csv_round_trip": loads.csv_round_trip,
 }
