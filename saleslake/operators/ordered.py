@@ -28,7 +28,7 @@ _BUCKET = "_slice"
 _LOCAL = "_slice_pos"
 
 
-def _materialise(df: DataFrame, label: str) -> DataFrame:
+def materialise(df: DataFrame, label: str) -> DataFrame:
     """Write to the shared checkpoint folder and read back: a stable, lineage-free copy."""
     spark = df.sparkSession
     path = fresh_dir(spark, label)
@@ -52,7 +52,7 @@ def ordered_scan(df: DataFrame, order: list[Column], position: str | None = "pos
               .withColumn(_BUCKET, F.spark_partition_id())
               .withColumn(_LOCAL, F.monotonically_increasing_id()
                           - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)))
-    sliced = _materialise(sliced, label)
+    sliced = materialise(sliced, label)
 
     summary_aggs = [F.count(F.lit(1)).alias("_n")]
     for out, (fn, col) in running.items():

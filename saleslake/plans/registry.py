@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from saleslake.plans import lake, loads, marts, quality, snapshots
+from saleslake.plans import analytics, lake, loads, marts, quality, snapshots
 
 QUERIES = {
     "sales_with_revenue": marts.sales_with_revenue,
@@ -51,4 +51,16 @@ QUERIES = {
     "records_file_summary": loads.records_file_summary,
     "sales_json_export": loads.sales_json_export,
     "csv_round_trip": loads.csv_round_trip,
+    "daily_running_revenue": analytics.daily_running_revenue,
+    "revenue_7day_average": analytics.revenue_7day_average,
+    "monthly_year_over_year": analytics.monthly_year_over_year,
+    "revenue_pareto_products": analytics.revenue_pareto_products,
+    "daily_revenue_forecast": analytics.daily_revenue_forecast,
+    "approx_distinct_products_by_region": analytics.approx_distinct_products_by_region,
+    "approx_price_quantiles_by_category": analytics.approx_price_quantiles_by_category,
+    "approx_heavy_products": analytics.approx_heavy_products,
+    "sampled_revenue_by_category": analytics.sampled_revenue_by_category,
+    "product_segments_kmeans": analytics.product_segments_kmeans,
+    "category_from_name": analytics.category_from_name,
+    "price_anomaly_rows": analytics.price_anomaly_rows,
 }
