@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from saleslake.plans import analytics, lake, loads, marts, quality, snapshots
+from saleslake.plans import analytics, appends, history, lake, loads, marts, pipeline, quality, snapshots
 
 QUERIES = {
     "sales_with_revenue": marts.sales_with_revenue,
@@ -63,4 +63,13 @@ QUERIES = {
     "product_segments_kmeans": analytics.product_segments_kmeans,
     "category_from_name": analytics.category_from_name,
     "price_anomaly_rows": analytics.price_anomaly_rows,
+    "sales_table_snapshot": pipeline.sales_table_snapshot,
+    "database_snapshot": pipeline.database_snapshot,
+    "sales_marts_run": pipeline.sales_marts_run,
+    "daily_marts_refresh": pipeline.daily_marts_refresh,
+    "run_report": pipeline.run_report,
+    "sales_current_upsert": history.sales_current_upsert,
+    "sales_version_history": history.sales_version_history,
+    "sales_inserts_append": appends.sales_inserts_append,
+    "sales_inserts_exactly_once": appends.sales_inserts_exactly_once,
 }

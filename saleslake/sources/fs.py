@@ -37,3 +37,17 @@ def child_folders(spark: SparkSession, folder: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
+
+
+def glob_files(spark: SparkSession, pattern: str) -> list[tuple[str, int, int]]:
+    """``(qualified path, length, modification millis)`` of files matching a glob.
+
+    For small, bounded listings such as one completion marker per snapshot folder;
+    bulk listings go through Spark's file sources instead.
+    """
+    fs, hpath = _fs_and_path(spark, pattern)
+    found = fs.globStatus(hpath)
+    if found is None:
+        return []
+    return [(s.getPath().toString(), int(s.getLen()), int(s.getModificationTime()))
+            for s in found if s.isFile()]

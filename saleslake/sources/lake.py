@@ -1,8 +1,15 @@
 """The object-store lake: listing snapshots, choosing one, and inventorying dates.
 
-Keys follow the layout the transfer and the marts job publish:
+Two snapshot layouts are recognised:
+
+* ``raw/{YYYY-MM-DD}/{table}.csv`` and ``.parquet`` -- one object per snapshot, as
+  single-file uploaders write them;
+* ``raw/{csv|parquet}/{table}/run_date={YYYY-MM-DD}/part-*`` -- one folder per
+  snapshot, as :func:`saleslake.plans.pipeline.snapshot_table` writes them; such a
+  snapshot counts only once its ``_SUCCESS`` marker exists.
+
+Other keys:
 
-* ``raw/{YYYY-MM-DD}/{table}.csv`` and ``.parquet`` -- table snapshots;
 * ``processed/{YYYY-MM-DD}/{name}.csv`` and ``report.txt`` -- published marts;
 * anything else (``tmp/`` upload leftovers, ``raw/readme.txt``, ``sales.csv.bak``)
   is not a snapshot.
@@ -23,6 +30,7 @@ from saleslake.operators.ordered import ordered_scan
 from saleslake.sources import fs
 
 SNAPSHOT_KEY = r"^raw/([0-9]{4}-[0-9]{2}-[0-9]{2})/([^/]+)\.(csv|parquet)$"
+FOLDER_SNAPSHOT_MARKER = r"^raw/(csv|parquet)/([^/]+)/run_date=([0-9]{4}-[0-9]{2}-[0-9]{2})/_SUCCESS$"
 DATED_KEY = r"^(raw|processed)/([0-9]{4}-[0-9]{2}-[0-9]{2})/(.+)$"
 
 
@@ -33,13 +41,19 @@ class LakeError(FileNotFoundError):
 def list_objects(spark: SparkSession, root: str) -> DataFrame:
     """Object keys (relative to ``root``), sizes and times of every file under ``root``.
 
-    Uses the ``binaryFile`` source with only metadata columns selected, so file
-    contents are never read.
+    Data files come from the ``binaryFile`` source with only metadata columns
+    selected, so contents are never read.  That source hides ``_SUCCESS`` markers,
+    so the markers of snapshot folders -- one per snapshot -- are added from a
+    file-system glob.
     """
     prefix = fs.qualified(spark, root).rstrip("/") + "/"
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
              .load(root).select("path", "length", "modificationTime"))
-    return files.select(
+    markers = fs.glob_files(spark, root.rstrip("/") + "/raw/*/*/run_date=*/_SUCCESS")
+    marker_df = spark.createDataFrame(
+        [(p, n, t) for p, n, t in markers], "path string, length bigint, millis bigint"
+    ).select("path", "length", F.timestamp_millis("millis").alias("modificationTime"))
+    return files.unionByName(marker_df).select(
         F.substring(F.col("path"), len(prefix) + 1, 1 << 20).alias("object_key"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").cast("timestamp_ntz").alias("last_modified"))
@@ -48,12 +62,16 @@ def list_objects(spark: SparkSession, root: str) -> DataFrame:
 def snapshot_listing(objects: DataFrame) -> DataFrame:
     """Distinct ``(table_name, format, run_date)`` of the snapshot keys; names keep their case."""
     key = F.col("object_key")
-    return (objects.where(key.rlike(SNAPSHOT_KEY))
-            .select(F.regexp_extract(key, SNAPSHOT_KEY, 2).alias("table_name"),
-                    F.regexp_extract(key, SNAPSHOT_KEY, 3).alias("format"),
-                    F.regexp_extract(key, SNAPSHOT_KEY, 1).try_cast("date").alias("run_date"))
-            .where(F.col("run_date").isNotNull())
-            .distinct())
+    single = (objects.where(key.rlike(SNAPSHOT_KEY))
+              .select(F.regexp_extract(key, SNAPSHOT_KEY, 2).alias("table_name"),
+                      F.regexp_extract(key, SNAPSHOT_KEY, 3).alias("format"),
+                      F.regexp_extract(key, SNAPSHOT_KEY, 1).try_cast("date").alias("run_date")))
+    marker = FOLDER_SNAPSHOT_MARKER
+    folders = (objects.where(key.rlike(marker))
+               .select(F.regexp_extract(key, marker, 2).alias("table_name"),
+                       F.regexp_extract(key, marker, 1).alias("format"),
+                       F.regexp_extract(key, marker, 3).try_cast("date").alias("run_date")))
+    return single.unionByName(folders).where(F.col("run_date").isNotNull()).distinct()
 
 
 def snapshot_select(listing: DataFrame, table: str = "sales", fmt: str = "csv") -> DataFrame:
