@@ -152,22 +152,31 @@ def run_sales_marts(spark: SparkSession, objects: DataFrame,
     """The daily marts job for one run date; returns its manifest.
 
     Picks the newest ``sales`` CSV snapshot not after ``run_date`` from the
-    listing, types it (rejected rows go to the dated quarantine with reasons),
-    publishes the four marts as CSV and the report beside them, then records the
-    manifest.
+    listing, then publishes the marts of that snapshot (:func:`publish_marts`).
     """
     snap_day = lake.latest_snapshot_date(lake.snapshot_listing(objects), "sales", "csv",
                                          not_after=run_date)
     if snap_day is None:
         raise lake.LakeError(f"no sales csv snapshot on or before {run_date.isoformat()}")
+    return publish_marts(spark, read_snapshot, out_root, run_date, snap_day, uri_root)
+
+
+def publish_marts(spark: SparkSession, read_snapshot: Callable[[dt.date], DataFrame], out_root: str,
+                  run_date: dt.date, snap_day: dt.date, uri_root: str | None = None) -> DataFrame:
+    """Types the ``snap_day`` snapshot (rejected rows go to the dated quarantine
+    with reasons), publishes the four marts as CSV and the report beside them
+    under ``processed/{run_date}/``, then records the manifest."""
     day_dir = f"{out_root}/processed/{run_date.isoformat()}"
     _write_manifest(spark, day_dir, [(n, run_date, snap_day, None, "running") for n in OUTPUT_NAMES])
 
     load_dir = f"{day_dir}/load"
-    write_load(type_snapshot_rows(read_snapshot(snap_day), snap_day), load_dir)
-    loaded = spark.read.parquet(load_dir)
+    outcome = type_snapshot_rows(read_snapshot(snap_day), snap_day)
+    obs = Observation(f"load-{uuid.uuid4().hex[:8]}")
+    write_load(outcome.observe(obs, F.count_if(F.col("load_status") == QUARANTINE).alias("q")), load_dir)
+    n_quarantine = int(obs.get["q"])
+    # The written schema is given explicitly: a snapshot without rows leaves no data files.
+    loaded = spark.read.schema(outcome.schema).parquet(load_dir)
     sales = loaded.where(F.col("load_status") == TYPED).select(*SALES_COLUMNS)
-    n_quarantine = loaded.where(F.col("load_status") == QUARANTINE).count()
 
     marts = {
         "sales_by_category": M.sales_by_category(sales),
