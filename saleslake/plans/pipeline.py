@@ -104,6 +104,13 @@ def snapshot_database(source, root: str, run_date: dt.date, schema: str = "publi
         manifest, "table_name string, run_date date, n_rows bigint, status string")
 
 
+def transfer_totals(manifest: DataFrame) -> DataFrame:
+    """Tables copied and rows copied by one database snapshot, from its manifest."""
+    copied = manifest.where(F.col("status") == "copied")
+    return copied.agg(F.count(F.lit(1)).alias("n_tables"),
+                      F.coalesce(F.sum("n_rows"), F.lit(0)).cast("bigint").alias("total_rows"))
+
+
 def database_snapshot(spark: SparkSession, tables_dir: str, run_date: str | dt.date = "2025-01-10",
                       root: str | None = None, schema: str = "public") -> DataFrame:
     """Snapshots the base tables of the exported database in ``tables_dir``."""
