@@ -15,7 +15,7 @@ tenth of all sales) becomes one partial row per map task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from saleslake.functions.revenue import revenue, sum_quantity, sum_revenue
@@ -154,22 +154,22 @@ def returns_by_category(sales: DataFrame) -> DataFrame:
 def category_revenue_share(sales: DataFrame) -> DataFrame:
     """Each category's share of total revenue (all rows) and of the row count.
 
-    The grand totals are scalar subqueries: Spark computes them once and inlines
-    the values, with no join against the per-category rows.
+    One aggregation by category, the null category included, feeds both the
+    per-category rows and the grand totals.  The totals are a window over that
+    aggregate -- one row per distinct category, bounded by the catalogue, never
+    by the rows -- so the rows are scanned and shuffled once.
     """
-    rows = _rev(sales)
-    totals = sales_totals(rows)
-    total_revenue = totals.select("total_revenue").scalar()
-    total_rows = totals.select("total_rows").scalar()
-    by_cat = (rows.where(F.col("category").isNotNull())
-              .groupBy("category")
-              .agg(sum_revenue().alias("total_revenue"), F.count(F.lit(1)).alias("n")))
-    return by_cat.select(
+    everything = Window.partitionBy()
+    by_cat = (_rev(sales).groupBy("category")
+              .agg(sum_revenue().alias("total_revenue"), F.count(F.lit(1)).alias("n"))
+              .withColumn("all_revenue", F.sum("total_revenue").over(everything))
+              .withColumn("all_rows", F.sum("n").over(everything)))
+    return by_cat.where(F.col("category").isNotNull()).select(
         "category", "total_revenue",
-        F.when(total_revenue != 0,
-               F.col("total_revenue").cast("double") / total_revenue.cast("double"))
+        F.when(F.col("all_revenue") != 0,
+               F.col("total_revenue").cast("double") / F.col("all_revenue").cast("double"))
          .alias("revenue_share"),
-        (F.col("n").cast("double") / total_rows.cast("double")).alias("row_share"))
+        (F.col("n").cast("double") / F.col("all_rows").cast("double")).alias("row_share"))
 
 
 def sales_grouping_sets(sales: DataFrame) -> DataFrame:

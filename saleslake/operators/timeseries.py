@@ -9,6 +9,8 @@ spreads each day to the days it contributes to.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -87,8 +89,13 @@ def daily_revenue_forecast(sales: DataFrame, horizon: int = 14, history_days: in
     the work is grouped and small, never a global pass.
     """
     rows = sales.where(F.col("category").isNotNull() & F.col("sale_date").isNotNull())
-    last_day = rows.select(F.max("sale_date")).scalar()
-    daily = (rows.where(F.col("sale_date") > F.date_sub(last_day, history_days))
+    # One value reaches the driver; as a literal, the history filter is pushed into
+    # the scan and only the last ``history_days`` days are read.
+    newest = rows.agg(F.max("sale_date")).first()[0]
+    if newest is None:
+        newest = dt.date(1970, 1, 1)
+    last_day = F.lit(newest)
+    daily = (rows.where(F.col("sale_date") > F.lit(newest - dt.timedelta(days=history_days)))
              .groupBy("category", "sale_date").agg(sum_revenue(revenue()).alias("rev")))
     by_weekday = (daily.groupBy("category", F.dayofweek("sale_date").alias("dow"))
                   .agg(F.sum("rev").alias("dow_rev")))
