@@ -21,8 +21,9 @@ table unchanged.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from saleslake.operators.snapshots import held_rows
@@ -78,18 +79,25 @@ def merge_current(spark: SparkSession, snapshots: DataFrame, root: str) -> DataF
                    .otherwise("deleted"))
         staged = joined.withColumn("action", action)
         step_dir = f"{root}/_steps/{_VERSION}{day.isoformat()}"
+        # Action counts and conflict counts are observed while the rows are written,
+        # so neither folder is read again just to count it.
+        step_obs = Observation(f"merge-{uuid.uuid4().hex[:8]}")
         (staged.select(
             "id", *[F.col(f"n_{c}").alias(c) for c in VALUE_COLUMNS],
             F.when(F.col("action") == "inserted", F.lit(day)).otherwise(F.col("first_seen")).alias("first_seen"),
             F.when(F.col("action").isin("inserted", "updated"), F.lit(day))
              .otherwise(F.col("last_changed")).alias("last_changed"),
             "action")
+         .observe(step_obs, *[F.count_if(F.col("action") == a).alias(a)
+                              for a in ("inserted", "updated", "deleted")])
          .write.mode("overwrite").partitionBy("action").parquet(step_dir))
         step = spark.read.parquet(step_dir)
-        counts = {r.action: r["count"] for r in step.groupBy("action").count().collect()}
+        counts = step_obs.get
         conflict_dir = f"{root}/conflicts/{_VERSION}{day.isoformat()}"
-        conflicts.select("run_date", "id", "reason").write.mode("overwrite").parquet(conflict_dir)
-        n_conflicts = spark.read.parquet(conflict_dir).count()
+        conflict_obs = Observation(f"conflicts-{uuid.uuid4().hex[:8]}")
+        (conflicts.select("run_date", "id", "reason").observe(conflict_obs, F.count(F.lit(1)).alias("n"))
+         .write.mode("overwrite").parquet(conflict_dir))
+        n_conflicts = conflict_obs.get["n"]
         spark.createDataFrame(
             [(day, counts.get("inserted", 0), counts.get("updated", 0), counts.get("deleted", 0), n_conflicts)],
             "run_date date, inserted bigint, updated bigint, deleted bigint, conflicts bigint",
