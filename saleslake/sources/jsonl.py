@@ -31,31 +31,18 @@ def read_json_records(spark: SparkSession, path: str, schema=SALES_SCHEMA) -> Da
     return spark.read.schema(schema).option("mode", "FAILFAST").option("dateFormat", "yyyy-MM-dd").json(path)
 
 
-def _field(v: Column, key: str) -> Column:
-    return F.try_variant_get(v, f"$.{key}", "variant")
-
-
-def _kind(v: Column, key: str) -> Column:
+def _kind_of(v: Column, key: str) -> Column:
     """The JSON type of a key: null when absent, ``VOID`` for an explicit null."""
-    return F.schema_of_variant(_field(v, key))
-
-
-def _absent(v: Column, key: str) -> Column:
-    k = _kind(v, key)
-    return k.isNull() | (k == "VOID")
+    return F.schema_of_variant(F.try_variant_get(v, f"$.{key}", "variant"))
 
 
 def _integral(kind: Column) -> Column:
     return kind.isin(*_INTEGRAL)
 
 
-def _numeric(kind: Column) -> Column:
-    return _integral(kind) | kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")
-
-
-def typed_record_values(v: Column) -> dict[str, Column]:
-    """The typed sales value of each key (null when absent, null or unfit)."""
-    kinds = {c: _kind(v, c) for c in SALES_COLUMNS}
+def typed_record_values(v: Column, kinds: dict[str, Column]) -> dict[str, Column]:
+    """The typed sales value of each key (null when absent, null or unfit), given the
+    parsed line ``v`` and the JSON type of each key."""
     qty_text = F.try_variant_get(v, "$.quantity", "string")
     date_text = F.try_variant_get(v, "$.sale_date", "string")
     exact_price = F.bround(F.try_variant_get(v, "$.price", "decimal(38,10)"), 2)
@@ -85,15 +72,26 @@ def parse_sales_records(df: DataFrame, line: str = "line") -> DataFrame:
 
     Reasons are ``malformed`` (not a complete JSON object) or ``type:<column>``
     for a present, non-null value that does not fit its column.
+
+    The work is three projections -- parse the line once, take the JSON type of
+    each key once, then type the values -- because the parsed value and the key
+    types are each used many times, and Spark keeps an expensive expression
+    computed once per row only when it is a column of its own.
     """
-    v = F.try_parse_json(F.col(line))
-    obj = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
-    typed = typed_record_values(v)
-    failures = [F.when(~_absent(v, c) & typed[c].isNull(), F.lit(f"type:{c}")) for c in SALES_COLUMNS]
-    reasons = F.when(~obj, F.array(F.lit("malformed"))).otherwise(
+    parsed = df.select("*", F.try_parse_json(F.col(line)).alias("_v"))
+    v = F.col("_v")
+    kinded = parsed.select(
+        "*", F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False)).alias("_obj"),
+        *[_kind_of(v, c).alias(f"_k_{c}") for c in SALES_COLUMNS])
+    kinds = {c: F.col(f"_k_{c}") for c in SALES_COLUMNS}
+    typed = kinded.select("*", *[F.when(F.col("_obj"), e).alias(f"t_{c}")
+                                 for c, e in typed_record_values(v, kinds).items()])
+    failures = [F.when((F.coalesce(kinds[c], F.lit("VOID")) != "VOID") & F.col(f"t_{c}").isNull(),
+                       F.lit(f"type:{c}")) for c in SALES_COLUMNS]
+    reasons = F.when(~F.col("_obj"), F.array(F.lit("malformed"))).otherwise(
         F.filter(F.array(*failures), lambda x: x.isNotNull()))
-    return df.select("*", *[F.when(obj, typed[c]).alias(f"t_{c}") for c in SALES_COLUMNS],
-                     reasons.alias("reasons"))
+    helpers = ["_v", "_obj"] + [f"_k_{c}" for c in SALES_COLUMNS]
+    return typed.select("*", reasons.alias("reasons")).drop(*helpers)
 
 
 def is_malformed(line: str | Column = "line") -> Column:
