@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 
 from saleslake.schema import SALES_COLUMNS, SALES_CONTRACT, TEXT_COLUMNS
 
-_EDGE_BLANKS = r"^\s+|\s+$"
+# Characters treated as blanks around a value (those of ``\s`` in Java regexes).
+BLANKS = " \t\n\u000b\f\r"
 _ID_PATTERN = r"^[0-9]+$"
 _INT_PATTERN = r"^[+-]?[0-9]+$"
 _DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]{0,2})?|\.[0-9]{1,2})$"
@@ -38,30 +39,47 @@ def _c(col: str | Column) -> Column:
 
 def stripped(col: str | Column) -> Column:
     """The value without surrounding white space; null when nothing is left."""
-    s = F.regexp_replace(_c(col), _EDGE_BLANKS, "")
+    s = F.btrim(_c(col), F.lit(BLANKS))
     return F.when(s != "", s)
 
 
-def parse_id(col: str | Column) -> Column:
-    s = stripped(col)
+def _id_of(s: Column) -> Column:
     return F.when(s.rlike(_ID_PATTERN), s.try_cast("bigint"))
 
 
-def parse_int(col: str | Column) -> Column:
-    s = stripped(col)
+def _int_of(s: Column) -> Column:
     return F.when(s.rlike(_INT_PATTERN), s.try_cast("int"))
 
 
-def parse_price(col: str | Column) -> Column:
-    s = stripped(col)
+def _price_of(s: Column) -> Column:
     return F.when(s.rlike(_DECIMAL_PATTERN), s.try_cast("decimal(10,2)"))
 
 
-def parse_day(col: str | Column) -> Column:
-    s = stripped(col)
+def _day_of(s: Column) -> Column:
     return F.when(s.rlike(_DATE_PATTERN), F.substring(s, 1, 10).try_cast("date"))
 
 
+# Parsers of a value already stripped of its blanks, per typed column.
+_OF_STRIPPED = {"id": _id_of, "quantity": _int_of, "price": _price_of, "sale_date": _day_of}
+TYPED_COLUMNS = [c for c in SALES_COLUMNS if c not in TEXT_COLUMNS]
+
+
+def parse_id(col: str | Column) -> Column:
+    return _id_of(stripped(col))
+
+
+def parse_int(col: str | Column) -> Column:
+    return _int_of(stripped(col))
+
+
+def parse_price(col: str | Column) -> Column:
+    return _price_of(stripped(col))
+
+
+def parse_day(col: str | Column) -> Column:
+    return _day_of(stripped(col))
+
+
 _PARSERS = {"id": parse_id, "quantity": parse_int, "price": parse_price, "sale_date": parse_day}
 
 
@@ -101,13 +119,19 @@ def parse_sales_text(df: DataFrame) -> DataFrame:
     """Adds the typed sales columns (prefixed ``t_``) and ``failed_columns``.
 
     ``failed_columns`` lists, in schema order, the columns whose non-empty text
-    does not parse; it is empty for a row that types cleanly.
+    does not parse; it is empty for a row that types cleanly.  Each typed column
+    is stripped once, as a column of its own, so that the parse and the failure
+    check share it instead of each stripping the text again.
     """
-    typed = [typed_value(c).alias(f"t_{c}") for c in SALES_COLUMNS]
+    strip = df.select("*", *[stripped(c).alias(f"_s_{c}") for c in TYPED_COLUMNS])
+    typed = strip.select("*", *[
+        (F.col(c) if c in TEXT_COLUMNS else _OF_STRIPPED[c](F.col(f"_s_{c}"))).alias(f"t_{c}")
+        for c in SALES_COLUMNS])
     failed = F.filter(
-        F.array(*[F.when(parse_failed(c), F.lit(c)) for c in SALES_COLUMNS]),
+        F.array(*[F.when(F.col(f"_s_{c}").isNotNull() & F.col(f"t_{c}").isNull(), F.lit(c))
+                  for c in TYPED_COLUMNS]),
         lambda x: x.isNotNull())
-    return df.select("*", *typed, failed.alias("failed_columns"))
+    return typed.select("*", failed.alias("failed_columns")).drop(*[f"_s_{c}" for c in TYPED_COLUMNS])
 
 
 def contract_reasons(df: DataFrame) -> Column:
