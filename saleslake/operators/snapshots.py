@@ -35,33 +35,39 @@ def snapshot_row_counts(rows: DataFrame) -> DataFrame:
                                           F.count("id").alias("distinct_ids"))
 
 
+def _roles(rows: DataFrame) -> DataFrame:
+    """Each snapshot date's part in the comparisons: ``now`` against the previous date,
+    ``before`` against the next one.  One or two rows per snapshot date."""
+    pairs = snapshot_dates(rows).where(F.col("previous_date").isNotNull())
+    role = F.explode(F.array(
+        F.struct(F.col("run_date").alias("run_date"), F.lit(1).alias("now"), F.lit(0).alias("before")),
+        F.struct(F.col("previous_date").alias("run_date"), F.lit(0).alias("now"), F.lit(1).alias("before"))))
+    return F.broadcast(
+        pairs.select(F.col("run_date").alias("pair_date"), "previous_date", role.alias("r"))
+        .select("r.run_date", "pair_date", "previous_date", "r.now", "r.before"))
+
+
 def snapshot_changes(rows: DataFrame) -> DataFrame:
-    """Ids added, removed or changed (as multisets of rows) between consecutive snapshots."""
-    counted = rows.groupBy("run_date", *SALES_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-    pairs = _pairs(rows)
-    current = counted.join(pairs, "run_date").select(
-        "run_date", "previous_date", *SALES_COLUMNS, F.col("n").alias("n_now"))
-    before = (counted.withColumnRenamed("run_date", "previous_date")
-              .join(pairs, "previous_date")
-              .select(F.col("run_date").alias("b_run_date"),
-                      F.col("previous_date").alias("b_previous_date"),
-                      *[F.col(c).alias(f"b_{c}") for c in SALES_COLUMNS],
-                      F.col("n").alias("n_before")))
-    cond = [F.col("run_date") == F.col("b_run_date")] + [
-        F.col(c).eqNullSafe(F.col(f"b_{c}")) for c in SALES_COLUMNS]
-    joined = current.join(before, cond, "full_outer").select(
-        F.coalesce("run_date", "b_run_date").alias("run_date"),
-        F.coalesce("previous_date", "b_previous_date").alias("previous_date"),
-        F.coalesce("id", "b_id").alias("id"),
-        "n_now", "n_before")
-    per_id = (joined.groupBy("run_date", "previous_date", "id")
-              .agg(F.max(F.col("n_now").isNotNull()).alias("on_now"),
-                   F.max(F.col("n_before").isNotNull()).alias("on_before"),
-                   F.max(~F.col("n_now").eqNullSafe(F.col("n_before"))).alias("differs")))
+    """Ids added, removed or changed (as multisets of rows) between consecutive snapshots.
+
+    Each row is tagged with the comparisons it takes part in (as the newer or the
+    older side), then counted per comparison and full row on both sides at once; no
+    join of row sets is needed.  The count is keyed by every column, so an id with
+    many rows spreads over many tasks, and the per-id verdict is a partially
+    aggregated ``max``.
+    """
+    tagged = rows.join(_roles(rows), "run_date")
+    counted = (tagged.groupBy("pair_date", "previous_date", *SALES_COLUMNS)
+               .agg(F.sum("now").alias("n_now"), F.sum("before").alias("n_before")))
+    per_id = (counted.groupBy("pair_date", "previous_date", "id")
+              .agg(F.max(F.col("n_now") > 0).alias("on_now"),
+                   F.max(F.col("n_before") > 0).alias("on_before"),
+                   F.max(F.col("n_now") != F.col("n_before")).alias("differs")))
     change = (F.when(F.col("on_now") & ~F.col("on_before"), "added")
                .when(~F.col("on_now") & F.col("on_before"), "removed")
                .when(F.col("differs"), "changed"))
-    return (per_id.select("run_date", "previous_date", "id", change.alias("change"))
+    return (per_id.select(F.col("pair_date").alias("run_date"), "previous_date", "id",
+                          change.alias("change"))
             .where(F.col("change").isNotNull()))
 
 
