@@ -54,13 +54,34 @@ def _snapshot_days(snapshots: DataFrame) -> list[dt.date]:
     return [r.run_date for r in snapshots.select("run_date").distinct().orderBy("run_date").collect()]
 
 
+def _stage_held(spark: SparkSession, snapshots: DataFrame, stage: str,
+                after: dt.date | None) -> tuple[DataFrame, DataFrame]:
+    """Types and decides every snapshot newer than ``after`` in one pass, written to
+    the staging folder ``stage`` partitioned by ``run_date``.
+
+    The merge loop then reads one date's partition per step (partition pruning)
+    instead of typing the snapshot text again for every step.
+    """
+    pending = snapshots if after is None else snapshots.where(F.col("run_date") > F.lit(after))
+    held, conflicts = held_rows(pending)
+    decided = (held.select("id", *VALUE_COLUMNS, F.lit(None).cast("string").alias("reason"), "run_date")
+               .unionByName(conflicts.select(
+                   "id", *[F.lit(None).cast(held.schema[c].dataType).alias(c) for c in VALUE_COLUMNS],
+                   "reason", "run_date")))
+    decided.write.mode("overwrite").partitionBy("run_date").parquet(stage)
+    staged = spark.read.schema(decided.schema).parquet(stage)
+    return (staged.where(F.col("reason").isNull()).select("run_date", "id", *VALUE_COLUMNS),
+            staged.where(F.col("reason").isNotNull()).select("run_date", "id", "reason"))
+
+
 def merge_current(spark: SparkSession, snapshots: DataFrame, root: str) -> DataFrame:
     """Merges every not-yet-merged snapshot into the current table under ``root``."""
     done = _versions(spark, f"{root}/current")
-    held_all, conflicts_all = held_rows(snapshots)
-    for day in _snapshot_days(snapshots):
-        if done and day <= done[-1]:
-            continue
+    days = [d for d in _snapshot_days(snapshots) if not done or d > done[-1]]
+    stage = f"{root}/_staged/{uuid.uuid4().hex}"
+    if days:
+        held_all, conflicts_all = _stage_held(spark, snapshots, stage, done[-1] if done else None)
+    for day in days:
         held = held_all.where(F.col("run_date") == F.lit(day)).drop("run_date")
         conflicts = conflicts_all.where(F.col("run_date") == F.lit(day))
         if done:
@@ -106,6 +127,8 @@ def merge_current(spark: SparkSession, snapshots: DataFrame, root: str) -> DataF
         (step.where(F.col("action") != "deleted").drop("action")
          .write.mode("overwrite").parquet(f"{root}/current/{_VERSION}{day.isoformat()}"))
         done.append(day)
+    if days:
+        fs.remove_staging(spark, stage)
     if not done:
         return spark.createDataFrame([], "id bigint")
     return spark.read.parquet(f"{root}/current/{_VERSION}{done[-1].isoformat()}")
@@ -114,10 +137,11 @@ def merge_current(spark: SparkSession, snapshots: DataFrame, root: str) -> DataF
 def merge_history(spark: SparkSession, snapshots: DataFrame, root: str) -> DataFrame:
     """Adds versions per snapshot in order, closing versions of changed or vanished ids."""
     done = _versions(spark, f"{root}/open")
-    held_all, _ = held_rows(snapshots)
-    for day in _snapshot_days(snapshots):
-        if done and day <= done[-1]:
-            continue
+    days = [d for d in _snapshot_days(snapshots) if not done or d > done[-1]]
+    stage = f"{root}/_staged/{uuid.uuid4().hex}"
+    if days:
+        held_all, _ = _stage_held(spark, snapshots, stage, done[-1] if done else None)
+    for day in days:
         held = held_all.where(F.col("run_date") == F.lit(day)).drop("run_date")
         new = held.select("id", *[F.col(c).alias(f"n_{c}") for c in VALUE_COLUMNS]).withColumn("_in_new", F.lit(True))
         if done:
@@ -144,6 +168,8 @@ def merge_history(spark: SparkSession, snapshots: DataFrame, root: str) -> DataF
         (step.where(F.col("part") == "open").drop("part")
          .write.mode("overwrite").parquet(f"{root}/open/{_VERSION}{day.isoformat()}"))
         done.append(day)
+    if days:
+        fs.remove_staging(spark, stage)
     if not done:
         return spark.createDataFrame([], "id bigint")
     newest = done[-1]

@@ -1,7 +1,8 @@
 """Hadoop file-system probes (existence, completion markers, sub-folders).
 
 These go through the JVM's Hadoop ``FileSystem`` so that the same code works for
-local paths, HDFS and object stores.  They only read metadata.
+local paths, HDFS and object stores.  They read metadata; the one exception,
+:func:`remove_staging`, deletes a staging folder its caller created.
 """
 
 from __future__ import annotations
@@ -51,3 +52,9 @@ def glob_files(spark: SparkSession, pattern: str) -> list[tuple[str, int, int]]:
         return []
     return [(s.getPath().toString(), int(s.getLen()), int(s.getModificationTime()))
             for s in found if s.isFile()]
+
+
+def remove_staging(spark: SparkSession, folder: str) -> None:
+    """Deletes a staging folder that the calling job created earlier in the same run."""
+    fs, hpath = _fs_and_path(spark, folder)
+    fs.delete(hpath, True)
