@@ -7,6 +7,11 @@ Layout under an output root (any Hadoop-compatible URI):
   ``{mart}.csv/`` (CSV with header), ``report.txt/``, ``load/`` (the typed rows and
   the quarantine, partitioned by ``load_status``) and ``_manifest/``.
 
+When several run dates use the same snapshot (a catch-up after an outage), the
+snapshot is typed and aggregated once (:func:`stage_snapshot`) and each date's
+folder is written from the staged results (:func:`publish_staged`); those
+folders' ``load/`` then holds the quarantine only.
+
 Every output of a date is written with overwrite semantics and the set of
 outputs is fixed, so a rerun replaces that date's folder content as a whole and
 leaves other dates alone.  The manifest is written last with status
@@ -20,6 +25,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -185,22 +191,82 @@ def publish_marts(spark: SparkSession, read_snapshot: Callable[[dt.date], DataFr
     loaded = spark.read.schema(outcome.schema).parquet(load_dir)
     sales = loaded.where(F.col("load_status") == TYPED).select(*SALES_COLUMNS)
 
-    marts = {
+    counts = {name: _write_mart(df, f"{day_dir}/{name}.csv") for name, df in _marts(sales).items()}
+    lines = report_lines(M.sales_totals(sales), run_date, uri_root or out_root)
+    write_report(lines, f"{day_dir}/report.txt")
+    counts["report"] = len(MART_NAMES) + 7
+    counts["quarantine"] = n_quarantine
+    return _complete(spark, day_dir, run_date, snap_day, counts)
+
+
+def _marts(sales: DataFrame) -> dict[str, DataFrame]:
+    return {
         "sales_by_category": M.sales_by_category(sales),
         "sales_by_region": M.sales_by_region(sales),
         "top_products": M.top_products(sales),
         "daily_trend": M.daily_trend(sales),
     }
-    counts = {name: _write_mart(df, f"{day_dir}/{name}.csv") for name, df in marts.items()}
-    lines = report_lines(M.sales_totals(sales), run_date, uri_root or out_root)
-    write_report(lines, f"{day_dir}/report.txt")
-    counts["report"] = len(MART_NAMES) + 7
-    counts["quarantine"] = n_quarantine
+
+
+def _complete(spark: SparkSession, day_dir: str, run_date: dt.date, snap_day: dt.date,
+              counts: dict[str, int]) -> DataFrame:
     _write_manifest(spark, day_dir, [(n, run_date, snap_day, counts[n], "complete") for n in OUTPUT_NAMES])
     manifest = spark.read.schema(MANIFEST_SCHEMA).json(f"{day_dir}/_manifest")
     return manifest.select("name", "run_date", "snapshot_date", "n_rows")
 
 
+@dataclass(frozen=True)
+class StagedSnapshot:
+    """A snapshot typed once, with its marts and totals stored under ``folder``."""
+    snapshot_date: dt.date
+    folder: str
+    counts: dict[str, int]
+    schemas: dict[str, T.StructType]
+
+
+def stage_snapshot(spark: SparkSession, read_snapshot: Callable[[dt.date], DataFrame],
+                   snap_day: dt.date, folder: str) -> StagedSnapshot:
+    """Types the ``snap_day`` snapshot and stores the typed rows, the quarantine, the
+    four marts and the totals under ``folder``, for :func:`publish_staged`.
+
+    Marts are bounded by their keys (categories, regions, ten products, days), so
+    each is stored as one file, in the order the mart defines.
+    """
+    outcome = type_snapshot_rows(read_snapshot(snap_day), snap_day)
+    obs = Observation(f"stage-{uuid.uuid4().hex[:8]}")
+    write_load(outcome.observe(obs, F.count_if(F.col("load_status") == QUARANTINE).alias("q")), f"{folder}/load")
+    counts = {"quarantine": int(obs.get["q"])}
+    schemas = {"load": outcome.schema}
+    loaded = spark.read.schema(outcome.schema).parquet(f"{folder}/load")
+    sales = loaded.where(F.col("load_status") == TYPED).select(*SALES_COLUMNS)
+    for name, df in {**_marts(sales), "totals": M.sales_totals(sales)}.items():
+        counted, mart_obs = _counted(df.coalesce(1))
+        counted.write.mode("overwrite").parquet(f"{folder}/{name}")
+        counts[name] = int(mart_obs.get["n"])
+        schemas[name] = df.schema
+    return StagedSnapshot(snap_day, folder, counts, schemas)
+
+
+def publish_staged(spark: SparkSession, staged: StagedSnapshot, out_root: str, run_date: dt.date,
+                   uri_root: str | None = None) -> DataFrame:
+    """Publishes the marts, report and quarantine of a staged snapshot as the outputs
+    of ``run_date`` (same files and manifest as :func:`publish_marts`, without typing
+    or aggregating the snapshot again)."""
+    day_dir = f"{out_root}/processed/{run_date.isoformat()}"
+    snap_day = staged.snapshot_date
+    _write_manifest(spark, day_dir, [(n, run_date, snap_day, None, "running") for n in OUTPUT_NAMES])
+
+    def stored(name: str) -> DataFrame:
+        return spark.read.schema(staged.schemas[name]).parquet(f"{staged.folder}/{name}")
+
+    write_load(stored("load").where(F.col("load_status") == QUARANTINE), f"{day_dir}/load")
+    counts = {name: _write_mart(stored(name), f"{day_dir}/{name}.csv") for name in MART_NAMES}
+    write_report(report_lines(stored("totals"), run_date, uri_root or out_root), f"{day_dir}/report.txt")
+    counts["report"] = len(MART_NAMES) + 7
+    counts["quarantine"] = staged.counts["quarantine"]
+    return _complete(spark, day_dir, run_date, snap_day, counts)
+
+
 def sales_marts_run(spark: SparkSession, tables_dir: str, run_date: str | dt.date = "2025-01-10",
                     out_root: str | None = None) -> DataFrame:
     """The daily marts job over the lake listing and text snapshots of ``tables_dir``."""

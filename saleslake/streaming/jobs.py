@@ -25,6 +25,7 @@ job); ``False`` keeps the query running with a processing-time trigger.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -34,9 +35,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from saleslake.functions.revenue import sum_quantity, sum_revenue
 from saleslake.plans.loads import RECORD_COLUMNS, TYPED, type_records
-from saleslake.plans.pipeline import publish_marts, read_manifests
+from saleslake.plans.pipeline import publish_staged, read_manifests, stage_snapshot
 from saleslake.schema import INSERTS_SCHEMA, LAKE_OBJECTS_SCHEMA, PRICE_TYPE, RECORDS_SCHEMA
-from saleslake.sources import lake
+from saleslake.sources import fs, lake
 
 BATCH = "batch"
 SALES_SNAPSHOT_KEY = r"^raw/([0-9]{4}-[0-9]{2}-[0-9]{2})/sales\.csv$"
@@ -197,9 +198,12 @@ def snapshot_trigger_marts(spark: SparkSession, landing: str, checkpoint: str, o
     under ``{out_root}/_trigger_keys`` and form the listing each run chooses its
     snapshot from: the newest one not after ``D``.  Only dates reach the driver
     -- the batch's new dates and the snapshot days seen so far, both bounded by
-    the calendar.  The dates of one batch publish concurrently, up to
-    ``parallel_dates`` at a time, each into its own date folder; a replayed batch
-    runs its dates again and each run replaces its own folder.
+    the calendar.  A batch that catches up on many dates maps them onto few
+    snapshots, so each snapshot it needs is typed and aggregated once into a
+    staging folder of the batch, and every date's outputs are written from there.
+    Snapshots stage and dates publish concurrently, up to ``parallel_dates`` at a
+    time, each date into its own folder; a replayed batch runs its dates again and
+    each run replaces its own folder.
     """
     keys = _source(spark, landing, LAKE_OBJECTS_SCHEMA, files_per_batch)
     triggers = (keys.where(F.col("object_key").rlike(SALES_SNAPSHOT_KEY))
@@ -219,11 +223,14 @@ def snapshot_trigger_marts(spark: SparkSession, landing: str, checkpoint: str, o
             return
         snapshot_days = key_days(spark.read.schema(LAKE_OBJECTS_SCHEMA).parquet(seen_dir))
         runs = [(day, max(s for s in snapshot_days if s <= day)) for day in new_days]
+        stage_root = f"{out_root}/_staged/{BATCH}={batch_id}-{uuid.uuid4().hex}"
+        needed = sorted({snap for _, snap in runs})
         with ThreadPoolExecutor(max_workers=max(1, min(parallel_dates, len(runs)))) as pool:
-            done = [pool.submit(publish_marts, spark, read_snapshot, out_root, day, snap)
-                    for day, snap in runs]
-            for run in done:
-                run.result()
+            staged = dict(zip(needed, pool.map(
+                lambda snap: stage_snapshot(spark, read_snapshot, snap, f"{stage_root}/{snap.isoformat()}"),
+                needed)))
+            list(pool.map(lambda run: publish_staged(spark, staged[run[1]], out_root, run[0]), runs))
+        fs.remove_staging(spark, stage_root)
 
     return _start(triggers, publish, checkpoint, "append", available_now, "snapshot_trigger_marts")
 

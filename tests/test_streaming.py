@@ -14,7 +14,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
-from saleslake.plans.loads import RECORD_COLUMNS, type_records
+from saleslake.plans.loads import RECORD_COLUMNS, type_records, type_snapshot_rows
 from saleslake.plans.pipeline import run_sales_marts, table_snapshot_reader
 from saleslake.schema import INSERTS_SCHEMA, LAKE_OBJECTS_SCHEMA, RECORDS_SCHEMA, SNAPSHOT_TEXT_SCHEMA
 from saleslake.session import fresh_dir
@@ -229,8 +229,22 @@ def test_snapshot_trigger_publishes_each_new_key_once(spark):
     expected = []
     for d in (6, 7, 8):
         day = dt.date(2025, 1, d)
-        manifest = run_sales_marts(spark, keys, reader, fresh_dir(spark, "marts-check"), day)
+        check = fresh_dir(spark, "marts-check")
+        manifest = run_sales_marts(spark, keys, reader, check, day)
         expected += [(day, r.name, r.n_rows) for r in manifest.collect()]
+        # The published files are those of a single run of that date, row for row.
+        for name in ("sales_by_category", "sales_by_region", "top_products", "daily_trend", "report.txt"):
+            path = name if name.endswith(".txt") else f"{name}.csv"
+            published = [r.value for r in spark.read.text(f"{out}/processed/{day.isoformat()}/{path}").collect()]
+            single = [r.value for r in spark.read.text(f"{check}/processed/{day.isoformat()}/{path}").collect()]
+            # The report lists the files under its own output root.
+            assert published == [v.replace(check, out) for v in single]
+        load_schema = type_snapshot_rows(reader(day), day).schema
+        single = spark.read.schema(load_schema).parquet(f"{check}/processed/{day.isoformat()}/load")
+        quarantined = (spark.read.schema(load_schema).parquet(f"{out}/processed/{day.isoformat()}/load")
+                       .drop("load_status"))
+        rows_equal(quarantined.collect(),
+                   single.where("load_status = 'quarantine'").drop("load_status").collect())
     rows_equal(got, expected)
     by_day = {(r.run_date.day, r.name): r.n_rows for r in got}
     assert by_day[(8, "sales_by_category")] == 0 and by_day[(8, "report")] == 11
