@@ -2,20 +2,24 @@
 
 Both jobs merge snapshots one at a time in ``run_date`` order (the loop runs over
 snapshot days, a handful of driver steps; every step is a distributed join).
-Each merged state is written as a new, immutable version folder under the
-table root, ``v={run_date}``, and a version counts once its ``_SUCCESS`` marker
-exists.  A resumed job starts after the newest complete version, and merging a
-snapshot that is already merged is skipped, so reruns and restarts leave the
-table unchanged.
-
-* ``current``: one row per id held by the latest merged snapshot, with
-  ``first_seen`` (start of the id's current unbroken run of held snapshots) and
-  ``last_changed`` (when its current values were inserted or last updated).  A
-  per-snapshot log records inserted, updated, deleted and conflicting ids, and
-  conflicting ids go to a side table.
-* ``history``: validity intervals ``[valid_from, valid_to]`` per version of an id.
-  Versions still open after a snapshot are rewritten with it (their size is that
-  of the current table); closed versions are appended once and never rewritten.
+Each merge step is one write of one immutable version folder under the table
+root, ``v={run_date}``, partitioned so that readers take what they need by
+partition pruning instead of the step writing its rows twice.  A resumed job
+starts after the newest complete version, and merging a snapshot that is
+already merged is skipped, so reruns and restarts leave the table unchanged.
+
+* ``current/v=D/action=...``: every id of the previous version or of snapshot
+  ``D`` with its merge action (inserted, updated, unchanged, deleted); the
+  current table is the rows not ``deleted``, with ``first_seen`` (start of the
+  id's current unbroken run of held snapshots) and ``last_changed`` (when its
+  current values were inserted or last updated).  The per-snapshot log of
+  action and conflict counts, ``merge_log/v=D``, is written last and marks the
+  version complete; conflicting ids go to ``conflicts/v=D``.
+* ``versions/v=D/part=open|closed``: validity intervals ``[valid_from,
+  valid_to]`` per version of an id.  Versions still open after snapshot ``D``
+  are rewritten with it (their size is that of the current table); versions it
+  closes are written once, and the history is every closed part up to the
+  newest version plus that version's open part.
 """
 
 from __future__ import annotations
@@ -25,6 +29,7 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from saleslake.operators.snapshots import held_rows
 from saleslake.schema import SALES_COLUMNS, VALUE_COLUMNS
@@ -43,6 +48,16 @@ def _versions(spark: SparkSession, root: str) -> list[dt.date]:
     return sorted(done)
 
 
+def _current_schema(held: DataFrame) -> T.StructType:
+    return held.schema.add("first_seen", "date").add("last_changed", "date").add("action", "string")
+
+
+def _read_current(spark: SparkSession, root: str, day: dt.date, schema: T.StructType) -> DataFrame:
+    """The current table as of version ``day``: the rows not deleted by its merge."""
+    return (spark.read.schema(schema).parquet(f"{root}/current/{_VERSION}{day.isoformat()}")
+            .where(F.col("action") != "deleted").drop("action"))
+
+
 def _values_equal() -> F.Column:
     cond = F.lit(True)
     for c in VALUE_COLUMNS:
@@ -76,18 +91,19 @@ def _stage_held(spark: SparkSession, snapshots: DataFrame, stage: str,
 
 def merge_current(spark: SparkSession, snapshots: DataFrame, root: str) -> DataFrame:
     """Merges every not-yet-merged snapshot into the current table under ``root``."""
-    done = _versions(spark, f"{root}/current")
+    done = _versions(spark, f"{root}/merge_log")
     days = [d for d in _snapshot_days(snapshots) if not done or d > done[-1]]
     stage = f"{root}/_staged/{uuid.uuid4().hex}"
+    schema = _current_schema(held_rows(snapshots)[0].drop("run_date"))
     if days:
         held_all, conflicts_all = _stage_held(spark, snapshots, stage, done[-1] if done else None)
     for day in days:
         held = held_all.where(F.col("run_date") == F.lit(day)).drop("run_date")
         conflicts = conflicts_all.where(F.col("run_date") == F.lit(day))
         if done:
-            prev = spark.read.parquet(f"{root}/current/{_VERSION}{done[-1].isoformat()}")
+            prev = _read_current(spark, root, done[-1], schema)
         else:
-            prev = spark.createDataFrame([], held.schema.add("first_seen", "date").add("last_changed", "date"))
+            prev = spark.createDataFrame([], schema).drop("action")
         new = held.select("id", *[F.col(c).alias(f"n_{c}") for c in VALUE_COLUMNS])
         joined = prev.withColumn("_in_prev", F.lit(True)).join(
             new.withColumn("_in_new", F.lit(True)), "id", "full_outer")
@@ -98,12 +114,11 @@ def merge_current(spark: SparkSession, snapshots: DataFrame, root: str) -> DataF
                    .when(in_new & in_prev & ~same, "updated")
                    .when(in_new & in_prev & same, "unchanged")
                    .otherwise("deleted"))
-        staged = joined.withColumn("action", action)
-        step_dir = f"{root}/_steps/{_VERSION}{day.isoformat()}"
+        merged = joined.withColumn("action", action)
         # Action counts and conflict counts are observed while the rows are written,
         # so neither folder is read again just to count it.
         step_obs = Observation(f"merge-{uuid.uuid4().hex[:8]}")
-        (staged.select(
+        (merged.select(
             "id", *[F.col(f"n_{c}").alias(c) for c in VALUE_COLUMNS],
             F.when(F.col("action") == "inserted", F.lit(day)).otherwise(F.col("first_seen")).alias("first_seen"),
             F.when(F.col("action").isin("inserted", "updated"), F.lit(day))
@@ -111,49 +126,52 @@ def merge_current(spark: SparkSession, snapshots: DataFrame, root: str) -> DataF
             "action")
          .observe(step_obs, *[F.count_if(F.col("action") == a).alias(a)
                               for a in ("inserted", "updated", "deleted")])
-         .write.mode("overwrite").partitionBy("action").parquet(step_dir))
-        step = spark.read.parquet(step_dir)
+         .write.mode("overwrite").partitionBy("action")
+         .parquet(f"{root}/current/{_VERSION}{day.isoformat()}"))
         counts = step_obs.get
-        conflict_dir = f"{root}/conflicts/{_VERSION}{day.isoformat()}"
         conflict_obs = Observation(f"conflicts-{uuid.uuid4().hex[:8]}")
         (conflicts.select("run_date", "id", "reason").observe(conflict_obs, F.count(F.lit(1)).alias("n"))
-         .write.mode("overwrite").parquet(conflict_dir))
+         .write.mode("overwrite").parquet(f"{root}/conflicts/{_VERSION}{day.isoformat()}"))
         n_conflicts = conflict_obs.get["n"]
+        # The log is written last: once it is complete, the version and its conflicts exist too.
         spark.createDataFrame(
             [(day, counts.get("inserted", 0), counts.get("updated", 0), counts.get("deleted", 0), n_conflicts)],
             "run_date date, inserted bigint, updated bigint, deleted bigint, conflicts bigint",
         ).coalesce(1).write.mode("overwrite").json(f"{root}/merge_log/{_VERSION}{day.isoformat()}")
-        # The version is written last: once complete, the step's logs exist too.
-        (step.where(F.col("action") != "deleted").drop("action")
-         .write.mode("overwrite").parquet(f"{root}/current/{_VERSION}{day.isoformat()}"))
         done.append(day)
     if days:
         fs.remove_staging(spark, stage)
     if not done:
         return spark.createDataFrame([], "id bigint")
-    return spark.read.parquet(f"{root}/current/{_VERSION}{done[-1].isoformat()}")
+    return _read_current(spark, root, done[-1], schema)
 
 
 def merge_history(spark: SparkSession, snapshots: DataFrame, root: str) -> DataFrame:
     """Adds versions per snapshot in order, closing versions of changed or vanished ids."""
-    done = _versions(spark, f"{root}/open")
+    versions_root = f"{root}/versions"
+    done = _versions(spark, versions_root)
     days = [d for d in _snapshot_days(snapshots) if not done or d > done[-1]]
     stage = f"{root}/_staged/{uuid.uuid4().hex}"
+    schema = (held_rows(snapshots)[0].drop("run_date").schema
+              .add("valid_from", "date").add("valid_to", "date").add("part", "string"))
     if days:
         held_all, _ = _stage_held(spark, snapshots, stage, done[-1] if done else None)
+
+    def version_part(day: dt.date, part: str) -> DataFrame:
+        return (spark.read.schema(schema).parquet(f"{versions_root}/{_VERSION}{day.isoformat()}")
+                .where(F.col("part") == part).drop("part"))
+
     for day in days:
         held = held_all.where(F.col("run_date") == F.lit(day)).drop("run_date")
         new = held.select("id", *[F.col(c).alias(f"n_{c}") for c in VALUE_COLUMNS]).withColumn("_in_new", F.lit(True))
         if done:
-            prev = spark.read.parquet(f"{root}/open/{_VERSION}{done[-1].isoformat()}")
+            prev = version_part(done[-1], "open")
         else:
-            prev = spark.createDataFrame(
-                [], held.schema.add("valid_from", "date").add("valid_to", "date"))
+            prev = spark.createDataFrame([], schema).drop("part")
         joined = prev.withColumn("_in_prev", F.lit(True)).join(new, "id", "full_outer")
         in_prev = F.coalesce(F.col("_in_prev"), F.lit(False))
         in_new = F.coalesce(F.col("_in_new"), F.lit(False))
         carried = in_prev & in_new & _values_equal()
-        step_dir = f"{root}/_steps/{_VERSION}{day.isoformat()}"
         # Closed: open versions not carried forward keep their last valid_to.
         closed = joined.where(in_prev & ~carried).select(
             "id", *VALUE_COLUMNS, "valid_from", "valid_to", F.lit("closed").alias("part"))
@@ -161,24 +179,19 @@ def merge_history(spark: SparkSession, snapshots: DataFrame, root: str) -> DataF
             "id", *[F.col(f"n_{c}").alias(c) for c in VALUE_COLUMNS],
             F.when(carried, F.col("valid_from")).otherwise(F.lit(day)).alias("valid_from"),
             F.lit(day).alias("valid_to"), F.lit("open").alias("part"))
-        closed.unionByName(opened).write.mode("overwrite").partitionBy("part").parquet(step_dir)
-        step = spark.read.parquet(step_dir)
-        (step.where(F.col("part") == "closed").drop("part")
-         .write.mode("overwrite").parquet(f"{root}/closed/{_VERSION}{day.isoformat()}"))
-        (step.where(F.col("part") == "open").drop("part")
-         .write.mode("overwrite").parquet(f"{root}/open/{_VERSION}{day.isoformat()}"))
+        (closed.unionByName(opened)
+         .write.mode("overwrite").partitionBy("part").parquet(f"{versions_root}/{_VERSION}{day.isoformat()}"))
         done.append(day)
     if days:
         fs.remove_staging(spark, stage)
     if not done:
         return spark.createDataFrame([], "id bigint")
     newest = done[-1]
-    open_now = spark.read.parquet(f"{root}/open/{_VERSION}{newest.isoformat()}")
-    closed_dirs = [f"{root}/closed/{_VERSION}{d.isoformat()}" for d in _versions(spark, f"{root}/closed")
-                   if d <= newest]
-    versions = open_now
-    if closed_dirs:
-        versions = spark.read.schema(open_now.schema).parquet(*closed_dirs).unionByName(open_now)
+    # One read over the complete version folders (``v`` and ``part`` are partition columns).
+    closed = (spark.read.schema(schema).option("basePath", versions_root)
+              .parquet(*[f"{versions_root}/{_VERSION}{d.isoformat()}" for d in done])
+              .where(F.col("part") == "closed").drop("part", "v"))
+    versions = closed.unionByName(version_part(newest, "open"))
     return versions.select(*SALES_COLUMNS, "valid_from", "valid_to",
                            (F.col("valid_to") == F.lit(newest)).alias("is_current"))
 
