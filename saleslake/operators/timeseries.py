@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 
 from saleslake.functions.revenue import revenue, sum_revenue
 from saleslake.operators.marts import daily_revenue, product_totals
-from saleslake.operators.ordered import calendar, ordered_scan, trailing_window_sum
+from saleslake.operators.ordered import calendar, materialise, ordered_scan, trailing_window_sum
 
 
 def daily_running_revenue(sales: DataFrame) -> DataFrame:
     """Revenue per sale day with its running total from the first sale day."""
-    days = daily_revenue(sales)
+    # The day totals are written once, so the range sample and the scan read that
+    # small copy instead of aggregating the sales rows again.
+    days = materialise(daily_revenue(sales), "running-days")
     scanned = ordered_scan(days, [F.col("sale_date").asc()], position=None,
                            running={"running": ("sum", "day_revenue")}, label="running-revenue")
     return scanned.select("sale_date", "day_revenue",
@@ -64,7 +66,10 @@ def monthly_year_over_year(sales: DataFrame) -> DataFrame:
 def revenue_pareto_products(sales: DataFrame, share: float = 0.8) -> DataFrame:
     """The top product names (by revenue, ties by name) that first reach ``share`` of
     positive product revenue, with rank and cumulative share."""
-    positive = product_totals(sales).where(F.col("total_revenue") > 0)
+    # Product totals are written once; the grand total, the range sample and the
+    # scan all read that copy, so the sales rows are aggregated a single time.
+    positive = materialise(product_totals(sales).where(F.col("total_revenue") > 0),
+                           "pareto-products")
     total = positive.select(F.sum("total_revenue")).scalar()
     scanned = ordered_scan(positive, [F.col("total_revenue").desc(), F.col("product_name").asc()],
                            position="rank", running={"cumulative_revenue": ("sum", "total_revenue")},
