@@ -220,13 +220,15 @@ def top_products_per_group(sales: DataFrame, group: str, n: int = 10) -> DataFra
 def distinct_products_by_region(sales: DataFrame) -> DataFrame:
     """Per region: distinct product names, those sold in no other region, and rows.
 
-    Pre-aggregates to (region, product) pairs, counts regions per product, and
-    joins the two aggregates -- both far smaller than the rows.
+    Pre-aggregates to (region, product) pairs, then counts regions per product
+    with a window over those pairs: the rows are scanned once and no join is
+    needed.  A product's window partition holds one row per region, so even a
+    product with most of the rows stays a small group.
     """
     pairs = (sales.where(F.col("region").isNotNull() & F.col("product_name").isNotNull())
              .groupBy("region", "product_name").agg(F.count(F.lit(1)).alias("n")))
-    spread = pairs.groupBy("product_name").agg(F.count(F.lit(1)).alias("n_regions"))
-    return (pairs.join(spread, "product_name")
+    spread = pairs.withColumn("n_regions", F.count(F.lit(1)).over(Window.partitionBy("product_name")))
+    return (spread
             .groupBy("region")
             .agg(F.count(F.lit(1)).alias("n_products"),
                  F.count_if(F.col("n_regions") == 1).alias("n_exclusive"),
