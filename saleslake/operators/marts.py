@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from saleslake.functions.revenue import revenue, sum_quantity, sum_revenue
 from saleslake.functions.text import iso_date
+from saleslake.operators.ordered import materialise
 from saleslake.operators.topk import top_n, top_n_per_group
 
 
@@ -178,7 +179,9 @@ def sales_grouping_sets(sales: DataFrame) -> DataFrame:
     ``GROUPING SETS`` expands each row once per set before the partial
     aggregation, so the input is scanned once.  The grand total is re-aggregated
     from the (small) category groups, null category included, so it exists even
-    for an empty input.
+    for an empty input.  The groups are written once to the checkpoint folder, so
+    the labelled rows and the total read that small copy instead of each
+    scanning and expanding the sales rows again.
     """
     rows = _rev(sales).withColumn("day", iso_date("sale_date"))
     grouped = (rows.groupingSets([["category"], ["region"], ["product_name"], ["day"]],
@@ -187,6 +190,7 @@ def sales_grouping_sets(sales: DataFrame) -> DataFrame:
                     sum_revenue().alias("total_revenue"),
                     F.count(F.lit(1)).alias("n_rows"),
                     F.grouping_id().alias("gid")))
+    grouped = materialise(grouped, "grouping-sets")
     # grouping_id bits follow the column order: category, region, product_name, day.
     sets = {"category": 0b0111, "region": 0b1011, "product": 0b1101, "day": 0b1110}
     key = (F.when(F.col("gid") == sets["category"], F.col("category"))
