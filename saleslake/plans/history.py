@@ -14,7 +14,8 @@ already merged is skipped, so reruns and restarts leave the table unchanged.
   id's current unbroken run of held snapshots) and ``last_changed`` (when its
   current values were inserted or last updated).  The per-snapshot log of
   action and conflict counts, ``merge_log/v=D``, is written last and marks the
-  version complete; conflicting ids go to ``conflicts/v=D``.
+  version complete; conflicting ids of all pending snapshots go to
+  ``conflicts/v=D`` in one write before the merges.
 * ``versions/v=D/part=open|closed``: validity intervals ``[valid_from,
   valid_to]`` per version of an id.  Versions still open after snapshot ``D``
   are rewritten with it (their size is that of the current table); versions it
@@ -95,11 +96,18 @@ def merge_current(spark: SparkSession, snapshots: DataFrame, root: str) -> DataF
     days = [d for d in _snapshot_days(snapshots) if not done or d > done[-1]]
     stage = f"{root}/_staged/{uuid.uuid4().hex}"
     schema = _current_schema(held_rows(snapshots)[0].drop("run_date"))
+    conflict_counts: dict[dt.date, int] = {}
     if days:
         held_all, conflicts_all = _stage_held(spark, snapshots, stage, done[-1] if done else None)
+        # Conflicting ids of every pending snapshot are written in one job, one
+        # ``v={run_date}`` folder each; dynamic overwrite leaves merged versions alone.
+        (conflicts_all.select("run_date", "id", "reason", F.col("run_date").cast("string").alias("v"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("v").parquet(f"{root}/conflicts"))
+        conflict_counts = {r.run_date: r.n for r in
+                           conflicts_all.groupBy("run_date").agg(F.count(F.lit(1)).alias("n")).collect()}
     for day in days:
         held = held_all.where(F.col("run_date") == F.lit(day)).drop("run_date")
-        conflicts = conflicts_all.where(F.col("run_date") == F.lit(day))
         if done:
             prev = _read_current(spark, root, done[-1], schema)
         else:
@@ -129,10 +137,7 @@ def merge_current(spark: SparkSession, snapshots: DataFrame, root: str) -> DataF
          .write.mode("overwrite").partitionBy("action")
          .parquet(f"{root}/current/{_VERSION}{day.isoformat()}"))
         counts = step_obs.get
-        conflict_obs = Observation(f"conflicts-{uuid.uuid4().hex[:8]}")
-        (conflicts.select("run_date", "id", "reason").observe(conflict_obs, F.count(F.lit(1)).alias("n"))
-         .write.mode("overwrite").parquet(f"{root}/conflicts/{_VERSION}{day.isoformat()}"))
-        n_conflicts = conflict_obs.get["n"]
+        n_conflicts = conflict_counts.get(day, 0)
         # The log is written last: once it is complete, the version and its conflicts exist too.
         spark.createDataFrame(
             [(day, counts.get("inserted", 0), counts.get("updated", 0), counts.get("deleted", 0), n_conflicts)],
