@@ -1,26 +1,23 @@
 """Keyed tables maintained from daily snapshots: the current table and its history.
 
-Both jobs merge snapshots one at a time in ``run_date`` order (the loop runs over
-snapshot days, a handful of driver steps; every step is a distributed join).
-Each merge step is one write of one immutable version folder under the table
-root, ``v={run_date}``, partitioned so that readers take what they need by
-partition pruning instead of the step writing its rows twice.  A resumed job
-starts after the newest complete version, and merging a snapshot that is
-already merged is skipped, so reruns and restarts leave the table unchanged.
-
-* ``current/v=D/action=...``: every id of the previous version or of snapshot
-  ``D`` with its merge action (inserted, updated, unchanged, deleted); the
-  current table is the rows not ``deleted``, with ``first_seen`` (start of the
-  id's current unbroken run of held snapshots) and ``last_changed`` (when its
-  current values were inserted or last updated).  The per-snapshot log of
-  action and conflict counts, ``merge_log/v=D``, is written last and marks the
-  version complete; conflicting ids of all pending snapshots go to
-  ``conflicts/v=D`` in one write before the merges.
-* ``versions/v=D/part=open|closed``: validity intervals ``[valid_from,
-  valid_to]`` per version of an id.  Versions still open after snapshot ``D``
-  are rewritten with it (their size is that of the current table); versions it
-  closes are written once, and the history is every closed part up to the
-  newest version plus that version's open part.
+Both jobs merge all pending snapshots in one pass: the rows that each snapshot
+holds are put in ``run_date`` order per id, after the state the last merge left,
+and a window over each id's few rows tells where it was inserted, changed or
+deleted.
+
+What a merge leaves is stored as version ``v={newest run_date}``; its log, written
+last, lists the snapshots it covers.  The next merge starts from the newest version
+that covers exactly the snapshots up to its date.  A snapshot that arrives late is
+therefore merged in its place, by going back to the version before it, and merging
+the same snapshots again changes nothing.
+
+* ``current/v=D``: the rows held by snapshot ``D``, with ``first_seen`` (start of the
+  id's current unbroken run of held snapshots) and ``last_changed`` (when its current
+  values were inserted or last updated).  ``merge_log/v=D`` counts the actions per
+  snapshot; conflicting ids go to ``conflicts/v={run_date}``.
+* ``versions/v=D/part=open|closed``: validity intervals ``[valid_from, valid_to]`` per
+  version of an id.  Versions still open at ``D`` are rewritten with the next merge
+  (their size is that of the current table), closed ones are written once.
 """
 
 from __future__ import annotations
@@ -28,9 +25,8 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from saleslake.operators.snapshots import held_rows
 from saleslake.schema import SALES_COLUMNS, VALUE_COLUMNS
@@ -38,167 +34,144 @@ from saleslake.session import fresh_dir
 from saleslake.sources import fs, tables
 
 _VERSION = "v="
+_LOG_SCHEMA = ("run_date date, inserted bigint, updated bigint, deleted bigint, conflicts bigint, "
+               "chain array<date>")
 
 
-def _versions(spark: SparkSession, root: str) -> list[dt.date]:
-    """Dates of the complete versions under ``root``, oldest first."""
-    done = []
-    for name in fs.child_folders(spark, root):
-        if name.startswith(_VERSION) and fs.is_complete(spark, f"{root}/{name}"):
-            done.append(dt.date.fromisoformat(name[len(_VERSION):]))
-    return sorted(done)
+def _snapshot_days(snapshots: DataFrame) -> list[dt.date]:
+    return [r.run_date for r in snapshots.select("run_date").distinct().orderBy("run_date").collect()]
 
 
-def _current_schema(held: DataFrame) -> T.StructType:
-    return held.schema.add("first_seen", "date").add("last_changed", "date").add("action", "string")
+def _last_valid(spark: SparkSession, log_root: str, days: list[dt.date]) -> tuple[list[dt.date], list]:
+    """The versions that the newest usable one builds on, itself included, and its log.
 
+    A version is usable when it covers exactly the snapshots in ``days`` up to its date.
+    """
+    for name in reversed(fs.child_folders(spark, log_root)):
+        if name.startswith(_VERSION) and fs.is_complete(spark, f"{log_root}/{name}"):
+            newest = dt.date.fromisoformat(name[len(_VERSION):])
+            log = spark.read.schema(_LOG_SCHEMA).json(f"{log_root}/{name}").orderBy("run_date").collect()
+            if [r.run_date for r in log] == [d for d in days if d <= newest]:
+                return list(log[-1].chain), log
+    return [], []
+
+
+def _write_log(spark: SparkSession, log_root: str, chain: list[dt.date], rows: list[tuple]) -> None:
+    (spark.createDataFrame([(*row, chain) for row in rows], _LOG_SCHEMA).coalesce(1)
+     .write.mode("overwrite").json(f"{log_root}/{_VERSION}{chain[-1].isoformat()}"))
+
+
+def _stage_held(spark: SparkSession, snapshots: DataFrame, pending: list[dt.date],
+                stage: str) -> tuple[DataFrame, DataFrame]:
+    """Types and decides every pending snapshot once, into the staging folder ``stage``."""
+    held, conflicts = held_rows(snapshots.where(F.col("run_date") >= F.lit(pending[0])))
+    decided = held.withColumn("reason", F.lit(None).cast("string")).unionByName(conflicts, allowMissingColumns=True)
+    decided.write.parquet(stage)
+    staged = spark.read.schema(decided.schema).parquet(stage)
+    return staged.where(F.col("reason").isNull()).drop("reason"), staged.where(F.col("reason").isNotNull())
 
-def _read_current(spark: SparkSession, root: str, day: dt.date, schema: T.StructType) -> DataFrame:
-    """The current table as of version ``day``: the rows not deleted by its merge."""
-    return (spark.read.schema(schema).parquet(f"{root}/current/{_VERSION}{day.isoformat()}")
-            .where(F.col("action") != "deleted").drop("action"))
 
+def _in_order(rows: DataFrame, dates: list[dt.date]) -> DataFrame:
+    """Per id in the order of ``dates``: ``step`` (from 1), whether the row continues that of the
+    step before (``continues``) with equal values (``same``), and the same for the next row."""
+    per_id = Window.partitionBy("id").orderBy("step")
+    step, values = F.col("step"), F.struct(*VALUE_COLUMNS)
 
-def _values_equal() -> F.Column:
-    cond = F.lit(True)
-    for c in VALUE_COLUMNS:
-        cond = cond & F.col(f"n_{c}").eqNullSafe(F.col(c))
-    return cond
+    def follows(neighbour, by: int) -> tuple[Column, Column]:
+        beside = F.coalesce(neighbour("step").over(per_id) == step + by, F.lit(False))
+        return beside, beside & neighbour(values).over(per_id).eqNullSafe(values)
 
+    (continues, same), (stays, stays_same) = follows(F.lag, -1), follows(F.lead, 1)
+    ordered = rows.withColumn("step", F.array_position(F.array(*map(F.lit, dates)), F.col("run_date")))
+    return ordered.select("*", continues.alias("continues"), same.alias("same"), stays.alias("stays"),
+                          stays_same.alias("stays_same"))
 
-def _snapshot_days(snapshots: DataFrame) -> list[dt.date]:
-    return [r.run_date for r in snapshots.select("run_date").distinct().orderBy("run_date").collect()]
 
-
-def _stage_held(spark: SparkSession, snapshots: DataFrame, stage: str,
-                after: dt.date | None) -> tuple[DataFrame, DataFrame]:
-    """Types and decides every snapshot newer than ``after`` in one pass, written to
-    the staging folder ``stage`` partitioned by ``run_date``.
-
-    The merge loop then reads one date's partition per step (partition pruning)
-    instead of typing the snapshot text again for every step.
-    """
-    pending = snapshots if after is None else snapshots.where(F.col("run_date") > F.lit(after))
-    held, conflicts = held_rows(pending)
-    decided = (held.select("id", *VALUE_COLUMNS, F.lit(None).cast("string").alias("reason"), "run_date")
-               .unionByName(conflicts.select(
-                   "id", *[F.lit(None).cast(held.schema[c].dataType).alias(c) for c in VALUE_COLUMNS],
-                   "reason", "run_date")))
-    decided.write.mode("overwrite").partitionBy("run_date").parquet(stage)
-    staged = spark.read.schema(decided.schema).parquet(stage)
-    return (staged.where(F.col("reason").isNull()).select("run_date", "id", *VALUE_COLUMNS),
-            staged.where(F.col("reason").isNotNull()).select("run_date", "id", "reason"))
+def _since(started: Column, carried: str) -> Column:
+    """The date carried over, or else that of the last row at which ``started`` holds."""
+    so_far = Window.partitionBy("id").orderBy("step").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.last(F.coalesce(F.col(carried), F.when(started, F.col("run_date"))), ignorenulls=True).over(so_far)
 
 
 def merge_current(spark: SparkSession, snapshots: DataFrame, root: str) -> DataFrame:
     """Merges every not-yet-merged snapshot into the current table under ``root``."""
-    done = _versions(spark, f"{root}/merge_log")
-    days = [d for d in _snapshot_days(snapshots) if not done or d > done[-1]]
-    stage = f"{root}/_staged/{uuid.uuid4().hex}"
-    schema = _current_schema(held_rows(snapshots)[0].drop("run_date"))
-    conflict_counts: dict[dt.date, int] = {}
-    if days:
-        held_all, conflicts_all = _stage_held(spark, snapshots, stage, done[-1] if done else None)
-        # Conflicting ids of every pending snapshot are written in one job, one
-        # ``v={run_date}`` folder each; dynamic overwrite leaves merged versions alone.
-        (conflicts_all.select("run_date", "id", "reason", F.col("run_date").cast("string").alias("v"))
+    days, log_root = _snapshot_days(snapshots), f"{root}/merge_log"
+    chain, log = _last_valid(spark, log_root, days)
+    pending = [d for d in days if not chain or d > chain[-1]]
+    schema = held_rows(snapshots)[0].schema.add("first_seen", "date").add("last_changed", "date")
+
+    def stored(day: dt.date) -> DataFrame:
+        return spark.read.schema(schema).parquet(f"{root}/current/{_VERSION}{day.isoformat()}")
+
+    if pending:
+        stage = f"{root}/_staged/{uuid.uuid4().hex}"
+        held, conflicts = _stage_held(spark, snapshots, pending, stage)
+        # One folder per snapshot; dynamic overwrite leaves those of other snapshots alone.
+        (conflicts.select("run_date", "id", "reason", F.col("run_date").cast("string").alias("v"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("v").parquet(f"{root}/conflicts"))
-        conflict_counts = {r.run_date: r.n for r in
-                           conflicts_all.groupBy("run_date").agg(F.count(F.lit(1)).alias("n")).collect()}
-    for day in days:
-        held = held_all.where(F.col("run_date") == F.lit(day)).drop("run_date")
-        if done:
-            prev = _read_current(spark, root, done[-1], schema)
-        else:
-            prev = spark.createDataFrame([], schema).drop("action")
-        new = held.select("id", *[F.col(c).alias(f"n_{c}") for c in VALUE_COLUMNS])
-        joined = prev.withColumn("_in_prev", F.lit(True)).join(
-            new.withColumn("_in_new", F.lit(True)), "id", "full_outer")
-        in_prev = F.coalesce(F.col("_in_prev"), F.lit(False))
-        in_new = F.coalesce(F.col("_in_new"), F.lit(False))
-        same = _values_equal()
-        action = (F.when(in_new & ~in_prev, "inserted")
-                   .when(in_new & in_prev & ~same, "updated")
-                   .when(in_new & in_prev & same, "unchanged")
-                   .otherwise("deleted"))
-        merged = joined.withColumn("action", action)
-        # Action counts and conflict counts are observed while the rows are written,
-        # so neither folder is read again just to count it.
-        step_obs = Observation(f"merge-{uuid.uuid4().hex[:8]}")
-        (merged.select(
-            "id", *[F.col(f"n_{c}").alias(c) for c in VALUE_COLUMNS],
-            F.when(F.col("action") == "inserted", F.lit(day)).otherwise(F.col("first_seen")).alias("first_seen"),
-            F.when(F.col("action").isin("inserted", "updated"), F.lit(day))
-             .otherwise(F.col("last_changed")).alias("last_changed"),
-            "action")
-         .observe(step_obs, *[F.count_if(F.col("action") == a).alias(a)
-                              for a in ("inserted", "updated", "deleted")])
-         .write.mode("overwrite").partitionBy("action")
-         .parquet(f"{root}/current/{_VERSION}{day.isoformat()}"))
-        counts = step_obs.get
-        n_conflicts = conflict_counts.get(day, 0)
-        # The log is written last: once it is complete, the version and its conflicts exist too.
-        spark.createDataFrame(
-            [(day, counts.get("inserted", 0), counts.get("updated", 0), counts.get("deleted", 0), n_conflicts)],
-            "run_date date, inserted bigint, updated bigint, deleted bigint, conflicts bigint",
-        ).coalesce(1).write.mode("overwrite").json(f"{root}/merge_log/{_VERSION}{day.isoformat()}")
-        done.append(day)
-    if days:
+        conflicting = {r.run_date: r.n for r in
+                       conflicts.groupBy("run_date").agg(F.count(F.lit(1)).alias("n")).collect()}
+
+        dates = chain[-1:] + pending
+        rows = held.unionByName(stored(chain[-1]), allowMissingColumns=True) if chain else held.select(
+            "*", F.lit(None).cast("date").alias("first_seen"), F.lit(None).cast("date").alias("last_changed"))
+        merged = _in_order(rows, dates).select(
+            "*", _since(~F.col("continues"), "first_seen").alias("seen"),
+            _since(~F.col("same"), "last_changed").alias("changed"))
+        # Action counts are observed while the rows are written.
+        counts, steps = Observation(f"merge-{uuid.uuid4().hex[:8]}"), range(len(dates) - len(pending) + 1, len(dates) + 1)
+        at = F.col("step")
+        (merged.observe(counts, *[count.alias(f"{name}_{i}") for i in steps for name, count in (
+            ("inserted", F.count_if((at == i) & ~F.col("continues"))),
+            ("updated", F.count_if((at == i) & F.col("continues") & ~F.col("same"))),
+            ("deleted", F.count_if((at == i - 1) & ~F.col("stays"))))])
+         .where(at == len(dates))
+         .select("run_date", "id", *VALUE_COLUMNS, F.col("seen").alias("first_seen"), F.col("changed").alias("last_changed"))
+         .write.mode("overwrite").parquet(f"{root}/current/{_VERSION}{pending[-1].isoformat()}"))
+        found = counts.get
+        chain = chain + pending[-1:]
+        _write_log(spark, log_root, chain, [tuple(r)[:5] for r in log] + [
+            (dates[i - 1], *[found[f"{name}_{i}"] for name in ("inserted", "updated", "deleted")],
+             conflicting.get(dates[i - 1], 0)) for i in steps])
         fs.remove_staging(spark, stage)
-    if not done:
-        return spark.createDataFrame([], "id bigint")
-    return _read_current(spark, root, done[-1], schema)
+    return stored(chain[-1]) if chain else spark.createDataFrame([], schema)
 
 
 def merge_history(spark: SparkSession, snapshots: DataFrame, root: str) -> DataFrame:
-    """Adds versions per snapshot in order, closing versions of changed or vanished ids."""
-    versions_root = f"{root}/versions"
-    done = _versions(spark, versions_root)
-    days = [d for d in _snapshot_days(snapshots) if not done or d > done[-1]]
-    stage = f"{root}/_staged/{uuid.uuid4().hex}"
+    """Adds the versions of every not-yet-merged snapshot, closing those of changed or vanished ids."""
+    days, log_root, versions_root = _snapshot_days(snapshots), f"{root}/history_log", f"{root}/versions"
+    chain, log = _last_valid(spark, log_root, days)
+    pending = [d for d in days if not chain or d > chain[-1]]
     schema = (held_rows(snapshots)[0].drop("run_date").schema
               .add("valid_from", "date").add("valid_to", "date").add("part", "string"))
-    if days:
-        held_all, _ = _stage_held(spark, snapshots, stage, done[-1] if done else None)
-
-    def version_part(day: dt.date, part: str) -> DataFrame:
-        return (spark.read.schema(schema).parquet(f"{versions_root}/{_VERSION}{day.isoformat()}")
-                .where(F.col("part") == part).drop("part"))
-
-    for day in days:
-        held = held_all.where(F.col("run_date") == F.lit(day)).drop("run_date")
-        new = held.select("id", *[F.col(c).alias(f"n_{c}") for c in VALUE_COLUMNS]).withColumn("_in_new", F.lit(True))
-        if done:
-            prev = version_part(done[-1], "open")
-        else:
-            prev = spark.createDataFrame([], schema).drop("part")
-        joined = prev.withColumn("_in_prev", F.lit(True)).join(new, "id", "full_outer")
-        in_prev = F.coalesce(F.col("_in_prev"), F.lit(False))
-        in_new = F.coalesce(F.col("_in_new"), F.lit(False))
-        carried = in_prev & in_new & _values_equal()
-        # Closed: open versions not carried forward keep their last valid_to.
-        closed = joined.where(in_prev & ~carried).select(
-            "id", *VALUE_COLUMNS, "valid_from", "valid_to", F.lit("closed").alias("part"))
-        opened = joined.where(in_new).select(
-            "id", *[F.col(f"n_{c}").alias(c) for c in VALUE_COLUMNS],
-            F.when(carried, F.col("valid_from")).otherwise(F.lit(day)).alias("valid_from"),
-            F.lit(day).alias("valid_to"), F.lit("open").alias("part"))
-        (closed.unionByName(opened)
-         .write.mode("overwrite").partitionBy("part").parquet(f"{versions_root}/{_VERSION}{day.isoformat()}"))
-        done.append(day)
-    if days:
+
+    def stored(versions: list[dt.date], part: str) -> DataFrame:
+        return (spark.read.schema(schema).option("basePath", versions_root)
+                .parquet(*[f"{versions_root}/{_VERSION}{d.isoformat()}" for d in versions])
+                .where(F.col("part") == part).drop("part", "v"))
+
+    if pending:
+        stage = f"{root}/_staged/{uuid.uuid4().hex}"
+        held, _ = _stage_held(spark, snapshots, pending, stage)
+        dates = chain[-1:] + pending
+        rows = held.withColumn("valid_from", F.lit(None).cast("date"))
+        if chain:
+            rows = rows.unionByName(stored(chain[-1:], "open").withColumnRenamed("valid_to", "run_date"))
+        versions = _in_order(rows, dates).withColumn("since", _since(~F.col("same"), "valid_from"))
+        (versions.where(~F.col("stays_same"))
+         .select("id", *VALUE_COLUMNS, F.col("since").alias("valid_from"), F.col("run_date").alias("valid_to"),
+                 F.when(F.col("step") == len(dates), "open").otherwise("closed").alias("part"))
+         .write.mode("overwrite").partitionBy("part").parquet(f"{versions_root}/{_VERSION}{pending[-1].isoformat()}"))
+        chain = chain + pending[-1:]
+        _write_log(spark, log_root, chain, [tuple(r)[:5] for r in log] + [(d, None, None, None, None) for d in pending])
         fs.remove_staging(spark, stage)
-    if not done:
-        return spark.createDataFrame([], "id bigint")
-    newest = done[-1]
-    # One read over the complete version folders (``v`` and ``part`` are partition columns).
-    closed = (spark.read.schema(schema).option("basePath", versions_root)
-              .parquet(*[f"{versions_root}/{_VERSION}{d.isoformat()}" for d in done])
-              .where(F.col("part") == "closed").drop("part", "v"))
-    versions = closed.unionByName(version_part(newest, "open"))
-    return versions.select(*SALES_COLUMNS, "valid_from", "valid_to",
-                           (F.col("valid_to") == F.lit(newest)).alias("is_current"))
+    if not chain:
+        every = spark.createDataFrame([], schema).drop("part")
+    else:
+        every = stored(chain, "closed").unionByName(stored(chain[-1:], "open"))
+    newest = F.lit(chain[-1] if chain else None).cast("date")
+    return every.select(*SALES_COLUMNS, "valid_from", "valid_to", (F.col("valid_to") == newest).alias("is_current"))
 
 
 def sales_current_upsert(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
