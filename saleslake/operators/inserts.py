@@ -7,7 +7,7 @@ repeat rows), so the feed is not a set of sales until it is de-duplicated.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from saleslake.operators.ordered import ordered_scan
@@ -73,19 +73,46 @@ def serial_ids(df: DataFrame, order: list[str], start: int = 1, id_col: str = "r
 
 
 def first_delivery(inserts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each line's earliest copy, and the lines whose earliest copies disagree.
+    """Each line's earliest copy, and every copy of the lines whose earliest copies disagree.
 
     One aggregation per line: the least ``(loaded_at, values)`` and the greatest
     ``(-loaded_at, values)`` share the earliest time; their values differ exactly
     when two earliest copies differ (nulls equal).
     """
     values = F.struct(*[F.col(c) for c in INSERT_VALUES])
-    micros = F.unix_micros(F.col("loaded_at").cast("timestamp"))
+    # Counted from the clock fields: loaded_at has no zone, and must not get the session's.
+    t = F.col("loaded_at")
+    seconds = F.unix_date(t.cast("date")).cast("bigint") * 86_400 + F.hour(t) * 3_600 + F.minute(t) * 60
+    micros = seconds * 1_000_000 + (F.date_part(F.lit("SECOND"), t) * 1_000_000).cast("bigint")
     per_line = (inserts.groupBy("batch_id", "line_no")
                 .agg(F.min(F.struct(F.col("loaded_at").alias("t"), values.alias("v"))).alias("lo"),
                      F.max(F.struct((-micros).alias("t"), values.alias("v"))).alias("hi")))
     clean = per_line.where(F.col("lo.v").eqNullSafe(F.col("hi.v")))
     conflicts = per_line.where(~F.col("lo.v").eqNullSafe(F.col("hi.v")))
     first = clean.select("batch_id", "line_no", F.col("lo.t").alias("loaded_at"), "lo.v.*")
-    conflicts = conflicts.select("batch_id", "line_no", F.col("lo.t").alias("loaded_at"))
-    return first, conflicts
+    return first, inserts.join(conflicts.select("batch_id", "line_no"), ["batch_id", "line_no"], "left_semi")
+
+
+def delivery_reconciliation(files: DataFrame, inserts: DataFrame) -> DataFrame:
+    """Announced delivery files against the insert rows that landed.
+
+    A row belongs to the newest file of its batch that had landed by then.  Each file is
+    valid until the next one of its batch, so the match is a join on the batch with a range
+    of times; of files that landed at once, only the last by name has a range.
+    """
+    newer = Window.partitionBy("batch_id").orderBy("landed_at", "file_name")
+    valid = files.select("batch_id", "file_name", "landed_at", F.lead("landed_at").over(newer).alias("until"))
+    lines = inserts.groupBy("batch_id", "line_no", "loaded_at").agg(F.count(F.lit(1)).alias("n"))
+    belongs = ((lines.batch_id == valid.batch_id) & (lines.loaded_at >= valid.landed_at)
+               & (valid.until.isNull() | (lines.loaded_at < valid.until)))
+    matched = lines.join(valid, belongs, "left").select(lines.batch_id, "line_no", "n", "file_name")
+    landed = (matched.groupBy("batch_id", "file_name", "line_no").agg(F.sum("n").alias("n"))
+              .groupBy("batch_id", "file_name").agg(F.count(F.lit(1)).alias("n_loaded"), F.sum("n").alias("n")))
+    announced = files.join(landed.drop("batch_id"), "file_name", "left")
+    unannounced = landed.where(F.col("file_name").isNull())
+    every = announced.unionByName(unannounced, allowMissingColumns=True)
+    loaded = F.coalesce("n_loaded", F.lit(0))
+    status = (F.when(F.col("file_name").isNull(), "unannounced").when(loaded == 0, "missing")
+              .when(loaded < F.col("n_lines"), "short").when(loaded > F.col("n_lines"), "over").otherwise("complete"))
+    return every.select("file_name", "batch_id", "landed_at", "n_lines", loaded.alias("n_loaded"),
+                        (F.coalesce("n", F.lit(0)) - loaded).alias("n_repeated"), status.alias("status"))

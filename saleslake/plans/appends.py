@@ -11,10 +11,9 @@ distributed ordered scan (no single-partition window).
 :func:`append_exactly_once` keeps a ledger of loaded lines ``(batch_id,
 line_no)`` beside the table.  Each run appends only lines absent from the
 ledger: it first writes the new rows, ids included, as one complete ledger
-entry, then appends that entry to the table.  A run that stopped after its
-ledger entry but before the append is finished by the next run (its first id is
-missing from the table), so replays and restarts append nothing twice and never
-renumber.
+entry, then appends that entry to the table.  The next run appends whatever ledger
+rows the table lacks, so a run that stopped anywhere in between is finished, and
+replays and restarts append nothing twice and never renumber.
 """
 
 from __future__ import annotations
@@ -25,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleslake.operators.inserts import LOAD_ORDER, first_delivery, serial_ids, typed_insert_values
+from saleslake.operators.ordered import materialise
 from saleslake.schema import SALES_COLUMNS, SALES_SCHEMA
 from saleslake.session import fresh_dir
 from saleslake.sources import fs, tables
@@ -35,13 +35,18 @@ def _sql_type(dtype) -> str:
 
 
 def create_sales_table(spark: SparkSession, name: str, location: str, seed: DataFrame | None = None) -> None:
-    """Creates the typed sales table unless it exists; a new table is seeded with ``seed``."""
+    """Creates the typed sales table unless it exists; a new table is seeded with ``seed``.
+
+    The seed is written first, to a folder of its own under ``location``, and the table is
+    created over it: a table that exists is seeded, wherever an earlier run stopped.
+    """
     if spark.catalog.tableExists(name):
         return
-    columns = ", ".join(f"{f.name} {_sql_type(f.dataType)}" for f in SALES_SCHEMA.fields)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION '{location}'")
+    folder = f"{location}/{uuid.uuid4().hex}"
     if seed is not None:
-        append_by_name(spark, name, seed.select(*SALES_COLUMNS))
+        seed.select(*[F.col(f.name).cast(f.dataType) for f in SALES_SCHEMA.fields]).write.parquet(folder)
+    columns = ", ".join(f"{f.name} {_sql_type(f.dataType)}" for f in SALES_SCHEMA.fields)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION '{folder}'")
 
 
 def append_by_name(spark: SparkSession, name: str, rows: DataFrame) -> None:
@@ -93,13 +98,12 @@ def append_exactly_once(spark: SparkSession, name: str, inserts: DataFrame, stat
     """Appends each insert line once; returns every line appended so far by this ledger."""
     ledger_root = f"{state_dir}/ledger"
     runs = [r for r in fs.child_folders(spark, ledger_root) if fs.is_complete(spark, f"{ledger_root}/{r}")]
-    for run in runs:
-        # A run whose ledger entry is complete but whose rows are not in the table
-        # (its first id is absent) stopped before appending: finish it.
-        entry = spark.read.parquet(f"{ledger_root}/{run}")
-        first_id = entry.agg(F.min("id")).first()[0]
-        if first_id is not None and spark.table(name).where(F.col("id") == first_id).isEmpty():
-            append_by_name(spark, name, entry.select(*SALES_COLUMNS))
+    if runs:
+        # Rows of the ledger that the table lacks are those of a run that stopped.
+        ledger = spark.read.parquet(*[f"{ledger_root}/{r}" for r in runs]).select(*SALES_COLUMNS)
+        lacking = materialise(ledger.join(spark.table(name).select("id"), "id", "left_anti"), "lacking-rows")
+        if not lacking.isEmpty():
+            append_by_name(spark, name, lacking)
 
     first, conflicts = first_delivery(inserts)
     if runs:

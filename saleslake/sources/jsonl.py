@@ -16,6 +16,7 @@ from saleslake.schema import PRICE_TYPE, SALES_COLUMNS, SALES_SCHEMA
 
 _INTEGRAL = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 _MS_PER_DAY = 86_400_000
+_FIRST_DAY, _LAST_DAY = -719_162, 2_932_896  # 0001-01-01 and 9999-12-31 as days since 1970-01-01
 
 
 def write_json_records(df: DataFrame, path: str, mode: str = "overwrite") -> str:
@@ -45,28 +46,40 @@ def typed_record_values(v: Column, kinds: dict[str, Column]) -> dict[str, Column
     parsed line ``v`` and the JSON type of each key."""
     qty_text = F.try_variant_get(v, "$.quantity", "string")
     date_text = F.try_variant_get(v, "$.sale_date", "string")
-    exact_price = F.bround(F.try_variant_get(v, "$.price", "decimal(38,10)"), 2)
+    exact_price = F.bround(F.try_variant_get(v, "$.price", "decimal(38,28)"), 2)
     float_price = F.bround(F.try_variant_get(v, "$.price", "double"), 2)
+    epoch_day = F.floor(F.try_variant_get(v, "$.sale_date", "bigint") / _MS_PER_DAY)
     out = {
         "id": F.when(_integral(kinds["id"]), F.try_variant_get(v, "$.id", "bigint")),
         "quantity": F.when(_integral(kinds["quantity"]), F.try_variant_get(v, "$.quantity", "int"))
-                     .when((kinds["quantity"] == "STRING") & qty_text.rlike(r"^[+-]?[0-9]+$"),
+                     .when((kinds["quantity"] == "STRING") & qty_text.rlike(r"^[+-]?[0-9]+\z"),
                            qty_text.try_cast("int")),
         "price": F.when(_integral(kinds["price"]) | kinds["price"].startswith("DECIMAL"),
                         exact_price.try_cast(PRICE_TYPE))
                   .when(kinds["price"].isin("DOUBLE", "FLOAT"), float_price.try_cast(PRICE_TYPE)),
         "sale_date": F.when((kinds["sale_date"] == "STRING")
-                            & date_text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
+                            & date_text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"),
                             date_text.try_cast("date"))
-                      .when(_integral(kinds["sale_date"]),
-                            F.date_from_unix_date(F.floor(
-                                F.try_variant_get(v, "$.sale_date", "bigint") / _MS_PER_DAY).cast("int"))),
+                      .when(_integral(kinds["sale_date"]) & epoch_day.between(_FIRST_DAY, _LAST_DAY),
+                            F.date_from_unix_date(epoch_day.try_cast("int"))),
     }
     for c in ("product_name", "category", "region"):
         out[c] = F.when(kinds[c] == "STRING", F.try_variant_get(v, f"$.{c}", "string"))
     return out
 
 
+def complete_object(line: Column) -> Column:
+    """The line as a VARIANT when it is one whole JSON object, else null.
+
+    The parser ignores what follows the first value, so the line is parsed inside an array
+    and inside an object: text after the value breaks at least one of them.  An object that
+    repeats a key counts as malformed, since its value is not defined.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
+    value = F.try_variant_get(F.try_parse_json(F.concat(F.lit('{"v":'), line, F.lit("}"))), "$.v", "variant")
+    return F.when(listed.isNotNull() & F.schema_of_variant(value).startswith("OBJECT<"), value)
+
+
 def parse_sales_records(df: DataFrame, line: str = "line") -> DataFrame:
     """Adds ``t_<column>`` typed values and ``reasons`` (empty when the line loads).
 
@@ -78,10 +91,10 @@ def parse_sales_records(df: DataFrame, line: str = "line") -> DataFrame:
     types are each used many times, and Spark keeps an expensive expression
     computed once per row only when it is a column of its own.
     """
-    parsed = df.select("*", F.try_parse_json(F.col(line)).alias("_v"))
+    parsed = df.select("*", complete_object(F.col(line)).alias("_v"))
     v = F.col("_v")
     kinded = parsed.select(
-        "*", F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False)).alias("_obj"),
+        "*", v.isNotNull().alias("_obj"),
         *[_kind_of(v, c).alias(f"_k_{c}") for c in SALES_COLUMNS])
     kinds = {c: F.col(f"_k_{c}") for c in SALES_COLUMNS}
     typed = kinded.select("*", *[F.when(F.col("_obj"), e).alias(f"t_{c}")
@@ -92,8 +105,3 @@ def parse_sales_records(df: DataFrame, line: str = "line") -> DataFrame:
         F.filter(F.array(*failures), lambda x: x.isNotNull()))
     helpers = ["_v", "_obj"] + [f"_k_{c}" for c in SALES_COLUMNS]
     return typed.select("*", reasons.alias("reasons")).drop(*helpers)
-
-
-def is_malformed(line: str | Column = "line") -> Column:
-    c = F.col(line) if isinstance(line, str) else line
-    return ~F.coalesce(F.schema_of_variant(F.try_parse_json(c)).startswith("OBJECT<"), F.lit(False))
