@@ -32,18 +32,19 @@ def _orders():
     return F.count("id").alias("orders")
 
 
-def sales_by_category(sales: DataFrame) -> DataFrame:
-    """Per category: units, revenue, unweighted mean unit price and row count.
+def _mean_price():
+    """``sum(price) / count(price)`` rounded half to even once, from the exact quotient;
+    Spark's decimal ``avg`` would round to six places first."""
+    return F.bround(F.try_divide(F.sum("price"), F.count("price")), 2).cast("decimal(12,2)")
 
-    The mean is ``sum(price) / count(price)`` rounded half to even once, from the
-    exact quotient; Spark's decimal ``avg`` would round to six places first.
-    """
+
+def sales_by_category(sales: DataFrame) -> DataFrame:
+    """Per category: units, revenue, unweighted mean unit price and row count."""
     return (_rev(sales).where(F.col("category").isNotNull())
             .groupBy("category")
             .agg(sum_quantity().alias("total_quantity"),
                  sum_revenue().alias("total_revenue"),
-                 F.bround(F.try_divide(F.sum("price"), F.count("price")), 2)
-                  .cast("decimal(12,2)").alias("avg_price"),
+                 _mean_price().alias("avg_price"),
                  _orders())
             .orderBy("category"))
 
@@ -173,41 +174,59 @@ def category_revenue_share(sales: DataFrame) -> DataFrame:
         (F.col("n").cast("double") / F.col("all_rows").cast("double")).alias("row_share"))
 
 
+_KEYS = ["category", "region", "product_name", "sale_date"]
+
+
+def mart_groups(sales: DataFrame) -> DataFrame:
+    """The groups of all four marts from one pass over the rows, null keys included.
+
+    ``grouped_by`` names a row's key column; the others are null.  ``GROUPING SETS`` expands
+    each row once per set before the partial aggregation.
+    """
+    grouped = (_rev(sales).groupingSets([[key] for key in _KEYS], *_KEYS)
+               .agg(sum_quantity().alias("total_quantity"), sum_revenue().alias("total_revenue"),
+                    _mean_price().alias("avg_price"), _orders(), F.count(F.lit(1)).alias("n_rows"),
+                    *[F.grouping(key).alias(f"_no_{key}") for key in _KEYS]))
+    name = F.coalesce(*[F.when(F.col(f"_no_{key}") == 0, F.lit(key)) for key in _KEYS])
+    return grouped.withColumn("grouped_by", name).drop(*[f"_no_{key}" for key in _KEYS])
+
+
+def marts_of(groups: DataFrame) -> dict[str, DataFrame]:
+    """The four published marts, from stored :func:`mart_groups`."""
+    def of(key: str) -> DataFrame:
+        return groups.where((F.col("grouped_by") == key) & F.col(key).isNotNull())
+
+    by_category = of("category").select("category", "total_quantity", "total_revenue", "avg_price", "orders")
+    by_region = of("region").select("region", "total_quantity", "total_revenue", "orders")
+    products = of("product_name").select("product_name", "total_revenue", "total_quantity")
+    by_day = of("sale_date").orderBy("sale_date")
+    return {
+        "sales_by_category": by_category.orderBy("category"),
+        "sales_by_region": by_region.orderBy("region"),
+        "top_products": top_n(products, 10, [F.desc("total_revenue"), F.asc("product_name")]),
+        "daily_trend": by_day.select(iso_date("sale_date").alias("date"), "total_revenue", "orders"),
+    }
+
+
+def totals_of(groups: DataFrame) -> DataFrame:
+    """:func:`sales_totals` and the units, from stored :func:`mart_groups`."""
+    return groups.where(F.col("grouped_by") == "category").agg(
+        sum_quantity("total_quantity").alias("total_quantity"), sum_revenue("total_revenue").alias("total_revenue"),
+        F.coalesce(F.sum("n_rows"), F.lit(0)).cast("bigint").alias("total_rows"))
+
+
 def sales_grouping_sets(sales: DataFrame) -> DataFrame:
     """All four mart groupings and the grand total in one pass over the rows.
 
-    ``GROUPING SETS`` expands each row once per set before the partial
-    aggregation, so the input is scanned once.  The grand total is re-aggregated
-    from the (small) category groups, null category included, so it exists even
-    for an empty input.  The groups are written once to the checkpoint folder, so
-    the labelled rows and the total read that small copy instead of each
-    scanning and expanding the sales rows again.
+    The groups are written once, so that the labelled rows and the total read that small copy.
     """
-    rows = _rev(sales).withColumn("day", iso_date("sale_date"))
-    grouped = (rows.groupingSets([["category"], ["region"], ["product_name"], ["day"]],
-                                 "category", "region", "product_name", "day")
-               .agg(sum_quantity().alias("total_quantity"),
-                    sum_revenue().alias("total_revenue"),
-                    F.count(F.lit(1)).alias("n_rows"),
-                    F.grouping_id().alias("gid")))
-    grouped = materialise(grouped, "grouping-sets")
-    # grouping_id bits follow the column order: category, region, product_name, day.
-    sets = {"category": 0b0111, "region": 0b1011, "product": 0b1101, "day": 0b1110}
-    key = (F.when(F.col("gid") == sets["category"], F.col("category"))
-            .when(F.col("gid") == sets["region"], F.col("region"))
-            .when(F.col("gid") == sets["product"], F.col("product_name"))
-            .otherwise(F.col("day")))
-    name = F.when(F.col("gid") == sets["category"], "category") \
-        .when(F.col("gid") == sets["region"], "region") \
-        .when(F.col("gid") == sets["product"], "product").otherwise("day")
-    labelled = grouped.select(name.alias("grouping"), key.alias("key"),
-                              "total_quantity", "total_revenue", "n_rows")
-    total = (labelled.where(F.col("grouping") == "category")
-             .agg(sum_quantity("total_quantity").alias("total_quantity"),
-                  sum_revenue("total_revenue").alias("total_revenue"),
-                  F.coalesce(F.sum("n_rows"), F.lit(0)).cast("bigint").alias("n_rows"))
-             .select(F.lit("total").alias("grouping"), F.lit(None).cast("string").alias("key"),
-                     "total_quantity", "total_revenue", "n_rows"))
+    groups = materialise(mart_groups(sales), "grouping-sets")
+    names = {"category": "category", "region": "region", "product_name": "product", "sale_date": "day"}
+    name = F.coalesce(*[F.when(F.col("grouped_by") == key, F.lit(label)) for key, label in names.items()])
+    key = F.coalesce("category", "region", "product_name", iso_date("sale_date"))
+    labelled = groups.select(name.alias("grouping"), key.alias("key"), "total_quantity", "total_revenue", "n_rows")
+    total = totals_of(groups).select(F.lit("total").alias("grouping"), F.lit(None).cast("string").alias("key"),
+                                     "total_quantity", "total_revenue", F.col("total_rows").alias("n_rows"))
     return labelled.where(F.col("key").isNotNull()).unionByName(total)
 
 

@@ -43,31 +43,39 @@ def _nearest(centers: list[tuple[float, float]]):
     return best
 
 
-def product_segments_kmeans(sales: DataFrame, k: int = 4, seed: int = 7,
-                            max_rounds: int = 100) -> DataFrame:
-    """Four product segments by k-means on (f_rows, f_price).
+def product_segments_kmeans(sales: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
+    """``k`` product segments by k-means on (f_rows, f_price).
 
     MLlib's k-means|| seeds and fits the centres; Lloyd rounds then continue on the
-    DataFrame until no product changes segment, so every product's centre (the
-    mean of its segment) is a nearest centre.  Each round moves only ``k`` centre
-    rows to the driver.
+    DataFrame until no product changes segment, which must happen, since each change
+    lowers the total distance and there are finitely many partitions.  A segment that
+    runs empty restarts at the product farthest from its centre.  Each round moves only
+    ``k`` centre rows to the driver.
     """
-    feats = product_features(sales)
-    feats = materialise(feats, "product-features")
+    feats = materialise(product_features(sales), "product-features")
     vectors = VectorAssembler(inputCols=["f_rows", "f_price"], outputCol="features").transform(feats)
     model = KMeans(k=k, seed=seed, maxIter=50, tol=0.0).fit(vectors)
     centers = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
+    if feats.select("f_rows", "f_price").distinct().limit(k).count() < k:
+        raise ValueError(f"fewer than {k} distinct products: no {k} segments exist")
     assigned = feats.withColumn("segment", _nearest(centers).cast("int"))
-    for _ in range(max_rounds):
-        stats = {r["segment"]: (r["x"], r["y"]) for r in
-                 assigned.groupBy("segment").agg(F.avg("f_rows").alias("x"),
-                                                 F.avg("f_price").alias("y")).collect()}
-        new_centers = [stats.get(i, centers[i]) for i in range(k)]
-        if new_centers == centers:
-            break
-        centers = new_centers
-        assigned = feats.withColumn("segment", _nearest(centers).cast("int"))
-    return assigned.select("product_name", "f_rows", "f_price", "segment")
+    while True:
+        means = {r["segment"]: (r["x"], r["y"]) for r in assigned.groupBy("segment").agg(
+            F.avg("f_rows").alias("x"), F.avg("f_price").alias("y")).collect()}
+        for empty in set(range(k)) - set(means):
+            far = assigned.orderBy(_distance(means, F.col("segment")).desc(), "product_name").first()
+            means[empty] = (far.f_rows, far.f_price)
+        moved = feats.withColumn("segment", _nearest([means[i] for i in range(k)]).cast("int"))
+        changed = assigned.withColumn("next", _nearest([means[i] for i in range(k)])).where("segment != next")
+        if changed.isEmpty():
+            return assigned.select("product_name", "f_rows", "f_price", "segment")
+        assigned = moved
+
+
+def _distance(centers: dict[int, tuple[float, float]], segment):
+    """Squared distance of a product from the centre of its segment."""
+    return F.coalesce(*[F.when(segment == i, (F.col("f_rows") - x) ** 2 + (F.col("f_price") - y) ** 2)
+                        for i, (x, y) in centers.items()])
 
 
 def category_from_name(sales: DataFrame, num_features: int = 1 << 18) -> DataFrame:
@@ -82,12 +90,13 @@ def category_from_name(sales: DataFrame, num_features: int = 1 << 18) -> DataFra
              .groupBy("product_name", "category").agg(F.count(F.lit(1)).alias("n")))
     labels = (pairs.select("category").distinct()
               .withColumn("label", canonical_label_udf("category")))
-    votes = (pairs.join(labels, "category")
-             .groupBy("product_name", "label").agg(F.sum("n").alias("n")))
+    votes = materialise(pairs.join(labels, "category").groupBy("product_name", "label").agg(F.sum("n").alias("n")),
+                        "category-votes")
     majority = (votes.groupBy("product_name")
                 .agg(F.max(F.struct("n", F.col("label"))).alias("best"))
                 .select("product_name", F.col("best.label").alias("predicted_category")))
-    targets = named.where(F.col("category").isNull()).select("product_name").distinct()
+    targets = materialise(named.where(F.col("category").isNull()).select("product_name").distinct(),
+                          "uncategorised-names")
     known = targets.join(majority, "product_name")
     unknown = targets.join(majority, "product_name", "left_anti")
 
@@ -112,21 +121,23 @@ def price_anomaly_rows(sales: DataFrame, ratio: float = 10.0, min_rows: int = 3)
     Reasons: ``zero_price``; ``placeholder_price`` (the largest DECIMAL(10,2),
     99999999.99); ``off_scale`` (at least ``ratio`` times above or below the
     product's median price, typical of a misplaced decimal point or extra
-    digits), judged only for products with at least ``min_rows`` priced rows.
+    digits).  Rows of products with fewer than ``min_rows`` priced rows, or without a name, are
+    judged against the median of their category.
     Medians come from mergeable quantile sketches, one per product, and are
     joined back on the product name (AQE splits the hot product's partitions).
     """
-    stats = (sales.where(F.col("product_name").isNotNull() & F.col("price").isNotNull())
-             .groupBy("product_name")
-             .agg(F.percentile_approx("price", 0.5, 10_000).cast(PRICE_TYPE).alias("median_price"),
-                  F.count(F.lit(1)).alias("priced_rows")))
-    joined = sales.where(F.col("price").isNotNull()).join(stats, "product_name", "left")
+    priced = sales.where(F.col("price").isNotNull())
+    median = F.percentile_approx("price", 0.5, 10_000).cast(PRICE_TYPE)
+    products = priced.groupBy("product_name").agg(median.alias("product_median"), F.count(F.lit(1)).alias("priced_rows"))
+    categories = priced.groupBy("category").agg(median.alias("category_median"))
+    own = F.when(F.col("priced_rows") >= min_rows, F.col("product_median")).otherwise(F.col("category_median"))
+    joined = (priced.join(products, "product_name", "left").join(categories, "category", "left")
+              .withColumn("median_price", own))
     rel = F.when(F.col("median_price") > 0, F.col("price").cast("double") / F.col("median_price").cast("double"))
     reasons = F.filter(F.array(
         F.when(F.col("price") == 0, F.lit("zero_price")),
         F.when(F.col("price") == F.lit(99999999.99).cast(PRICE_TYPE), F.lit("placeholder_price")),
-        F.when((F.col("priced_rows") >= min_rows) & (F.col("price") > 0)
-               & ((rel >= ratio) | (rel <= 1.0 / ratio)), F.lit("off_scale"))),
+        F.when((F.col("price") > 0) & ((rel >= ratio) | (rel <= 1.0 / ratio)), F.lit("off_scale"))),
         lambda x: x.isNotNull())
     return (joined.select("id", "product_name", "category", "quantity", "price", "sale_date", "region",
                           "median_price", F.round(rel, 4).alias("price_ratio"), reasons.alias("reasons"))

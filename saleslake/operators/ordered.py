@@ -36,6 +36,16 @@ def materialise(df: DataFrame, label: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+SLICE_BYTES = 128 << 20
+
+
+def input_bytes(df: DataFrame) -> int:
+    """Size of the files that ``df`` reads, as the planner knows it; 0 for other inputs."""
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size())]
+    return sum(size for size in sizes if size < 1 << 60)
+
+
 def ordered_scan(df: DataFrame, order: list[Column], position: str | None = "position",
                  running: dict[str, tuple[str, str]] | None = None,
                  slices: int | None = None, label: str = "ordered-scan") -> DataFrame:
@@ -46,7 +56,7 @@ def ordered_scan(df: DataFrame, order: list[Column], position: str | None = "pos
     must be total (break ties on enough columns) for the result to be repeatable.
     """
     running = running or {}
-    n = slices or max(1, shuffle_partitions(df.sparkSession))
+    n = slices or max(shuffle_partitions(df.sparkSession), input_bytes(df) // SLICE_BYTES)
     sliced = (df.repartitionByRange(n, *order)
               .sortWithinPartitions(*order)
               .withColumn(_BUCKET, F.spark_partition_id())

@@ -109,6 +109,29 @@ def price_changes_between_snapshots(rows: DataFrame) -> DataFrame:
         "old_price", F.col("price").alias("new_price"))
 
 
+def category_revenue_bridge(rows: DataFrame) -> DataFrame:
+    """Per pair of consecutive snapshots and category: revenue on both dates, and what new,
+    vanished and changed ids contribute to the difference.
+
+    Revenue is summed per id first; each sum is tagged with the comparisons its date takes part
+    in, so both sides of a pair meet in one aggregation.
+    """
+    parsed = parse_sales_text(rows).where((F.size("failed_columns") == 0) & F.col("t_category").isNotNull())
+    per_id = (parsed.groupBy("run_date", F.col("t_category").alias("category"), F.col("t_id").alias("id"))
+              .agg(sum_revenue(revenue("t_quantity", "t_price")).alias("revenue")))
+    sides = (per_id.join(_roles(rows), "run_date")
+             .groupBy("pair_date", "previous_date", "category", "id")
+             .agg(F.max(F.when(F.col("now") == 1, F.col("revenue"))).alias("after"),
+                  F.max(F.when(F.col("before") == 1, F.col("revenue"))).alias("earlier")))
+    after, earlier = F.col("after"), F.col("earlier")
+    return (sides.groupBy("pair_date", "previous_date", "category")
+            .agg(sum_revenue("earlier").alias("revenue_before"), sum_revenue("after").alias("revenue_after"),
+                 sum_revenue(F.when(earlier.isNull(), after)).alias("from_new"),
+                 sum_revenue(F.when(after.isNull(), earlier)).alias("from_gone"),
+                 sum_revenue(after - earlier).alias("from_changed"))
+            .withColumnRenamed("pair_date", "run_date"))
+
+
 def snapshot_totals_history(rows: DataFrame) -> DataFrame:
     """Per snapshot: rows, rows that fail to type, and exact revenue of the typed rows."""
     parsed = parse_sales_text(rows)

@@ -9,9 +9,7 @@ spreads each day to the days it contributes to.
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from saleslake.functions.revenue import revenue, sum_revenue
@@ -33,7 +31,7 @@ def daily_running_revenue(sales: DataFrame) -> DataFrame:
 def revenue_7day_average(sales: DataFrame, days: int = 7) -> DataFrame:
     """Every calendar day from the first to the last sale day, with its revenue (0.00
     without sales) and the mean over it and the previous ``days - 1`` days."""
-    daily = daily_revenue(sales)
+    daily = materialise(daily_revenue(sales), "daily-revenue")
     bounds = daily.agg(F.min("sale_date").alias("lo"), F.max("sale_date").alias("hi"))
     cal = calendar(bounds, "lo", "hi", "sale_date")
     window = trailing_window_sum(daily, "sale_date", "day_revenue", days, "window_sum")
@@ -46,17 +44,16 @@ def revenue_7day_average(sales: DataFrame, days: int = 7) -> DataFrame:
 def monthly_year_over_year(sales: DataFrame) -> DataFrame:
     """Monthly revenue per category beside the same month one year earlier, with growth.
 
-    The prior month is an equi-join on ``(category, month index - 12)``: each
-    month meets at most one other.
+    A window over the category's months, ordered by month number, reaches back exactly
+    twelve of them.
     """
     month_index = F.year("sale_date") * 12 + F.month("sale_date") - 1
     monthly = (sales.where(F.col("category").isNotNull() & F.col("sale_date").isNotNull())
                .groupBy("category", month_index.alias("m"))
                .agg(sum_revenue(revenue()).alias("revenue")))
-    prior = monthly.select("category", (F.col("m") + 12).alias("m"),
-                           F.col("revenue").alias("prior_revenue"))
-    month_text = F.format_string("%04d-%02d", F.floor(F.col("m") / 12), F.col("m") % 12)
-    return (monthly.join(prior, ["category", "m"], "left")
+    year_before = Window.partitionBy("category").orderBy("m").rangeBetween(-12, -12)
+    month_text = F.format_string("%04d-%02d", F.floor(F.col("m") / 12), F.col("m") % 12 + 1)
+    return (monthly.withColumn("prior_revenue", F.first("revenue").over(year_before))
             .select("category", month_text.alias("month"), "revenue", "prior_revenue",
                     F.when(F.col("prior_revenue") != 0,
                            (F.col("revenue") - F.col("prior_revenue")).cast("double")
@@ -84,34 +81,32 @@ def revenue_pareto_products(sales: DataFrame, share: float = 0.8) -> DataFrame:
     return shared.where(before < share)
 
 
-def daily_revenue_forecast(sales: DataFrame, horizon: int = 14, history_days: int = 56) -> DataFrame:
+def daily_revenue_forecast(sales: DataFrame, horizon: int = 14, half_life: int = 56) -> DataFrame:
     """Revenue forecast per category for the ``horizon`` days after the last sale day.
 
-    Seasonal-naive by weekday: a future day's forecast is the category's mean
-    revenue on the same weekday over the last ``history_days`` calendar days
-    (days without sales count as zero); ``mean_daily_revenue`` is the plain daily
-    mean of that window.  The history is aggregated to (category, day) rows, so
-    the work is grouped and small, never a global pass.
+    A future day's forecast is the category's mean revenue on that weekday over all days
+    since the category's first sale, days without sales included; a day counts half as much
+    as one ``half_life`` days later.  ``mean_daily_revenue`` is the same mean over all
+    weekdays.  Every category with a dated sale gets a forecast.
     """
-    rows = sales.where(F.col("category").isNotNull() & F.col("sale_date").isNotNull())
-    # One value reaches the driver; as a literal, the history filter is pushed into
-    # the scan and only the last ``history_days`` days are read.
-    newest = rows.agg(F.max("sale_date")).first()[0]
-    if newest is None:
-        newest = dt.date(1970, 1, 1)
-    last_day = F.lit(newest)
-    daily = (rows.where(F.col("sale_date") > F.lit(newest - dt.timedelta(days=history_days)))
-             .groupBy("category", "sale_date").agg(sum_revenue(revenue()).alias("rev")))
-    by_weekday = (daily.groupBy("category", F.dayofweek("sale_date").alias("dow"))
-                  .agg(F.sum("rev").alias("dow_rev")))
-    level = daily.groupBy("category").agg((F.sum("rev") / F.lit(history_days)).alias("level"))
-    weeks = history_days / 7.0
-    future = (level.select("category", "level",
-                           F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("ahead"))
-              .withColumn("forecast_date", F.date_add(last_day, F.col("ahead")))
+    daily = materialise(
+        sales.where(F.col("category").isNotNull() & F.col("sale_date").isNotNull())
+        .groupBy("category", "sale_date").agg(sum_revenue(revenue()).alias("rev")), "category-days")
+    last = daily.agg(F.max("sale_date")).first()[0]
+    last_day = F.lit(last).cast("date")
+    days = daily.groupBy("category").agg(F.min("sale_date").alias("first")).select(
+        "category", F.explode(F.sequence(F.col("first"), last_day)).alias("sale_date"))
+    weighted = days.join(daily, ["category", "sale_date"], "left").select(
+        "category", F.dayofweek("sale_date").alias("dow"), F.coalesce("rev", F.lit(0)).cast("double").alias("rev"),
+        F.pow(F.lit(0.5), F.datediff(last_day, "sale_date") / half_life).alias("weight"))
+    sums = weighted.groupBy("category", "dow").agg(F.sum(F.col("rev") * F.col("weight")).alias("rev"),
+                                                   F.sum("weight").alias("weight"))
+    level = sums.groupBy("category").agg((F.sum("rev") / F.sum("weight")).alias("level"))
+    future = (level.select("category", "level", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("days_ahead"))
+              .withColumn("forecast_date", F.date_add(last_day, F.col("days_ahead")))
               .withColumn("dow", F.dayofweek("forecast_date")))
-    out = future.join(by_weekday, ["category", "dow"], "left")
-    return out.select(
-        "category", "forecast_date", F.col("ahead").cast("int").alias("days_ahead"),
-        F.round(F.coalesce("dow_rev", F.lit(0)).cast("double") / weeks, 2).alias("forecast_revenue"),
-        F.round(F.col("level").cast("double"), 2).alias("mean_daily_revenue"))
+    # A weekday that a new category has not lived through yet is forecast at its mean.
+    return future.join(sums, ["category", "dow"], "left").select(
+        "category", "forecast_date", "days_ahead",
+        F.round(F.coalesce(F.col("rev") / F.col("weight"), F.col("level")), 2).alias("forecast_revenue"),
+        F.round("level", 2).alias("mean_daily_revenue"))

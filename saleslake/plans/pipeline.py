@@ -7,17 +7,10 @@ Layout under an output root (any Hadoop-compatible URI):
   ``{mart}.csv/`` (CSV with header), ``report.txt/``, ``load/`` (the typed rows and
   the quarantine, partitioned by ``load_status``) and ``_manifest/``.
 
-When several run dates use the same snapshot (a catch-up after an outage), the
-snapshot is typed and aggregated once (:func:`stage_snapshot`) and each date's
-folder is written from the staged results (:func:`publish_staged`); those
-folders' ``load/`` then holds the quarantine only.
-
-Every output of a date is written with overwrite semantics and the set of
-outputs is fixed, so a rerun replaces that date's folder content as a whole and
-leaves other dates alone.  The manifest is written last with status
-``complete``; a run that stops part-way leaves its manifest ``running`` and the
-publication history (read from the stored manifests) ignores it until a rerun
-completes.
+A run first replaces its date's folder as a whole by a note that it has started, so
+nothing of an earlier run survives there; other dates are left alone.  The manifest is
+written last.  A run that stops part-way leaves none, and the publication history (read
+from the stored manifests) leaves its date out until a rerun completes.
 """
 
 from __future__ import annotations
@@ -25,7 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -33,12 +26,14 @@ from pyspark.sql import types as T
 
 from saleslake.operators import marts as M
 from saleslake.operators.report import MART_NAMES, report_lines, write_report
-from saleslake.plans.loads import QUARANTINE, TYPED, type_snapshot_rows, write_load
-from saleslake.schema import CSV_TEXT_SCHEMA, SALES_COLUMNS
+from saleslake.operators.ordered import materialise
+from saleslake.plans.appends import sales_inserts_exactly_once
+from saleslake.plans.loads import QUARANTINE, load_typed, sales_records_load, type_snapshot_rows
+from saleslake.schema import CSV_TEXT_SCHEMA, SALES_COLUMNS, SALES_SCHEMA
 from saleslake.session import fresh_dir
 from saleslake.sources import csv as csv_io
 from saleslake.sources import lake, tables
-from saleslake.sources.catalog import FolderSource, source_table_list
+from saleslake.sources.catalog import EXPORTED_AS, FolderSource, source_table_list
 
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("name", T.StringType()),
@@ -95,32 +90,31 @@ def sales_table_snapshot(spark: SparkSession, tables_dir: str, run_date: str | d
 def snapshot_database(source, root: str, run_date: dt.date, schema: str = "public") -> DataFrame:
     """Snapshots every base table the source lists for ``schema``.
 
-    Only table names and row counts reach the driver; a listed table the source
-    cannot read is reported with status ``missing`` instead of failing the run.
+    Only table names and row counts reach the driver.  An exported database has no
+    file for a table without rows; such a table is reported as ``empty``.
     """
     spark = source.spark
     names = sorted(r.table_name for r in source_table_list(source.catalog(), schema).collect())
     manifest = []
     for name in names:
         if hasattr(source, "has") and not source.has(name):
-            manifest.append((name, run_date, None, "missing"))
+            manifest.append((name, run_date, 0, "empty"))
             continue
         manifest.append((name, run_date, snapshot_table(source.read(name), root, name, run_date), "copied"))
     return spark.createDataFrame(
         manifest, "table_name string, run_date date, n_rows bigint, status string")
 
 
-def transfer_totals(manifest: DataFrame) -> DataFrame:
+def manifest_totals(manifest: DataFrame) -> DataFrame:
     """Tables copied and rows copied by one database snapshot, from its manifest."""
-    copied = manifest.where(F.col("status") == "copied")
-    return copied.agg(F.count(F.lit(1)).alias("n_tables"),
+    return manifest.agg(F.count(F.lit(1)).alias("n_tables"),
                       F.coalesce(F.sum("n_rows"), F.lit(0)).cast("bigint").alias("total_rows"))
 
 
 def database_snapshot(spark: SparkSession, tables_dir: str, run_date: str | dt.date = "2025-01-10",
                       root: str | None = None, schema: str = "public") -> DataFrame:
     """Snapshots the base tables of the exported database in ``tables_dir``."""
-    source = FolderSource(spark, tables_dir, files={"sales": tables.SALES})
+    source = FolderSource(spark, tables_dir, files=EXPORTED_AS)
     return snapshot_database(source, root or fresh_dir(spark, "lake"), _as_date(run_date), schema)
 
 
@@ -153,10 +147,9 @@ def _write_manifest(spark: SparkSession, day_dir: str, rows: list[tuple]) -> Non
      .write.mode("overwrite").json(f"{day_dir}/_manifest"))
 
 
-def read_manifests(spark: SparkSession, out_root: str, complete_only: bool = True) -> DataFrame:
-    """The stored manifests of every run date under ``out_root``."""
-    stored = spark.read.schema(MANIFEST_SCHEMA).json(f"{out_root}/processed/*/_manifest")
-    return stored.where(F.col("status") == "complete") if complete_only else stored
+def read_manifests(spark: SparkSession, out_root: str) -> DataFrame:
+    """The stored manifests of every completed run date under ``out_root``."""
+    return spark.read.schema(MANIFEST_SCHEMA).json(f"{out_root}/processed/*/_manifest")
 
 
 def run_sales_marts(spark: SparkSession, objects: DataFrame,
@@ -176,95 +169,49 @@ def run_sales_marts(spark: SparkSession, objects: DataFrame,
 
 def publish_marts(spark: SparkSession, read_snapshot: Callable[[dt.date], DataFrame], out_root: str,
                   run_date: dt.date, snap_day: dt.date, uri_root: str | None = None) -> DataFrame:
-    """Types the ``snap_day`` snapshot (rejected rows go to the dated quarantine
-    with reasons), publishes the four marts as CSV and the report beside them
-    under ``processed/{run_date}/``, then records the manifest."""
-    day_dir = f"{out_root}/processed/{run_date.isoformat()}"
-    _write_manifest(spark, day_dir, [(n, run_date, snap_day, None, "running") for n in OUTPUT_NAMES])
-
-    load_dir = f"{day_dir}/load"
+    """Types the ``snap_day`` snapshot (rejected rows go to the dated quarantine with
+    reasons) and publishes its marts and report under ``processed/{run_date}/``."""
+    day_dir = _start_day(spark, out_root, run_date, snap_day)
     outcome = type_snapshot_rows(read_snapshot(snap_day), snap_day)
     obs = Observation(f"load-{uuid.uuid4().hex[:8]}")
-    write_load(outcome.observe(obs, F.count_if(F.col("load_status") == QUARANTINE).alias("q")), load_dir)
+    counted = outcome.observe(obs, F.count_if(F.col("load_status") == QUARANTINE).alias("q"))
+    sales = load_typed(counted, f"{day_dir}/load", SALES_COLUMNS)
     n_quarantine = int(obs.get["q"])
-    # The written schema is given explicitly: a snapshot without rows leaves no data files.
-    loaded = spark.read.schema(outcome.schema).parquet(load_dir)
-    sales = loaded.where(F.col("load_status") == TYPED).select(*SALES_COLUMNS)
+    return _publish_day(spark, sales, out_root, run_date, snap_day, n_quarantine, uri_root)
 
-    counts = {name: _write_mart(df, f"{day_dir}/{name}.csv") for name, df in _marts(sales).items()}
-    lines = report_lines(M.sales_totals(sales), run_date, uri_root or out_root)
-    write_report(lines, f"{day_dir}/report.txt")
-    counts["report"] = len(MART_NAMES) + 7
-    counts["quarantine"] = n_quarantine
-    return _complete(spark, day_dir, run_date, snap_day, counts)
 
-
-def _marts(sales: DataFrame) -> dict[str, DataFrame]:
-    return {
-        "sales_by_category": M.sales_by_category(sales),
-        "sales_by_region": M.sales_by_region(sales),
-        "top_products": M.top_products(sales),
-        "daily_trend": M.daily_trend(sales),
-    }
+def _start_day(spark: SparkSession, out_root: str, run_date: dt.date, snap_day: dt.date | None) -> str:
+    """Replaces the whole folder of ``run_date`` by a note that its run has started."""
+    day_dir = f"{out_root}/processed/{run_date.isoformat()}"
+    started = [(name, run_date, snap_day, None, "running") for name in OUTPUT_NAMES]
+    spark.createDataFrame(started, MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").json(day_dir)
+    return day_dir
 
 
-def _complete(spark: SparkSession, day_dir: str, run_date: dt.date, snap_day: dt.date,
-              counts: dict[str, int]) -> DataFrame:
+def _publish_day(spark: SparkSession, sales: DataFrame, out_root: str, run_date: dt.date, snap_day: dt.date | None,
+                 n_quarantine: int, uri_root: str | None = None) -> DataFrame:
+    """Writes the marts and the report of stored ``sales`` rows, then the manifest."""
+    day_dir = f"{out_root}/processed/{run_date.isoformat()}"
+    groups = materialise(M.mart_groups(sales), "mart-groups")
+    counts = {name: _write_mart(df, f"{day_dir}/{name}.csv") for name, df in M.marts_of(groups).items()}
+    write_report(report_lines(M.totals_of(groups), run_date, uri_root or out_root), f"{day_dir}/report.txt")
+    counts |= {"report": len(MART_NAMES) + 7, "quarantine": n_quarantine}
     _write_manifest(spark, day_dir, [(n, run_date, snap_day, counts[n], "complete") for n in OUTPUT_NAMES])
     manifest = spark.read.schema(MANIFEST_SCHEMA).json(f"{day_dir}/_manifest")
     return manifest.select("name", "run_date", "snapshot_date", "n_rows")
 
 
-@dataclass(frozen=True)
-class StagedSnapshot:
-    """A snapshot typed once, with its marts and totals stored under ``folder``."""
-    snapshot_date: dt.date
-    folder: str
-    counts: dict[str, int]
-    schemas: dict[str, T.StructType]
-
-
-def stage_snapshot(spark: SparkSession, read_snapshot: Callable[[dt.date], DataFrame],
-                   snap_day: dt.date, folder: str) -> StagedSnapshot:
-    """Types the ``snap_day`` snapshot and stores the typed rows, the quarantine, the
-    four marts and the totals under ``folder``, for :func:`publish_staged`.
-
-    Marts are bounded by their keys (categories, regions, ten products, days), so
-    each is stored as one file, in the order the mart defines.
-    """
-    outcome = type_snapshot_rows(read_snapshot(snap_day), snap_day)
-    obs = Observation(f"stage-{uuid.uuid4().hex[:8]}")
-    write_load(outcome.observe(obs, F.count_if(F.col("load_status") == QUARANTINE).alias("q")), f"{folder}/load")
-    counts = {"quarantine": int(obs.get["q"])}
-    schemas = {"load": outcome.schema}
-    loaded = spark.read.schema(outcome.schema).parquet(f"{folder}/load")
-    sales = loaded.where(F.col("load_status") == TYPED).select(*SALES_COLUMNS)
-    for name, df in {**_marts(sales), "totals": M.sales_totals(sales)}.items():
-        counted, mart_obs = _counted(df.coalesce(1))
-        counted.write.mode("overwrite").parquet(f"{folder}/{name}")
-        counts[name] = int(mart_obs.get["n"])
-        schemas[name] = df.schema
-    return StagedSnapshot(snap_day, folder, counts, schemas)
-
-
-def publish_staged(spark: SparkSession, staged: StagedSnapshot, out_root: str, run_date: dt.date,
-                   uri_root: str | None = None) -> DataFrame:
-    """Publishes the marts, report and quarantine of a staged snapshot as the outputs
-    of ``run_date`` (same files and manifest as :func:`publish_marts`, without typing
-    or aggregating the snapshot again)."""
-    day_dir = f"{out_root}/processed/{run_date.isoformat()}"
-    snap_day = staged.snapshot_date
-    _write_manifest(spark, day_dir, [(n, run_date, snap_day, None, "running") for n in OUTPUT_NAMES])
-
-    def stored(name: str) -> DataFrame:
-        return spark.read.schema(staged.schemas[name]).parquet(f"{staged.folder}/{name}")
-
-    write_load(stored("load").where(F.col("load_status") == QUARANTINE), f"{day_dir}/load")
-    counts = {name: _write_mart(stored(name), f"{day_dir}/{name}.csv") for name in MART_NAMES}
-    write_report(report_lines(stored("totals"), run_date, uri_root or out_root), f"{day_dir}/report.txt")
-    counts["report"] = len(MART_NAMES) + 7
-    counts["quarantine"] = staged.counts["quarantine"]
-    return _complete(spark, day_dir, run_date, snap_day, counts)
+def published_marts(spark: SparkSession, out_root: str, run_date: dt.date) -> DataFrame:
+    """The rows of a date's four marts, read back from its files: ``name``, ``key`` and the marts' measures."""
+    measures = {"total_quantity": "bigint", "total_revenue": "decimal(31,2)", "avg_price": "decimal(12,2)",
+                "orders": "bigint"}
+    marts = []
+    for name, mart in M.marts_of(M.mart_groups(spark.createDataFrame([], SALES_SCHEMA))).items():
+        stored = csv_io.read_csv(spark, f"{out_root}/processed/{run_date.isoformat()}/{name}.csv", mart.schema)
+        marts.append(stored.select(
+            F.lit(name).alias("name"), F.col(mart.columns[0]).alias("key"),
+            *[(F.col(m) if m in mart.columns else F.lit(None)).cast(kind).alias(m) for m, kind in measures.items()]))
+    return reduce(DataFrame.unionByName, marts)
 
 
 def sales_marts_run(spark: SparkSession, tables_dir: str, run_date: str | dt.date = "2025-01-10",
@@ -289,6 +236,58 @@ def daily_marts_refresh(spark: SparkSession, tables_dir: str, out_root: str | No
     return read_manifests(spark, out).select("run_date", "name", "n_rows")
 
 
+def transfer_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many tables and rows a snapshot of the source database copies."""
+    return manifest_totals(database_snapshot(spark, tables_dir))
+
+
+def sales_marts_run_quarantine(spark: SparkSession, tables_dir: str, run_date: str | dt.date = "2025-01-10",
+                               out_root: str | None = None) -> DataFrame:
+    """The snapshot rows that a marts run rejected, as stored, with the columns that did not parse."""
+    day, out = _as_date(run_date), out_root or fresh_dir(spark, "marts")
+    sales_marts_run(spark, tables_dir, day, out)
+    schema = type_snapshot_rows(spark.createDataFrame([], CSV_TEXT_SCHEMA), day).schema
+    stored = spark.read.schema(schema).parquet(f"{out}/processed/{day.isoformat()}/load")
+    return stored.where(F.col("load_status") == QUARANTINE).select(
+        F.lit(day).alias("run_date"), "snapshot_date", *[F.col(f"text_{c}").alias(c) for c in SALES_COLUMNS],
+        F.array_sort("failed_columns").alias("reasons"))
+
+
+def database_to_marts_run(spark: SparkSession, tables_dir: str, run_date: str | dt.date = "2025-01-10",
+                          root: str | None = None) -> DataFrame:
+    """Copies the source database into a lake, publishes the marts of the newest sales copy
+    found there, and returns their rows."""
+    day, lake_root = _as_date(run_date), root or fresh_dir(spark, "lake")
+    database_snapshot(spark, tables_dir, day, lake_root)
+    run_sales_marts(spark, lake.list_objects(spark, lake_root), csv_snapshot_reader(spark, lake_root),
+                    lake_root, day)
+    return published_marts(spark, lake_root, day)
+
+
+def snapshot_marts_backfill(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Publishes the marts of every snapshot date, as after an outage, and returns their rows."""
+    out, snapshots = out_root or fresh_dir(spark, "marts"), tables.snapshots(spark, tables_dir)
+    days = [r.run_date for r in snapshots.select("run_date").distinct().orderBy("run_date").collect()]
+    for day in days:
+        publish_marts(spark, table_snapshot_reader(snapshots), out, day, day)
+    return reduce(DataFrame.unionByName, [
+        published_marts(spark, out, day).select(F.lit(day).alias("run_date"), "*") for day in days])
+
+
+def feeds_to_marts_run(spark: SparkSession, tables_dir: str, run_date: str | dt.date = "2025-01-10",
+                       out_root: str | None = None) -> DataFrame:
+    """Combines the sales table, the delivered insert batches and the JSON exports into one
+    stored table, publishes its marts and returns their rows."""
+    day, out = _as_date(run_date), out_root or fresh_dir(spark, "marts")
+    records = sales_records_load(spark, tables_dir).dropDuplicates(["line_id"])
+    feeds = [tables.sales(spark, tables_dir), sales_inserts_exactly_once(spark, tables_dir), records]
+    combined = reduce(DataFrame.unionByName, [feed.select(*SALES_COLUMNS) for feed in feeds])
+    day_dir = _start_day(spark, out, day, None)
+    combined.write.parquet(f"{day_dir}/load")
+    _publish_day(spark, spark.read.schema(SALES_SCHEMA).parquet(f"{day_dir}/load"), out, day, None, 0)
+    return published_marts(spark, out, day)
+
+
 def run_report(spark: SparkSession, tables_dir: str, run_date: str | dt.date = "2025-01-10",
                root: str = "s3://etl-data", out_root: str | None = None) -> DataFrame:
     """The run report over the sales table, stored as ``processed/{D}/report.txt``."""

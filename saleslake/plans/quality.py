@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from saleslake.operators import inserts as I
 from saleslake.operators import quality as Q
 from saleslake.sources import tables
+from saleslake.sources.catalog import EXPORTED_AS, FolderSource, source_table_list
 
 
 def _as_date(value: str | dt.date) -> dt.date:
@@ -64,3 +66,18 @@ def serial_id_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = tables.inserts(spark, tables_dir)
     numbered = I.serial_ids(rows, I.LOAD_ORDER, start=1, id_col="row_id")
     return numbered.select("row_id", *rows.columns)
+
+
+def insert_delivery_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivery files that are missing, short or overlong, and rows that nobody announced."""
+    return I.delivery_reconciliation(tables.read_table(spark, tables_dir, "insert_files"),
+                                     tables.inserts(spark, tables_dir))
+
+
+def database_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A profile of every column of every table of the source database."""
+    source = FolderSource(spark, tables_dir, files=EXPORTED_AS)
+    names = sorted(r.table_name for r in source_table_list(source.catalog()).collect())
+    return reduce(DataFrame.unionByName, [
+        Q.column_profile(source.read(name)).select(F.lit(name).alias("table_name"), "*")
+        for name in names if source.has(name)])

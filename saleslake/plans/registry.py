@@ -1,75 +1,18 @@
-"""Named jobs for the command line: ``python -m saleslake <job> <tables_dir>``."""
+"""Named jobs for the command line: ``python -m saleslake <job> <tables_dir>``.
+
+A job is any public function of the modules below that takes a session and a tables folder.
+"""
 
 from __future__ import annotations
 
+import inspect
+
 from saleslake.plans import analytics, appends, history, lake, loads, marts, pipeline, quality, snapshots
 
 QUERIES = {
-    "sales_with_revenue": marts.sales_with_revenue,
-    "sales_by_category": marts.sales_by_category,
-    "sales_by_region": marts.sales_by_region,
-    "product_totals": marts.product_totals,
-    "top_products": marts.top_products,
-    "daily_trend": marts.daily_trend,
-    "sales_totals": marts.sales_totals,
-    "mart_counts": marts.mart_counts,
-    "category_region_revenue": marts.category_region_revenue,
-    "category_daily_trend": marts.category_daily_trend,
-    "region_daily_trend": marts.region_daily_trend,
-    "monthly_trend": marts.monthly_trend,
-    "returns_by_category": marts.returns_by_category,
-    "category_revenue_share": marts.category_revenue_share,
-    "sales_grouping_sets": marts.sales_grouping_sets,
-    "top_products_per_category": marts.top_products_per_category,
-    "top_products_per_region": marts.top_products_per_region,
-    "distinct_products_by_region": marts.distinct_products_by_region,
-    "not_null_audit": quality.not_null_audit,
-    "primary_key_audit": quality.primary_key_audit,
-    "type_contract_audit": quality.type_contract_audit,
-    "rejected_sales_rows": quality.rejected_sales_rows,
-    "exact_duplicate_rows": quality.exact_duplicate_rows,
-    "product_category_conflicts": quality.product_category_conflicts,
-    "text_variant_groups": quality.text_variant_groups,
-    "product_name_canonical": quality.product_name_canonical,
-    "replayed_batches": quality.replayed_batches,
-    "insert_lateness_profile": quality.insert_lateness_profile,
-    "serial_id_assignment": quality.serial_id_assignment,
-    "snapshot_listing": lake.snapshot_listing,
-    "snapshot_select": lake.snapshot_select,
-    "latest_snapshot": lake.latest_snapshot,
-    "incomplete_snapshots": lake.incomplete_snapshots,
-    "lake_inventory_by_date": lake.lake_inventory_by_date,
-    "marts_source_lag": lake.marts_source_lag,
-    "source_table_list": lake.source_table_list,
-    "snapshot_row_counts": snapshots.snapshot_row_counts,
-    "snapshot_changes": snapshots.snapshot_changes,
-    "late_rows_by_snapshot": snapshots.late_rows_by_snapshot,
-    "price_changes_between_snapshots": snapshots.price_changes_between_snapshots,
-    "snapshot_totals_history": snapshots.snapshot_totals_history,
-    "sales_csv_load": loads.sales_csv_load,
-    "sales_records_load": loads.sales_records_load,
-    "records_file_summary": loads.records_file_summary,
-    "sales_json_export": loads.sales_json_export,
-    "csv_round_trip": loads.csv_round_trip,
-    "daily_running_revenue": analytics.daily_running_revenue,
-    "revenue_7day_average": analytics.revenue_7day_average,
-    "monthly_year_over_year": analytics.monthly_year_over_year,
-    "revenue_pareto_products": analytics.revenue_pareto_products,
-    "daily_revenue_forecast": analytics.daily_revenue_forecast,
-    "approx_distinct_products_by_region": analytics.approx_distinct_products_by_region,
-    "approx_price_quantiles_by_category": analytics.approx_price_quantiles_by_category,
-    "approx_heavy_products": analytics.approx_heavy_products,
-    "sampled_revenue_by_category": analytics.sampled_revenue_by_category,
-    "product_segments_kmeans": analytics.product_segments_kmeans,
-    "category_from_name": analytics.category_from_name,
-    "price_anomaly_rows": analytics.price_anomaly_rows,
-    "sales_table_snapshot": pipeline.sales_table_snapshot,
-    "database_snapshot": pipeline.database_snapshot,
-    "sales_marts_run": pipeline.sales_marts_run,
-    "daily_marts_refresh": pipeline.daily_marts_refresh,
-    "run_report": pipeline.run_report,
-    "sales_current_upsert": history.sales_current_upsert,
-    "sales_version_history": history.sales_version_history,
-    "sales_inserts_append": appends.sales_inserts_append,
-    "sales_inserts_exactly_once": appends.sales_inserts_exactly_once,
+    name: job
+    for module in (analytics, appends, history, lake, loads, marts, pipeline, quality, snapshots)
+    for name, job in vars(module).items()
+    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+    and list(inspect.signature(job).parameters)[:2] == ["spark", "tables_dir"]
 }

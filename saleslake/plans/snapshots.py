@@ -26,3 +26,8 @@ def price_changes_between_snapshots(spark: SparkSession, tables_dir: str) -> Dat
 
 def snapshot_totals_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SN.snapshot_totals_history(tables.snapshots(spark, tables_dir))
+
+
+def category_revenue_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why each category's revenue moved between two snapshots: new, vanished and changed sales."""
+    return SN.category_revenue_bridge(tables.snapshots(spark, tables_dir))

@@ -55,6 +55,10 @@ class JdbcSource:
         return reader.load()
 
 
+#: Files of the exported database that are not named like their tables.
+EXPORTED_AS = {"sales": tables.SALES, "Sales_Archive": "sales_archive"}
+
+
 class FolderSource:
     """A database exported as ``{folder}/{file}.parquet`` plus a catalog table.
 

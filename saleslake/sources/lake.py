@@ -1,12 +1,9 @@
 """The object-store lake: listing snapshots, choosing one, and inventorying dates.
 
-Two snapshot layouts are recognised:
-
-* ``raw/{YYYY-MM-DD}/{table}.csv`` and ``.parquet`` -- one object per snapshot, as
-  single-file uploaders write them;
-* ``raw/{csv|parquet}/{table}/run_date={YYYY-MM-DD}/part-*`` -- one folder per
-  snapshot, as :func:`saleslake.plans.pipeline.snapshot_table` writes them; such a
-  snapshot counts only once its ``_SUCCESS`` marker exists.
+Snapshots are the keys ``raw/{YYYY-MM-DD}/{table}.csv`` and ``.parquet``.  Spark writes a
+snapshot as a folder, ``raw/{csv|parquet}/{table}/run_date={YYYY-MM-DD}/part-*``; the
+listing of such a lake (:func:`list_objects`) names each complete one, that is, each with a
+``_SUCCESS`` marker, by the key above.
 
 Other keys:
 
@@ -44,34 +41,30 @@ def list_objects(spark: SparkSession, root: str) -> DataFrame:
     Data files come from the ``binaryFile`` source with only metadata columns
     selected, so contents are never read.  That source hides ``_SUCCESS`` markers,
     so the markers of snapshot folders -- one per snapshot -- are added from a
-    file-system glob.
+    file-system glob, each as the key of its snapshot.
     """
     prefix = fs.qualified(spark, root).rstrip("/") + "/"
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
              .load(root).select("path", "length", "modificationTime"))
     markers = fs.glob_files(spark, root.rstrip("/") + "/raw/*/*/run_date=*/_SUCCESS")
-    marker_df = spark.createDataFrame(
-        [(p, n, t) for p, n, t in markers], "path string, length bigint, millis bigint"
-    ).select("path", "length", F.timestamp_millis("millis").alias("modificationTime"))
-    return files.unionByName(marker_df).select(
-        F.substring(F.col("path"), len(prefix) + 1, 1 << 20).alias("object_key"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("last_modified"))
+    marker_df = spark.createDataFrame(markers, "path string, length bigint, millis bigint").select(
+        "path", "length", F.timestamp_millis("millis").alias("modificationTime"))
+    key = F.substring(F.col("path"), len(prefix) + 1, 1 << 20)
+    listed = files.select(key.alias("object_key"), "length", "modificationTime").unionByName(
+        marker_df.select(F.regexp_replace(key, FOLDER_SNAPSHOT_MARKER, r"raw/$3/$2.$1").alias("object_key"),
+                         "length", "modificationTime"))
+    return listed.select("object_key", F.col("length").alias("size_bytes"),
+                         F.col("modificationTime").cast("timestamp_ntz").alias("last_modified"))
 
 
 def snapshot_listing(objects: DataFrame) -> DataFrame:
     """Distinct ``(table_name, format, run_date)`` of the snapshot keys; names keep their case."""
     key = F.col("object_key")
-    single = (objects.where(key.rlike(SNAPSHOT_KEY))
-              .select(F.regexp_extract(key, SNAPSHOT_KEY, 2).alias("table_name"),
-                      F.regexp_extract(key, SNAPSHOT_KEY, 3).alias("format"),
-                      F.regexp_extract(key, SNAPSHOT_KEY, 1).try_cast("date").alias("run_date")))
-    marker = FOLDER_SNAPSHOT_MARKER
-    folders = (objects.where(key.rlike(marker))
-               .select(F.regexp_extract(key, marker, 2).alias("table_name"),
-                       F.regexp_extract(key, marker, 1).alias("format"),
-                       F.regexp_extract(key, marker, 3).try_cast("date").alias("run_date")))
-    return single.unionByName(folders).where(F.col("run_date").isNotNull()).distinct()
+    return (objects.where(key.rlike(SNAPSHOT_KEY))
+            .select(F.regexp_extract(key, SNAPSHOT_KEY, 2).alias("table_name"),
+                    F.regexp_extract(key, SNAPSHOT_KEY, 3).alias("format"),
+                    F.regexp_extract(key, SNAPSHOT_KEY, 1).try_cast("date").alias("run_date"))
+            .where(F.col("run_date").isNotNull()).distinct())
 
 
 def snapshot_select(listing: DataFrame, table: str = "sales", fmt: str = "csv") -> DataFrame:

@@ -25,7 +25,6 @@ job); ``False`` keeps the query running with a processing-time trigger.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -35,9 +34,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from saleslake.functions.revenue import sum_quantity, sum_revenue
 from saleslake.plans.loads import RECORD_COLUMNS, TYPED, type_records
-from saleslake.plans.pipeline import publish_staged, read_manifests, stage_snapshot
+from saleslake.plans.pipeline import publish_marts, read_manifests
 from saleslake.schema import INSERTS_SCHEMA, LAKE_OBJECTS_SCHEMA, PRICE_TYPE, RECORDS_SCHEMA
-from saleslake.sources import fs, lake
+from saleslake.sources import lake
 
 BATCH = "batch"
 SALES_SNAPSHOT_KEY = r"^raw/([0-9]{4}-[0-9]{2}-[0-9]{2})/sales\.csv$"
@@ -95,7 +94,7 @@ def insert_revenue() -> Column:
 
 def sale_day(col: str = "sale_date") -> Column:
     """The sale day of a ``YYYY-MM-DD`` text; null when it is anything else."""
-    return F.when(F.col(col).rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
+    return F.when(F.col(col).rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"),
                   F.try_to_date(F.col(col), "yyyy-MM-dd"))
 
 
@@ -146,12 +145,15 @@ def watermarked_daily_trend(spark: SparkSession, landing: str, checkpoint: str,
     until later batches move the watermark past them.
     """
     rows = (_source(spark, landing, INSERTS_SCHEMA, files_per_batch)
-            .select(sale_day().cast("timestamp").alias("day_ts"), insert_revenue().alias("revenue"))
+            .select(F.timestamp_seconds(F.unix_date(sale_day()) * F.lit(86_400).cast("bigint")).alias("day_ts"),
+                    insert_revenue().alias("revenue"))
             .where(F.col("day_ts").isNotNull())
             .withWatermark("day_ts", lateness))
+    # Days are put at midnight UTC, where windows are cut, whatever the session's zone.
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("window.start") / 86_400).cast("int"))
     trend = (rows.groupBy(F.window("day_ts", "1 day"))
              .agg(sum_revenue().alias("total_revenue"), F.count(F.lit(1)).alias("n_rows"))
-             .select(F.to_date(F.col("window.start")).alias("sale_date"), "total_revenue", "n_rows"))
+             .select(day.alias("sale_date"), "total_revenue", "n_rows"))
     return _start(trend, _append_result(out), checkpoint, "append", available_now,
                   "watermarked_daily_trend")
 
@@ -198,12 +200,9 @@ def snapshot_trigger_marts(spark: SparkSession, landing: str, checkpoint: str, o
     under ``{out_root}/_trigger_keys`` and form the listing each run chooses its
     snapshot from: the newest one not after ``D``.  Only dates reach the driver
     -- the batch's new dates and the snapshot days seen so far, both bounded by
-    the calendar.  A batch that catches up on many dates maps them onto few
-    snapshots, so each snapshot it needs is typed and aggregated once into a
-    staging folder of the batch, and every date's outputs are written from there.
-    Snapshots stage and dates publish concurrently, up to ``parallel_dates`` at a
-    time, each date into its own folder; a replayed batch runs its dates again and
-    each run replaces its own folder.
+    the calendar.  Dates publish concurrently, up to ``parallel_dates`` at a time, each
+    into its own folder; a replayed batch runs its dates again and each run replaces
+    its own folder.
     """
     keys = _source(spark, landing, LAKE_OBJECTS_SCHEMA, files_per_batch)
     triggers = (keys.where(F.col("object_key").rlike(SALES_SNAPSHOT_KEY))
@@ -223,14 +222,8 @@ def snapshot_trigger_marts(spark: SparkSession, landing: str, checkpoint: str, o
             return
         snapshot_days = key_days(spark.read.schema(LAKE_OBJECTS_SCHEMA).parquet(seen_dir))
         runs = [(day, max(s for s in snapshot_days if s <= day)) for day in new_days]
-        stage_root = f"{out_root}/_staged/{BATCH}={batch_id}-{uuid.uuid4().hex}"
-        needed = sorted({snap for _, snap in runs})
         with ThreadPoolExecutor(max_workers=max(1, min(parallel_dates, len(runs)))) as pool:
-            staged = dict(zip(needed, pool.map(
-                lambda snap: stage_snapshot(spark, read_snapshot, snap, f"{stage_root}/{snap.isoformat()}"),
-                needed)))
-            list(pool.map(lambda run: publish_staged(spark, staged[run[1]], out_root, run[0]), runs))
-        fs.remove_staging(spark, stage_root)
+            list(pool.map(lambda run: publish_marts(spark, read_snapshot, out_root, *run), runs))
 
     return _start(triggers, publish, checkpoint, "append", available_now, "snapshot_trigger_marts")
 

@@ -71,12 +71,10 @@ def test_refresh_history_after_rerun_and_stopped_run(spark, sf001):
     assert Counter(r.run_date for r in history) == {d: 6 for d in days}
     before = _files(out)
 
-    # A run that stopped part-way leaves its manifest "running"; the history
-    # ignores it, and the rerun of that date restores the clean outputs.
+    # A run that stopped part-way leaves no manifest; the history leaves its date
+    # out, and the rerun of that date restores the clean outputs.
     stopped = days[1]
-    day_dir = f"{out}/processed/{stopped.isoformat()}"
-    pipeline._write_manifest(spark, day_dir, [(n, stopped, stopped, None, "running")
-                                              for n in pipeline.OUTPUT_NAMES])
+    pipeline._start_day(spark, out, stopped, stopped)
     assert {r.run_date for r in pipeline.read_manifests(spark, out).collect()} == set(days) - {stopped}
     objects = tables.lake_objects(spark, sf001)
     reader = pipeline.table_snapshot_reader(tables.snapshots(spark, sf001))
@@ -110,8 +108,9 @@ def test_database_snapshot_copies_each_base_table(spark, sf001):
     assert any(r.table_name == "sales" for r in copied)
     for r in copied:
         assert spark.read.parquet(f"{root}/raw/parquet/{r.table_name}/run_date={DAY}").count() == r.n_rows
-    totals = pipeline.transfer_totals(spark.createDataFrame(manifest)).first()
-    assert totals.n_tables == len(copied)
+    totals = pipeline.manifest_totals(spark.createDataFrame(manifest)).first()
+    assert {r.table_name for r in manifest} - {r.table_name for r in copied} == {"empty_staging"}
+    assert totals.n_tables == len(manifest)
     assert totals.total_rows == sum(r.n_rows for r in copied)
 
 

@@ -7,6 +7,7 @@ from saleslake.plans import registry
 from tests.helpers import duck, rows_equal
 
 NAMES = reference_sql_names()
+ORDERED = {"sales_by_category", "sales_by_region", "top_products", "daily_trend"}
 
 
 @pytest.mark.parametrize("name", NAMES)
@@ -16,4 +17,4 @@ def test_matches_reference(spark, request, name, which):
     df = registry.QUERIES[name](spark, folder)
     expected = duck(folder).execute(reference_sql(name)).fetchall()
     got = df.collect()
-    rows_equal(got, expected)
+    rows_equal(got, expected, ordered=name in ORDERED)

@@ -240,11 +240,9 @@ def test_snapshot_trigger_publishes_each_new_key_once(spark):
             # The report lists the files under its own output root.
             assert published == [v.replace(check, out) for v in single]
         load_schema = type_snapshot_rows(reader(day), day).schema
-        single = spark.read.schema(load_schema).parquet(f"{check}/processed/{day.isoformat()}/load")
-        quarantined = (spark.read.schema(load_schema).parquet(f"{out}/processed/{day.isoformat()}/load")
-                       .drop("load_status"))
-        rows_equal(quarantined.collect(),
-                   single.where("load_status = 'quarantine'").drop("load_status").collect())
+        loads = [spark.read.schema(load_schema).parquet(f"{root}/processed/{day.isoformat()}/load").collect()
+                 for root in (out, check)]
+        rows_equal(*loads)
     rows_equal(got, expected)
     by_day = {(r.run_date.day, r.name): r.n_rows for r in got}
     assert by_day[(8, "sales_by_category")] == 0 and by_day[(8, "report")] == 11
