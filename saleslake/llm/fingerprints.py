@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saleslake.llm.words import utf8
+from saleslake.llm.words import each, utf8
 from saleslake.session import shuffle_partitions
 
 SMALLEST, TARGET, LARGEST = 16, 64, 255
@@ -119,7 +119,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held, over = None, False
     for batch in batches:
         rows = []
-        for last, doc_id, text in zip(*(column.to_pylist() for column in batch.columns)):
+        for last, doc_id, text in zip(*map(each, batch.columns)):
             if over:
                 break
             text = (text or b"").decode()

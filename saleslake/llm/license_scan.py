@@ -16,7 +16,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saleslake.llm.words import letter_words, utf8
+from saleslake.llm.words import each, letter_words, utf8
 
 FOUND = ("struct<n_words: bigint, notices: array<struct<phrase: string, label: string, word: bigint, "
          "edits: int, likeness: double>>>")
@@ -93,7 +93,7 @@ def find_notices(text: str, notices: tuple[Notice, ...] = NOTICES) -> Column:
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         notice_search = NoticeSearch(notices)
         for texts in batches:
-            words = map(letter_words, texts.to_pylist())
+            words = map(letter_words, each(texts))
             yield pa.array([{"n_words": len(own), "notices": notice_search.find(own)} for own in words], _FOUND_ARROW)
     return search(utf8(text))
 

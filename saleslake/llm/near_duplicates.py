@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saleslake.llm.words import packed, spaced_words, utf8
+from saleslake.llm.words import each, packed, spaced_words, utf8
 from saleslake.operators.ordered import materialise
 
 BITS = 64
@@ -44,7 +44,7 @@ def fingerprint(text: str, shingle: int) -> Column:
     """The SimHash of a text column as a long that carries the 64 bits."""
     @F.arrow_udf("bigint")
     def fingerprints(texts: pa.Array) -> pa.Array:
-        return pa.array([simhash(spaced_words(value), shingle) for value in texts.to_pylist()], pa.int64())
+        return pa.array([simhash(spaced_words(value), shingle) for value in each(texts)], pa.int64())
     return fingerprints(utf8(text))
 
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saleslake.llm.words import held_out, utf8
+from saleslake.llm.words import each, held_out, utf8
 
 PASSAGE = 512
 FEATURES = 1024
@@ -147,5 +147,5 @@ def quality_score(docs: DataFrame, model: AttentionClassifier, text: str = "text
 
     @F.arrow_udf("double")
     def scores(texts: pa.Array) -> pa.Array:
-        return pa.array([shared.value.score(value) for value in texts.to_pylist()], pa.float64())
+        return pa.array([shared.value.score(value) for value in each(texts)], pa.float64())
     return scores(utf8(text))

@@ -17,7 +17,13 @@ GOOD = 0.7
 TOXIC = 0.3
 
 
+#: Rows sent to Python at a time.  Texts can be long, and each task holds a batch on both sides.
+BATCH_ROWS = "1000"
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of the folder; also sets the session to send texts to Python in small batches."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

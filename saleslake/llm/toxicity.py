@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saleslake.llm.quality import training_rows
-from saleslake.llm.words import letter_words, utf8
+from saleslake.llm.words import each, letter_words, utf8
 
 HASH_BITS = 20
 
@@ -89,5 +89,5 @@ def toxicity_score(docs: DataFrame, model: SparseModel, text: str = "text") -> C
 
     @F.arrow_udf("double")
     def scores(texts: pa.Array) -> pa.Array:
-        return pa.array([shared.value.score(value) for value in texts.to_pylist()], pa.float64())
+        return pa.array([shared.value.score(value) for value in each(texts)], pa.float64())
     return scores(utf8(text))

@@ -8,7 +8,9 @@ split exactly where the same rules on characters would.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,11 @@ def spaced_words(text: bytes | None) -> list[bytes]:
     return text.lower().split() if text else []
 
 
+def each(column: pa.Array) -> Iterator:
+    """The column's values one by one, so that no second copy of all texts is held."""
+    return (value.as_py() for value in column)
+
+
 def utf8(text: str) -> Column:
     """A text column as the UTF-8 bytes that the Python side reads."""
     return F.col(text).cast("string").cast("binary")
