@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from saleslake.session import shuffle_partitions
 #: Ids in one word, by selector from 1; each takes 60 // count bits.
 COUNTS = (60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1)
 BLOCK = 1024
-RECORD_IDS = 1 << 20
+RECORD_ROWS = 1000
 RECORD = ("shard int, first bigint, doc_ids array<bigint>, lengths array<bigint>, "
           "block_words array<bigint>, words binary")
 
@@ -37,10 +38,12 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Simple-8b words of ``ids`` and the position of each block's first word, then the number of words."""
     ids, n = ids.astype(np.uint64), len(ids)
     selector = np.zeros(n, np.int8)
-    for number, count in reversed(list(enumerate(COUNTS, start=1))):
-        wide = np.concatenate([[0], np.cumsum(ids >> np.uint64(60 // count) != 0, dtype=np.int32)])
-        fits = np.flatnonzero(wide[count:] == wide[:-count])
-        selector[fits[fits % BLOCK <= BLOCK - count]] = number
+    narrow = np.arange(n)
+    for number, count in reversed(list(enumerate(COUNTS, start=1))):  # from the widest ids to the narrowest
+        narrow = narrow[ids[narrow] >> np.uint64(60 // count) == 0]
+        first = narrow[:len(narrow) - count + 1] if len(narrow) >= count else narrow[:0]
+        fits = first[(narrow[count - 1:] - first == count - 1) & (first % BLOCK <= BLOCK - count)] if len(first) else first
+        selector[fits] = number
     escaped = np.flatnonzero(selector == 0)
     step = np.array([1, *COUNTS])[selector]
 
@@ -78,24 +81,35 @@ def unpack(words: np.ndarray, block_words: np.ndarray, first: int = 0, last: int
 
 
 #: A full stop or comma that ends a word; it is always a token of its own.
-_STOP = re.compile(rb"(?<=[a-z])(?=[.,]\s)")
+_STOP = re.compile(rb"[.,](?<=[a-z][.,])(?=\s)")
+
+
+class _Numbers(dict):
+    """Numbers its keys in the order in which they are first asked for."""
+
+    def __missing__(self, key: bytes) -> int:
+        self[key] = number = len(self)
+        return number
 
 
 class TextEncoder:
-    """Encodes texts with a tokenizer given as JSON.
+    """Encodes texts with a tokenizer given as JSON, each followed by ``end_id``.
 
     A tokenizer that ignores case and white space treats each run between white space on its
     own.  The ids of such runs are remembered, since most runs recur; ``most`` bounds the
     memory, as a full store is emptied.  Other tokenizers get the whole texts.
     """
 
-    def __init__(self, tokenizer: str, most: int = 500_000):
+    def __init__(self, tokenizer: str, end_id: int, most: int = 300_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
         from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.known: dict[bytes, bytes] = {}
-        self.most = most
+        self.tokenizer, self.end_id, self.most = Tokenizer.from_str(tokenizer), end_id, most
         self.by_run = self._ids("Ab \n cd.") == self._ids("ab") + self._ids("cd") + self._ids(".")
+        self._forget()
+
+    def _forget(self) -> None:
+        self.numbers = _Numbers({b"": 0})  # stands for the end of a text
+        self.ids, self.ends = np.array([self.end_id], np.uint32), np.array([0, 1])
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -103,53 +117,49 @@ class TextEncoder:
     def _learn(self, runs: list[bytes]) -> None:
         """Encodes new runs as one text and deals its ids out by where each run ends."""
         encoded = self.tokenizer.encode(b" ".join(runs).decode(), add_special_tokens=False)
-        ids = np.array(encoded.ids, "<u4").tobytes()
         ends = np.cumsum([len(run.decode()) + 1 for run in runs])
-        cuts = 4 * np.searchsorted(np.fromiter((start for start, _ in encoded.offsets), np.int64), ends)
-        self.known.update((run, ids[a:b]) for run, a, b in zip(runs, [0, *cuts.tolist()], cuts.tolist()))
+        starts = np.fromiter((start for start, _ in encoded.offsets), np.int64)
+        self.ends = np.append(self.ends, self.ends[-1] + np.searchsorted(starts, ends))
+        self.ids = np.append(self.ids, np.array(encoded.ids, np.uint32))
 
-    def encode(self, texts: list[bytes | None]) -> Iterator[np.ndarray]:
-        """The ids of each text as little-endian unsigned 32-bit integers; null has none."""
+    def encode(self, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and how many each has; null has the end id alone."""
         if not self.by_run:
-            yield from (np.array(self._ids((text or b"").decode()), "<u4") for text in texts)
-            return
-        for start in range(0, len(texts), 200):
-            # special tokens are written in one case only
-            plain = [text if b"<|" in text else text.lower() for text in (t or b"" for t in texts[start:start + 200])]
-            runs = [_STOP.sub(b" ", text).split() for text in plain]
-            new = set().union(*runs).difference(self.known)
-            if len(self.known) + len(new) > self.most:
-                self.known.clear()
-                new = set().union(*runs)
-            if new:
-                self._learn(list(new))
-            for own in runs:
-                yield np.frombuffer(b"".join(map(self.known.__getitem__, own)), "<u4")
+            parts = [[*self._ids((text or b"").decode()), self.end_id] for text in texts]
+            return np.array(list(chain.from_iterable(parts)), np.uint32), np.array([len(part) for part in parts])
+        if len(self.numbers) > self.most:
+            self._forget()
+        known, runs = len(self.numbers), []
+        for text in texts:
+            text = text or b""
+            text = text if b"<|" in text else text.lower()  # special tokens are written in one case only
+            runs += _STOP.sub(rb" \g<0>", text).split()
+            runs.append(b"")
+        numbers = np.fromiter(map(self.numbers.__getitem__, runs), np.int64, len(runs))
+        if len(self.numbers) > known:
+            self._learn(list(islice(self.numbers, known, None)))
+        sizes = np.diff(self.ends)[numbers]
+        ends = np.cumsum(sizes)
+        ids = self.ids[np.repeat(self.ends[numbers] - ends + sizes, sizes) + np.arange(ends[-1])]
+        return ids, np.diff(ends[numbers == 0], prepend=0)
 
 
 def _records(tokenizer, end_id: int):
-    def record(shard: int, first: int, doc_ids: list, parts: list[np.ndarray]) -> pa.RecordBatch:
-        words, starts = pack(np.concatenate(parts))
-        values = [[shard], [first], [doc_ids], [[len(p) for p in parts]], [starts], [words.astype("<u8").tobytes()]]
+    def record(shard: int, first: int, doc_ids: list, ids: np.ndarray, lengths: np.ndarray) -> pa.RecordBatch:
+        words, starts = pack(ids)
+        values = [[shard], [first], [doc_ids], [lengths], [starts], [words.astype("<u8").tobytes()]]
         kinds = [pa.int32(), pa.int64(), *[pa.list_(pa.int64())] * 3, pa.binary()]
         return pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(values, kinds)],
                                           ["shard", "first", "doc_ids", "lengths", "block_words", "words"])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, first, held = TextEncoder(tokenizer.value), 0, 0, 0
-        doc_ids: list = []
-        parts: list[np.ndarray] = []
+        encoder, first = TextEncoder(tokenizer.value, end_id), 0
         for batch in batches:
-            shards, ids, texts = (column.to_pylist() for column in batch.columns)
-            for shard, doc_id, encoded in zip(shards, ids, encoder.encode(texts)):
-                doc_ids.append(doc_id)
-                parts.append(np.append(encoded, np.uint32(end_id)))
-                held += len(parts[-1])
-                if held >= RECORD_IDS:
-                    yield record(shard, first, doc_ids, parts)
-                    doc_ids, parts, first, held = [], [], first + held, 0
-        if parts:
-            yield record(shard, first, doc_ids, parts)
+            for start in range(0, batch.num_rows, RECORD_ROWS):
+                shards, doc_ids, texts = (column.to_pylist() for column in batch.slice(start, RECORD_ROWS).columns)
+                ids, lengths = encoder.encode(texts)
+                yield record(shards[0], first, doc_ids, ids, lengths)
+                first += len(ids)
     return encode
 
 
@@ -172,7 +182,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row in batch.to_pylist():
+        for row in batch.to_struct_array():
+            row = row.as_py()
             ids = unpack(np.frombuffer(row["words"], "<u8"), np.array(row["block_words"])).astype("<u4")
             ends = np.cumsum(row["lengths"])
             starts = ends - row["lengths"]

@@ -32,10 +32,12 @@ def test_encoder_gives_the_tokenizer_s_ids(name):
     plain, texts = Tokenizer.from_str(content), [
         *odd_texts()[1:8], "A\x0bB c\x0cD\x85x\xa0y z", "dog's 's ' s I'LL", "é ́x", "x.'s, y.. z., ,",
         "<|endoftext|>hi <|endoftext|> <|ENDOFTEXT|>", "\x1ca\x1fb  \r\n c", "ΣΑΣ Σ", sentence(4, 300)]
-    for most in (500_000, 10):
-        encoder = TextEncoder(content, most)
-        found = [ids.tolist() for ids in encoder.encode([text.encode() for text in texts])]
-        assert found == [plain.encode(text, add_special_tokens=False).ids for text in texts]
+    for most in (300_000, 10):
+        encoder = TextEncoder(content, 1, most)
+        for _ in range(2):
+            ids, lengths = encoder.encode([text.encode() for text in texts])
+            found = [part.tolist() for part in np.split(ids, np.cumsum(lengths))[:-1]]
+            assert found == [[*plain.encode(text, add_special_tokens=False).ids, 1] for text in texts]
 
 
 def test_files_hold_all_documents_in_order(spark):
