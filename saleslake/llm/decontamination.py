@@ -19,16 +19,16 @@ from itertools import pairwise
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from saleslake.llm.words import LETTER_WORD, letter_words, packed, utf8
+from saleslake.llm.words import LETTER_WORD, each, letter_words, packed, utf8
 from saleslake.operators.ordered import materialise
 
-FOUND = "struct<n_words: bigint, spans: array<struct<first: bigint, last: bigint>>, items: array<string>>"
+FOUND = ("struct<n_words: bigint, spans: array<struct<first: bigint, last: bigint>>, items: array<string>, "
+         "rest: string>")
 _FOUND_ARROW = pa.struct([
     ("n_words", pa.int64()),
     ("spans", pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))),
-    ("items", pa.list_(pa.string()))])
+    ("items", pa.list_(pa.string())), ("rest", pa.string())])
 
 
 class ItemAutomaton:
@@ -133,7 +133,7 @@ def _pieces(items: DataFrame, item_id: str, text: str, window: int, piece_words:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, pieces = [], []
-            for item, content in zip(*(column.to_pylist() for column in batch.columns)):
+            for item, content in zip(*map(each, batch.columns)):
                 words = letter_words(content)
                 for start in range(0, max(len(words) - window + 1, min(len(words), 1)), piece_words):
                     ids.append(item)
@@ -148,7 +148,8 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, text: str = "text
                             block_words: int = 200_000) -> DataFrame:
     """Each row of ``docs`` as ``row`` with ``found``: its words, hit spans and matching items.
 
-    Spans count words from 0 and don't overlap.  Null and empty texts have no words and no
+    Spans count words from 0 and don't overlap; ``rest`` is the text without them, null where
+    there are none.  Null and empty texts have no words and no
     hits; an item without words matches nothing; items without an id hit words but can't be
     listed; repeated rows and ids are each judged alike.  An empty benchmark finds nothing.
     """
@@ -173,16 +174,17 @@ def _matcher(automaton):
     @F.arrow_udf(FOUND)
     def match(texts: pa.Array, before: pa.Array) -> pa.Array:
         out = []
-        for text, known in zip(texts.to_pylist(), before.to_pylist()):
+        for text, known in zip(each(texts), each(before)):
             words = letter_words(text)
             spans, items = automaton.value.match(words)
             if known:
                 spans = merged(spans + [(s["first"], s["last"]) for s in known["spans"]])
                 items = items.union(known["items"])
             out.append({"n_words": len(words), "spans": [{"first": a, "last": b} for a, b in spans],
-                        "items": sorted(item for item in items if item is not None)})
+                        "items": sorted(item for item in items if item is not None),
+                        "rest": without_spans(text, spans) if spans else None})
         return pa.array(out, _FOUND_ARROW)
-    return match
+    return match.asNondeterministic()  # else a filter on the result would match all texts again
 
 
 def n_hit(found: str = "found") -> Column:
@@ -196,18 +198,11 @@ def is_contaminated(found: str = "found", one_in: int = 20) -> Column:
     return (n_hit(found) > 0) & (n_hit(found) * one_in >= F.col(f"{found}.n_words"))
 
 
-@F.arrow_udf(StringType())
-def without_spans(texts: pa.Array, found: pa.Array) -> pa.Array:
-    """Texts without the words under their spans and what stands between those words."""
-    out = []
-    for text, match in zip(texts.to_pylist(), found.to_pylist()):
-        if text and match["spans"]:
-            words = [m.span() for m in LETTER_WORD.finditer(text.lower())]
-            cuts = [(words[s["first"]][0], words[s["last"]][1]) for s in match["spans"]]
-            edges = [0, *(edge for cut in cuts for edge in cut), len(text)]
-            text = b"".join(text[a:b] for a, b in list(pairwise(edges))[::2])
-        out.append(None if text is None else text.decode())
-    return pa.array(out, pa.string())
+def without_spans(text: bytes, spans: list[tuple[int, int]]) -> str:
+    """The text without the words under ``spans`` and what stands between those words."""
+    words = [word.span() for word in LETTER_WORD.finditer(text.lower())]
+    edges = [0, *(edge for first, last in spans for edge in (words[first][0], words[last][1])), len(text)]
+    return b"".join(text[a:b] for a, b in list(pairwise(edges))[::2]).decode()
 
 
 def remove_benchmark_passages(docs: DataFrame, items: DataFrame, text: str = "text", length: str = "n_chars",
@@ -217,9 +212,8 @@ def remove_benchmark_passages(docs: DataFrame, items: DataFrame, text: str = "te
     Keeps the columns of ``docs``; ``length`` is set anew where a span was cut out.
     """
     found = find_benchmark_passages(docs, items, text, **options).where(~is_contaminated(one_in=one_in))
-    cut = F.size("found.spans") > 0
-    clean = found.select("row", "found", F.when(
-        cut, without_spans(F.col(f"row.{text}").cast("binary"), "found")).otherwise(F.col(f"row.{text}")).alias("clean"))
-    changed = {text: F.col("clean"), length: F.when(cut, F.length("clean")).otherwise(F.col(f"row.{length}"))}
-    return clean.select(*[changed.get(f.name, F.col(f"row.`{f.name}`")).cast(f.dataType).alias(f.name)
-                          for f in docs.schema])
+    rest = F.col("found.rest")
+    changed = {text: F.coalesce(rest, F.col(f"row.{text}")),
+               length: F.coalesce(F.length(rest), F.col(f"row.{length}")) if length in docs.columns else None}
+    return found.select(*[(F.col(f"row.`{f.name}`") if changed.get(f.name) is None else changed[f.name])
+                          .cast(f.dataType).alias(f.name) for f in docs.schema])
