@@ -208,13 +208,16 @@ def component_labels(links: DataFrame) -> DataFrame:
 
 
 def _fingerprint_groups(marked: DataFrame, max_bits: int) -> DataFrame:
-    """(``fingerprint``, ``first_id``, ``component_id``) of each distinct fingerprint."""
+    """(``fingerprint``, ``first_id``, ``label``, ``component_id``) of each distinct fingerprint.
+
+    ``label`` is the group's own key: groups of unlike texts share a ``component_id`` where ids repeat.
+    """
     values = materialise(marked.groupBy("fingerprint").agg(F.min("id").alias("first_id")), "fingerprints")
     labels = component_labels(fingerprint_links(values, max_bits)).withColumnRenamed("node", "fingerprint")
     rooted = values.join(labels, "fingerprint", "left").withColumn("label", F.coalesce("label", "fingerprint"))
     rooted = materialise(rooted, "fingerprint-groups")
     smallest = rooted.groupBy("label").agg(F.min("first_id").alias("component_id"))
-    return rooted.join(smallest, "label").select("fingerprint", "first_id", "component_id")
+    return rooted.join(smallest, "label").select("fingerprint", "first_id", "label", "component_id")
 
 
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3,
@@ -235,14 +238,17 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3,
                          max_bits: int = 2) -> DataFrame:
-    """``docs`` with one row of each group of near-duplicates, that with the smallest id."""
+    """``docs`` with one row of each group of near-duplicates, that with the smallest id.
+
+    Unlike texts that share an id are groups of their own, and each keeps a row.
+    """
     key = F.coalesce(F.col(doc_id).cast("string"), F.lit(""))
     marked = materialise(docs.select(packed(docs).alias("row"), F.col(doc_id).alias("id"), key.alias("key"),
                                      fingerprint(text, shingle).alias("fingerprint")), "marked")
     groups = _fingerprint_groups(marked, max_bits)
     kept = (groups.where(F.col("first_id").eqNullSafe(F.col("component_id")))
-            .groupBy(F.coalesce(F.col("component_id").cast("string"), F.lit("")).alias("key"))
-            .agg(F.min("fingerprint").alias("fingerprint")))
+            .groupBy("label", F.coalesce(F.col("component_id").cast("string"), F.lit("")).alias("key"))
+            .agg(F.min("fingerprint").alias("fingerprint")).drop("label"))
     rows = (marked.join(kept, ["fingerprint", "key"])  # repeated rows share both: the first stays
             .groupBy("fingerprint", "key").agg(F.first("row").alias("row")))
     return rows.select("row.*")

@@ -99,6 +99,12 @@ def test_null_ids(spark):
     assert sorted(r.text for r in drop_near_duplicates(docs).collect()) == ["p q r", "x y z"]
 
 
+def test_unlike_texts_with_one_id_all_stay(spark):
+    texts = [sentence(40, 60), sentence(41, 60), sentence(41, 60), sentence(42, 60)]
+    kept = drop_near_duplicates(documents(spark, texts, ids=[5, 5, 5, 6]))
+    assert sorted(r.text for r in kept.collect()) == sorted(set(texts))
+
+
 def test_given_tables(spark, sf001):
     from saleslake.llm.queries import duplicate_groups
     docs = {r.doc_id: r.text for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
