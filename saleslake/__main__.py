@@ -4,13 +4,15 @@
 
 The result is written with Spark (never collected to the driver).  Jobs that
 publish files of their own (snapshots, marts, loads) place them under the
-session's ``spark.checkpoint.dir``.
+session's ``spark.checkpoint.dir``.  Working copies made there on the way are
+removed once the result is written.
 """
 
 from __future__ import annotations
 
 import argparse
 
+from saleslake.operators.ordered import remove_working_copies
 from saleslake.plans.registry import QUERIES
 from saleslake.session import build_session
 from saleslake.sources import csv as csv_io
@@ -31,6 +33,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.format == "csv":
         writer = writer.options(**csv_io.WRITE_OPTIONS)
     writer.format(args.format).save(args.output_dir)
+    remove_working_copies(spark)
     spark.stop()
 
 

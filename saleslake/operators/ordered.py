@@ -19,23 +19,40 @@ task.  The operators here keep the work distributed:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from saleslake.session import fresh_dir, shuffle_partitions
+from saleslake.sources import fs
 
 _BUCKET = "_slice"
 _LOCAL = "_slice_pos"
 
+#: Working copies that this process has written and not removed yet.
+_copies: list[str] = []
+
 
 def materialise(df: DataFrame, label: str) -> DataFrame:
-    """Write to the shared checkpoint folder and read back: a stable, lineage-free copy."""
+    """Write to the shared checkpoint folder and read back: a stable, lineage-free copy.
+
+    The copy stays until :func:`remove_working_copies`, since results may still read it.
+    """
     spark = df.sparkSession
     path = fresh_dir(spark, label)
+    _copies.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
 
 
+def remove_working_copies(spark: SparkSession) -> None:
+    """Deletes the copies that :func:`materialise` made in this process.
+
+    Call it once results are written: frames that were built on the copies can't be read afterwards.
+    """
+    while _copies:
+        fs.remove_staging(spark, _copies.pop())
+
+
 SLICE_BYTES = 128 << 20
 
 

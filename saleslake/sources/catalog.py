@@ -3,7 +3,7 @@
 A *source* answers two questions: which tables does a schema hold
 (:meth:`catalog`, rows shaped like ``information_schema.tables``) and what rows
 does a table hold (:meth:`read`).  :class:`JdbcSource` asks a live database over
-JDBC -- executors read in parallel when given a numeric partition column --
+JDBC -- executors read ranges of a numeric column in parallel --
 and :class:`FolderSource` answers from a folder of Parquet files, for copies of
 a database that were already exported.
 """
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from saleslake.sources import fs, tables
 
@@ -23,36 +24,53 @@ def source_table_list(catalog: DataFrame, schema: str = "public") -> DataFrame:
 
 
 class JdbcSource:
-    """A live database reached over JDBC."""
+    """A live database reached over JDBC.
+
+    ``partitioning`` may name the ranges a table is read in:
+    ``{table: {"column", "lowerBound", "upperBound", "numPartitions"}}``.  Other tables are
+    read in ranges of their first whole-number column, about ``rows_per_read`` rows each.
+    """
 
     def __init__(self, spark: SparkSession, url: str, properties: dict[str, str] | None = None,
-                 partitioning: dict[str, dict] | None = None):
+                 partitioning: dict[str, dict] | None = None, rows_per_read: int = 1_000_000):
         self.spark = spark
         self.url = url
         self.properties = dict(properties or {})
         self.partitioning = partitioning or {}
+        self.rows_per_read = rows_per_read
+
+    def _load(self, **options) -> DataFrame:
+        return self.spark.read.format("jdbc").options(url=self.url, **self.properties, **options).load()
 
     def catalog(self) -> DataFrame:
-        return (self.spark.read.format("jdbc").options(url=self.url, **self.properties)
-                .option("query", "SELECT table_catalog, table_schema, table_name, table_type "
-                                 "FROM information_schema.tables")
-                .load())
+        return self._load(query="SELECT table_catalog, table_schema, table_name, table_type "
+                                "FROM information_schema.tables")
 
     def read(self, table: str) -> DataFrame:
-        """All rows and columns of one table; the quoted name keeps its case.
+        """All rows and columns of one table; the quoted name keeps its case."""
+        ranges = self.partitioning.get(table) or self._ranges(table)
+        return self._load(dbtable=_quoted(table), **{
+            "partitionColumn" if key == "column" else key: str(value) for key, value in ranges.items()})
+
+    def _ranges(self, table: str) -> dict:
+        """Ranges from the table's own bounds; none without a whole-number column or for a small table.
 
-        With ``partitioning[table] = {"column", "lowerBound", "upperBound",
-        "numPartitions"}`` the scan is split into parallel range reads.
+        Rows outside the bounds, or without a value, belong to the outer ranges, so none is lost.
         """
-        reader = (self.spark.read.format("jdbc").options(url=self.url, **self.properties)
-                  .option("dbtable", '"' + table.replace('"', '""') + '"'))
-        part = self.partitioning.get(table)
-        if part:
-            reader = (reader.option("partitionColumn", part["column"])
-                      .option("lowerBound", str(part["lowerBound"]))
-                      .option("upperBound", str(part["upperBound"]))
-                      .option("numPartitions", str(part["numPartitions"])))
-        return reader.load()
+        whole = [f.name for f in self._load(dbtable=_quoted(table)).schema if isinstance(f.dataType, IntegralType)]
+        if not whole:
+            return {}
+        column = _quoted(whole[0])
+        least, most, rows = self._load(
+            query=f"SELECT MIN({column}) AS least, MAX({column}) AS most, COUNT(*) AS n FROM {_quoted(table)}").first()
+        reads = -(-rows // self.rows_per_read)
+        if reads < 2 or least is None or least == most:
+            return {}
+        return {"column": whole[0], "lowerBound": least, "upperBound": most, "numPartitions": reads}
+
+
+def _quoted(name: str) -> str:
+    return '"' + name.replace('"', '""') + '"'
 
 
 #: Files of the exported database that are not named like their tables.
