@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleslake.llm import (decontamination, fingerprints, license_scan, mixing, near_duplicates, quality, token_files,
-                           toxicity, url_filter)
+from saleslake.llm import (decontamination, fingerprints, license_scan, minhash_duplicates, mixing, near_duplicates, quality,
+                           token_files, toxicity, url_filter)
 from saleslake.llm.words import held_out
 from saleslake.session import fresh_dir
 
@@ -94,3 +94,8 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """SimHash fingerprint of each document and the group of near-duplicates it belongs to."""
     return near_duplicates.near_duplicate_groups(table(spark, sf_dir, "documents"))
+
+
+def overlap_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents that share at least 80% of their four-word shingles."""
+    return minhash_duplicates.similar_groups(table(spark, sf_dir, "documents"), shingle=4)
