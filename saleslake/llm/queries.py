@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleslake.llm import (decontamination, fingerprints, license_scan, minhash_duplicates, mixing, near_duplicates, quality,
-                           token_files, toxicity, url_filter)
+                           token_alignment, token_files, toxicity, url_filter)
 from saleslake.llm.words import held_out
 from saleslake.session import fresh_dir
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 GOOD = 0.7
 TOXIC = 0.3
 
@@ -27,8 +29,8 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def tokenizer_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_file(name: str = TOKENIZER) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -99,3 +101,13 @@ def duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 def overlap_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that share at least 80% of their four-word shingles."""
     return minhash_duplicates.similar_groups(table(spark, sf_dir, "documents"), shingle=4)
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary line up in each document."""
+    aligned = token_alignment.align_tokens(table(spark, sf_dir, "documents"), tokenizer_file(BYTE_TOKENIZER),
+                                           tokenizer_file(PIECE_TOKENIZER))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return token_alignment.token_pair_scores(aligned.withColumn("groups", digest)).select(
+        F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+        F.col("groups").alias("groups_sha256"))

@@ -9,8 +9,11 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +35,13 @@ def each(column: pa.Array) -> Iterator:
     return (value.as_py() for value in column)
 
 
+def bounded(texts: pa.Array, most: int = 4 << 20) -> Iterator[pa.Array]:
+    """The texts in parts of about ``most`` bytes or a single text, so that a batch of long ones isn't held at once."""
+    part = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False)) // most
+    edges = [0, *(np.flatnonzero(np.diff(part)) + 1), len(texts)] if len(texts) else []
+    return (texts.slice(start, end - start) for start, end in pairwise(edges))
+
+
 def utf8(text: str) -> Column:
     """A text column as the UTF-8 bytes that the Python side reads."""
     return F.col(text).cast("string").cast("binary")
