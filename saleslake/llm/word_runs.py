@@ -147,7 +147,7 @@ def runs_of(texts: list[list[bytes]]) -> list[list[tuple[int, int, int]]]:
     places, periods = _grid(codes, max(map(len, texts), default=0))
     out: list[list[tuple[int, int, int]]] = [[] for _ in texts]
     owner = np.searchsorted(starts, places, side="right") - 1
-    inside = (owner >= 0) & (owner < len(texts))
+    inside = (owner >= 0) & (places + periods < starts[np.minimum(owner + 1, len(texts))] - 1)  # both in one text
     places, periods, owner = places[inside], periods[inside], owner[inside]
     if not len(places):
         return out
@@ -156,13 +156,14 @@ def runs_of(texts: list[list[bytes]]) -> list[list[tuple[int, int, int]]]:
     spans = [codes[starts[text] - 1:starts[text + 1] - 1] for text in held]
     shift = np.cumsum([0, *map(len, spans)])[:-1] - (starts[held] - 1)
     own = np.concatenate([*spans, codes[-1:]])
-    places = places + shift[np.searchsorted(held, owner)]
+    shift = shift[np.searchsorted(held, owner)]
+    places = places + shift
     last = len(own) - 1
     onward = CommonPrefixes(own).common(places, places + periods)
     back = CommonPrefixes(own[::-1]).common(last - places + 1, last - places - periods + 1)
     length = back + periods + onward
     long = length >= np.maximum(SHORTEST, ROUNDS * periods)
-    found = np.unique(np.stack([owner, places - back - shift[np.searchsorted(held, owner)] - starts[owner], length, periods])[:, long], axis=1)
+    found = np.unique(np.stack([owner, places - back - shift - starts[owner], length, periods])[:, long], axis=1)
     for text, start, size, period in found.T.tolist():
         if not out[text] or out[text][-1][:2] != (start, size):  # the smallest period of a stretch comes first
             out[text].append((start, size, period))

@@ -45,6 +45,8 @@ def test_runs_equal_those_of_every_period():
     assert sum(map(len, found)) > 200
     assert [runs_of([words])[0] for words in texts[:40]] == found[:40]
     assert runs_of([]) == []
+    same = [[b"x"] * 30, [b"x"] * 5, [b"y", b"x"] * 9, [b"x"] * 700, [b"x"] * 2]  # equal words beyond the end of a text
+    assert runs_of(same) == [plain_runs(words) for words in same]
 
 
 def test_columns_of_odd_texts(spark):
