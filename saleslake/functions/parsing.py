@@ -27,10 +27,10 @@ from saleslake.schema import SALES_COLUMNS, SALES_CONTRACT, TEXT_COLUMNS
 
 # Characters treated as blanks around a value (those of ``\s`` in Java regexes).
 BLANKS = " \t\n\u000b\f\r"
-_ID_PATTERN = r"^[0-9]+$"
-_INT_PATTERN = r"^[+-]?[0-9]+$"
-_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]{0,2})?|\.[0-9]{1,2})$"
-_DATE_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})([ T]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]{1,9})?)?)?$"
+_ID_PATTERN = r"^[0-9]+\z"
+_INT_PATTERN = r"^[+-]?[0-9]+\z"
+_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]{0,2})?|\.[0-9]{1,2})\z"
+_DATE_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})([ T]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]{1,9})?)?)?\z"
 
 
 def _c(col: str | Column) -> Column:

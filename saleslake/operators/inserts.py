@@ -48,7 +48,7 @@ def insert_lateness_profile(inserts: DataFrame) -> DataFrame:
     """Per load day: rows, the greatest and mean lateness in days, and rows later than a week."""
     parsed = inserts.select(
         F.to_date("loaded_at").alias("load_date"),
-        F.when(F.col("sale_date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
+        F.when(F.col("sale_date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"),
                F.try_to_date("sale_date", "yyyy-MM-dd")).alias("d"))
     late = F.datediff("load_date", "d")
     return (parsed.where(F.col("d").isNotNull())
@@ -108,7 +108,7 @@ def delivery_reconciliation(files: DataFrame, inserts: DataFrame) -> DataFrame:
     matched = lines.join(valid, belongs, "left").select(lines.batch_id, "line_no", "n", "file_name")
     landed = (matched.groupBy("batch_id", "file_name", "line_no").agg(F.sum("n").alias("n"))
               .groupBy("batch_id", "file_name").agg(F.count(F.lit(1)).alias("n_loaded"), F.sum("n").alias("n")))
-    announced = files.join(landed.drop("batch_id"), "file_name", "left")
+    announced = files.join(landed, ["batch_id", "file_name"], "left")  # names may repeat between batches
     unannounced = landed.where(F.col("file_name").isNull())
     every = announced.unionByName(unannounced, allowMissingColumns=True)
     loaded = F.coalesce("n_loaded", F.lit(0))

@@ -177,13 +177,14 @@ def category_revenue_share(sales: DataFrame) -> DataFrame:
 _KEYS = ["category", "region", "product_name", "sale_date"]
 
 
-def mart_groups(sales: DataFrame) -> DataFrame:
+def mart_groups(sales: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """The groups of all four marts from one pass over the rows, null keys included.
 
     ``grouped_by`` names a row's key column; the others are null.  ``GROUPING SETS`` expands
-    each row once per set before the partial aggregation.
+    each row once per set before the partial aggregation.  ``by`` names columns that keep the
+    marts of several runs apart.
     """
-    grouped = (_rev(sales).groupingSets([[key] for key in _KEYS], *_KEYS)
+    grouped = (_rev(sales).groupingSets([[*by, key] for key in _KEYS], *by, *_KEYS)
                .agg(sum_quantity().alias("total_quantity"), sum_revenue().alias("total_revenue"),
                     _mean_price().alias("avg_price"), _orders(), F.count(F.lit(1)).alias("n_rows"),
                     *[F.grouping(key).alias(f"_no_{key}") for key in _KEYS]))

@@ -53,11 +53,11 @@ def product_segments_kmeans(sales: DataFrame, k: int = 4, seed: int = 7) -> Data
     ``k`` centre rows to the driver.
     """
     feats = materialise(product_features(sales), "product-features")
+    if feats.select("f_rows", "f_price").distinct().limit(k).count() < k:
+        raise ValueError(f"fewer than {k} distinct products: no {k} segments exist")
     vectors = VectorAssembler(inputCols=["f_rows", "f_price"], outputCol="features").transform(feats)
     model = KMeans(k=k, seed=seed, maxIter=50, tol=0.0).fit(vectors)
     centers = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
-    if feats.select("f_rows", "f_price").distinct().limit(k).count() < k:
-        raise ValueError(f"fewer than {k} distinct products: no {k} segments exist")
     assigned = feats.withColumn("segment", _nearest(centers).cast("int"))
     while True:
         means = {r["segment"]: (r["x"], r["y"]) for r in assigned.groupBy("segment").agg(
@@ -83,7 +83,8 @@ def category_from_name(sales: DataFrame, num_features: int = 1 << 18) -> DataFra
 
     A name already seen with a category gets its most frequent canonical label.
     Other names are classified by a multinomial naive Bayes model over the words
-    of the name, trained on (name, label) pairs weighted by their row counts.
+    of the name, trained on (name, label) pairs weighted by their row counts.  Names
+    can't be classified if no row at all has a category.
     """
     named = sales.where(F.col("product_name").isNotNull())
     pairs = (named.where(F.col("category").isNotNull())
@@ -99,6 +100,10 @@ def category_from_name(sales: DataFrame, num_features: int = 1 << 18) -> DataFra
                           "uncategorised-names")
     known = targets.join(majority, "product_name")
     unknown = targets.join(majority, "product_name", "left_anti")
+    if votes.isEmpty():
+        if not targets.isEmpty():
+            raise ValueError("no sales row has a category to learn from")
+        return known
 
     pipeline = Pipeline(stages=[
         RegexTokenizer(inputCol="product_name", outputCol="words", pattern=r"[\s\p{Punct}]+",

@@ -72,22 +72,20 @@ def snapshot_changes(rows: DataFrame) -> DataFrame:
 
 
 def late_rows_by_snapshot(rows: DataFrame) -> DataFrame:
-    """Per snapshot: ids new since the previous one, and how many are dated before it."""
-    pairs = _pairs(rows)
-    day = F.when(F.substring("sale_date", 1, 10).rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
+    """Per snapshot: ids new since the previous one, and how many are dated before it.
+
+    Each date's ids are tagged with the comparisons they take part in, so one aggregation
+    shows which ids only the newer side of a pair holds.
+    """
+    day = F.when(F.substring("sale_date", 1, 10).rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"),
                  F.substring("sale_date", 1, 10).try_cast("date"))
-    per_id = (rows.where(F.col("id").isNotNull())
-              .groupBy("run_date", "id").agg(F.min(day).alias("earliest")))
-    seen_before = per_id.select(F.col("run_date").alias("previous_date"), "id")
-    new = (per_id.join(pairs, "run_date")
-           .join(seen_before, ["previous_date", "id"], "left_anti"))
-    counted = (new.groupBy("run_date", "previous_date")
-               .agg(F.count(F.lit(1)).alias("n_new"),
-                    F.count_if(F.col("earliest") < F.col("previous_date")).alias("n_late")))
-    return (pairs.join(counted, ["run_date", "previous_date"], "left")
-            .select("run_date", "previous_date",
-                    F.coalesce("n_new", F.lit(0)).alias("n_new"),
-                    F.coalesce("n_late", F.lit(0)).alias("n_late")))
+    per_id = rows.groupBy("run_date", "id").agg(F.min(day).alias("earliest"))
+    sides = (per_id.join(_roles(rows), "run_date").groupBy("pair_date", "previous_date", "id")
+             .agg(F.max("before").alias("before"), F.max("earliest").alias("earliest")))
+    new = F.col("id").isNotNull() & (F.col("before") == 0)
+    return (sides.groupBy("pair_date", "previous_date")
+            .agg(F.count_if(new).alias("n_new"), F.count_if(new & (F.col("earliest") < F.col("previous_date"))).alias("n_late"))
+            .withColumnRenamed("pair_date", "run_date"))
 
 
 def price_changes_between_snapshots(rows: DataFrame) -> DataFrame:

@@ -29,37 +29,11 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from saleslake.operators.snapshots import held_rows
+from saleslake.plans.versions import VERSION, last_valid, snapshot_days, write_log
 from saleslake.schema import SALES_COLUMNS, VALUE_COLUMNS
 from saleslake.session import fresh_dir
 from saleslake.sources import fs, tables
 
-_VERSION = "v="
-_LOG_SCHEMA = ("run_date date, inserted bigint, updated bigint, deleted bigint, conflicts bigint, "
-               "chain array<date>")
-
-
-def _snapshot_days(snapshots: DataFrame) -> list[dt.date]:
-    return [r.run_date for r in snapshots.select("run_date").distinct().orderBy("run_date").collect()]
-
-
-def _last_valid(spark: SparkSession, log_root: str, days: list[dt.date]) -> tuple[list[dt.date], list]:
-    """The versions that the newest usable one builds on, itself included, and its log.
-
-    A version is usable when it covers exactly the snapshots in ``days`` up to its date.
-    """
-    for name in reversed(fs.child_folders(spark, log_root)):
-        if name.startswith(_VERSION) and fs.is_complete(spark, f"{log_root}/{name}"):
-            newest = dt.date.fromisoformat(name[len(_VERSION):])
-            log = spark.read.schema(_LOG_SCHEMA).json(f"{log_root}/{name}").orderBy("run_date").collect()
-            if [r.run_date for r in log] == [d for d in days if d <= newest]:
-                return list(log[-1].chain), log
-    return [], []
-
-
-def _write_log(spark: SparkSession, log_root: str, chain: list[dt.date], rows: list[tuple]) -> None:
-    (spark.createDataFrame([(*row, chain) for row in rows], _LOG_SCHEMA).coalesce(1)
-     .write.mode("overwrite").json(f"{log_root}/{_VERSION}{chain[-1].isoformat()}"))
-
 
 def _stage_held(spark: SparkSession, snapshots: DataFrame, pending: list[dt.date],
                 stage: str) -> tuple[DataFrame, DataFrame]:
@@ -95,13 +69,13 @@ def _since(started: Column, carried: str) -> Column:
 
 def merge_current(spark: SparkSession, snapshots: DataFrame, root: str) -> DataFrame:
     """Merges every not-yet-merged snapshot into the current table under ``root``."""
-    days, log_root = _snapshot_days(snapshots), f"{root}/merge_log"
-    chain, log = _last_valid(spark, log_root, days)
+    days, log_root = snapshot_days(snapshots), f"{root}/merge_log"
+    chain, log = last_valid(spark, log_root, days)
     pending = [d for d in days if not chain or d > chain[-1]]
     schema = held_rows(snapshots)[0].schema.add("first_seen", "date").add("last_changed", "date")
 
     def stored(day: dt.date) -> DataFrame:
-        return spark.read.schema(schema).parquet(f"{root}/current/{_VERSION}{day.isoformat()}")
+        return spark.read.schema(schema).parquet(f"{root}/current/{VERSION}{day.isoformat()}")
 
     if pending:
         stage = f"{root}/_staged/{uuid.uuid4().hex}"
@@ -128,10 +102,10 @@ def merge_current(spark: SparkSession, snapshots: DataFrame, root: str) -> DataF
             ("deleted", F.count_if((at == i - 1) & ~F.col("stays"))))])
          .where(at == len(dates))
          .select("run_date", "id", *VALUE_COLUMNS, F.col("seen").alias("first_seen"), F.col("changed").alias("last_changed"))
-         .write.mode("overwrite").parquet(f"{root}/current/{_VERSION}{pending[-1].isoformat()}"))
+         .write.mode("overwrite").parquet(f"{root}/current/{VERSION}{pending[-1].isoformat()}"))
         found = counts.get
         chain = chain + pending[-1:]
-        _write_log(spark, log_root, chain, [tuple(r)[:5] for r in log] + [
+        write_log(spark, log_root, chain, [tuple(r)[:5] for r in log] + [
             (dates[i - 1], *[found[f"{name}_{i}"] for name in ("inserted", "updated", "deleted")],
              conflicting.get(dates[i - 1], 0)) for i in steps])
         fs.remove_staging(spark, stage)
@@ -140,15 +114,15 @@ def merge_current(spark: SparkSession, snapshots: DataFrame, root: str) -> DataF
 
 def merge_history(spark: SparkSession, snapshots: DataFrame, root: str) -> DataFrame:
     """Adds the versions of every not-yet-merged snapshot, closing those of changed or vanished ids."""
-    days, log_root, versions_root = _snapshot_days(snapshots), f"{root}/history_log", f"{root}/versions"
-    chain, log = _last_valid(spark, log_root, days)
+    days, log_root, versions_root = snapshot_days(snapshots), f"{root}/history_log", f"{root}/versions"
+    chain, log = last_valid(spark, log_root, days)
     pending = [d for d in days if not chain or d > chain[-1]]
     schema = (held_rows(snapshots)[0].drop("run_date").schema
               .add("valid_from", "date").add("valid_to", "date").add("part", "string"))
 
     def stored(versions: list[dt.date], part: str) -> DataFrame:
         return (spark.read.schema(schema).option("basePath", versions_root)
-                .parquet(*[f"{versions_root}/{_VERSION}{d.isoformat()}" for d in versions])
+                .parquet(*[f"{versions_root}/{VERSION}{d.isoformat()}" for d in versions])
                 .where(F.col("part") == part).drop("part", "v"))
 
     if pending:
@@ -162,9 +136,9 @@ def merge_history(spark: SparkSession, snapshots: DataFrame, root: str) -> DataF
         (versions.where(~F.col("stays_same"))
          .select("id", *VALUE_COLUMNS, F.col("since").alias("valid_from"), F.col("run_date").alias("valid_to"),
                  F.when(F.col("step") == len(dates), "open").otherwise("closed").alias("part"))
-         .write.mode("overwrite").partitionBy("part").parquet(f"{versions_root}/{_VERSION}{pending[-1].isoformat()}"))
+         .write.mode("overwrite").partitionBy("part").parquet(f"{versions_root}/{VERSION}{pending[-1].isoformat()}"))
         chain = chain + pending[-1:]
-        _write_log(spark, log_root, chain, [tuple(r)[:5] for r in log] + [(d, None, None, None, None) for d in pending])
+        write_log(spark, log_root, chain, [tuple(r)[:5] for r in log] + [(d, None, None, None, None) for d in pending])
         fs.remove_staging(spark, stage)
     if not chain:
         every = spark.createDataFrame([], schema).drop("part")

@@ -1,16 +1,8 @@
 """End-to-end jobs: table snapshots, the daily marts run, reruns and the run report.
 
-Layout under an output root (any Hadoop-compatible URI):
-
-* ``raw/{csv|parquet}/{table}/run_date={D}/`` -- dated table snapshots;
-* ``processed/{D}/`` -- one folder per marts run date, holding
-  ``{mart}.csv/`` (CSV with header), ``report.txt/``, ``load/`` (the typed rows and
-  the quarantine, partitioned by ``load_status``) and ``_manifest/``.
-
-A run first replaces its date's folder as a whole by a note that it has started, so
-nothing of an earlier run survives there; other dates are left alone.  The manifest is
-written last.  A run that stops part-way leaves none, and the publication history (read
-from the stored manifests) leaves its date out until a rerun completes.
+Under an output root (any Hadoop-compatible URI), ``raw/{csv|parquet}/{table}/run_date={D}/``
+holds dated table snapshots and ``processed/{D}/`` the published marts of one run date (see
+:mod:`saleslake.plans.publishing`).
 """
 
 from __future__ import annotations
@@ -18,33 +10,24 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from saleslake.operators import marts as M
-from saleslake.operators.report import MART_NAMES, report_lines, write_report
 from saleslake.operators.ordered import materialise
+from saleslake.operators.report import report_lines, write_report
+from saleslake.plans import publishing
 from saleslake.plans.appends import sales_inserts_exactly_once
-from saleslake.plans.loads import QUARANTINE, load_typed, sales_records_load, type_snapshot_rows
-from saleslake.schema import CSV_TEXT_SCHEMA, SALES_COLUMNS, SALES_SCHEMA
+from saleslake.plans.loads import QUARANTINE, TYPED, type_records, type_snapshot_rows
+from saleslake.schema import CSV_TEXT_SCHEMA, SALES_COLUMNS
 from saleslake.session import fresh_dir
 from saleslake.sources import csv as csv_io
 from saleslake.sources import lake, tables
 from saleslake.sources.catalog import EXPORTED_AS, FolderSource, source_table_list
 
-MANIFEST_SCHEMA = T.StructType([
-    T.StructField("name", T.StringType()),
-    T.StructField("run_date", T.DateType()),
-    T.StructField("snapshot_date", T.DateType()),
-    T.StructField("n_rows", T.LongType()),
-    T.StructField("status", T.StringType()),
-])
-
-OUTPUT_NAMES = MART_NAMES + ["report", "quarantine"]
-
 
 def _as_date(value: str | dt.date) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)
@@ -134,27 +117,9 @@ def table_snapshot_reader(snapshots: DataFrame) -> Callable[[dt.date], DataFrame
     return read
 
 
-def _write_mart(df: DataFrame, path: str) -> int:
-    """One CSV file with header per mart: marts are aggregates bounded by their keys
-    (categories, regions, ten products, days), and consumers expect a single file."""
-    counted, obs = _counted(df.coalesce(1))
-    counted.write.mode("overwrite").options(**csv_io.WRITE_OPTIONS).csv(path)
-    return int(obs.get["n"])
-
-
-def _write_manifest(spark: SparkSession, day_dir: str, rows: list[tuple]) -> None:
-    (spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
-     .write.mode("overwrite").json(f"{day_dir}/_manifest"))
-
-
-def read_manifests(spark: SparkSession, out_root: str) -> DataFrame:
-    """The stored manifests of every completed run date under ``out_root``."""
-    return spark.read.schema(MANIFEST_SCHEMA).json(f"{out_root}/processed/*/_manifest")
-
-
 def run_sales_marts(spark: SparkSession, objects: DataFrame,
                     read_snapshot: Callable[[dt.date], DataFrame], out_root: str,
-                    run_date: dt.date, uri_root: str | None = None) -> DataFrame:
+                    run_date: dt.date) -> DataFrame:
     """The daily marts job for one run date; returns its manifest.
 
     Picks the newest ``sales`` CSV snapshot not after ``run_date`` from the
@@ -164,54 +129,20 @@ def run_sales_marts(spark: SparkSession, objects: DataFrame,
                                          not_after=run_date)
     if snap_day is None:
         raise lake.LakeError(f"no sales csv snapshot on or before {run_date.isoformat()}")
-    return publish_marts(spark, read_snapshot, out_root, run_date, snap_day, uri_root)
+    return publish_marts(spark, read_snapshot, out_root, run_date, snap_day)
 
 
 def publish_marts(spark: SparkSession, read_snapshot: Callable[[dt.date], DataFrame], out_root: str,
-                  run_date: dt.date, snap_day: dt.date, uri_root: str | None = None) -> DataFrame:
-    """Types the ``snap_day`` snapshot (rejected rows go to the dated quarantine with
-    reasons) and publishes its marts and report under ``processed/{run_date}/``."""
-    day_dir = _start_day(spark, out_root, run_date, snap_day)
+                  run_date: dt.date, snap_day: dt.date) -> DataFrame:
+    """Types the ``snap_day`` snapshot (rejected rows go to the set's quarantine with reasons)
+    and publishes its marts and report for ``run_date``."""
     outcome = type_snapshot_rows(read_snapshot(snap_day), snap_day)
-    obs = Observation(f"load-{uuid.uuid4().hex[:8]}")
-    counted = outcome.observe(obs, F.count_if(F.col("load_status") == QUARANTINE).alias("q"))
-    sales = load_typed(counted, f"{day_dir}/load", SALES_COLUMNS)
-    n_quarantine = int(obs.get["q"])
-    return _publish_day(spark, sales, out_root, run_date, snap_day, n_quarantine, uri_root)
-
-
-def _start_day(spark: SparkSession, out_root: str, run_date: dt.date, snap_day: dt.date | None) -> str:
-    """Replaces the whole folder of ``run_date`` by a note that its run has started."""
-    day_dir = f"{out_root}/processed/{run_date.isoformat()}"
-    started = [(name, run_date, snap_day, None, "running") for name in OUTPUT_NAMES]
-    spark.createDataFrame(started, MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").json(day_dir)
-    return day_dir
-
-
-def _publish_day(spark: SparkSession, sales: DataFrame, out_root: str, run_date: dt.date, snap_day: dt.date | None,
-                 n_quarantine: int, uri_root: str | None = None) -> DataFrame:
-    """Writes the marts and the report of stored ``sales`` rows, then the manifest."""
-    day_dir = f"{out_root}/processed/{run_date.isoformat()}"
-    groups = materialise(M.mart_groups(sales), "mart-groups")
-    counts = {name: _write_mart(df, f"{day_dir}/{name}.csv") for name, df in M.marts_of(groups).items()}
-    write_report(report_lines(M.totals_of(groups), run_date, uri_root or out_root), f"{day_dir}/report.txt")
-    counts |= {"report": len(MART_NAMES) + 7, "quarantine": n_quarantine}
-    _write_manifest(spark, day_dir, [(n, run_date, snap_day, counts[n], "complete") for n in OUTPUT_NAMES])
-    manifest = spark.read.schema(MANIFEST_SCHEMA).json(f"{day_dir}/_manifest")
-    return manifest.select("name", "run_date", "snapshot_date", "n_rows")
+    return publishing.publish_load(publishing.new_set(spark, out_root, run_date), outcome, snap_day)
 
 
 def published_marts(spark: SparkSession, out_root: str, run_date: dt.date) -> DataFrame:
-    """The rows of a date's four marts, read back from its files: ``name``, ``key`` and the marts' measures."""
-    measures = {"total_quantity": "bigint", "total_revenue": "decimal(31,2)", "avg_price": "decimal(12,2)",
-                "orders": "bigint"}
-    marts = []
-    for name, mart in M.marts_of(M.mart_groups(spark.createDataFrame([], SALES_SCHEMA))).items():
-        stored = csv_io.read_csv(spark, f"{out_root}/processed/{run_date.isoformat()}/{name}.csv", mart.schema)
-        marts.append(stored.select(
-            F.lit(name).alias("name"), F.col(mart.columns[0]).alias("key"),
-            *[(F.col(m) if m in mart.columns else F.lit(None)).cast(kind).alias(m) for m, kind in measures.items()]))
-    return reduce(DataFrame.unionByName, marts)
+    """The rows of a date's published marts: ``name``, ``key`` and the marts' measures."""
+    return publishing.read_marts(spark, publishing.published_sets(spark, out_root, run_date)[0])
 
 
 def sales_marts_run(spark: SparkSession, tables_dir: str, run_date: str | dt.date = "2025-01-10",
@@ -233,7 +164,7 @@ def daily_marts_refresh(spark: SparkSession, tables_dir: str, out_root: str | No
     reader = table_snapshot_reader(snapshots)
     for day in days + days[-1:]:
         run_sales_marts(spark, objects, reader, out, day)
-    return read_manifests(spark, out).select("run_date", "name", "n_rows")
+    return publishing.read_manifests(spark, out).select("run_date", "name", "n_rows")
 
 
 def transfer_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -247,7 +178,7 @@ def sales_marts_run_quarantine(spark: SparkSession, tables_dir: str, run_date: s
     day, out = _as_date(run_date), out_root or fresh_dir(spark, "marts")
     sales_marts_run(spark, tables_dir, day, out)
     schema = type_snapshot_rows(spark.createDataFrame([], CSV_TEXT_SCHEMA), day).schema
-    stored = spark.read.schema(schema).parquet(f"{out}/processed/{day.isoformat()}/load")
+    stored = spark.read.schema(schema).parquet(f"{publishing.published_sets(spark, out, day)[0].folder}/load")
     return stored.where(F.col("load_status") == QUARANTINE).select(
         F.lit(day).alias("run_date"), "snapshot_date", *[F.col(f"text_{c}").alias(c) for c in SALES_COLUMNS],
         F.array_sort("failed_columns").alias("reasons"))
@@ -264,27 +195,45 @@ def database_to_marts_run(spark: SparkSession, tables_dir: str, run_date: str |
     return published_marts(spark, lake_root, day)
 
 
-def snapshot_marts_backfill(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
-    """Publishes the marts of every snapshot date, as after an outage, and returns their rows."""
-    out, snapshots = out_root or fresh_dir(spark, "marts"), tables.snapshots(spark, tables_dir)
-    days = [r.run_date for r in snapshots.select("run_date").distinct().orderBy("run_date").collect()]
-    for day in days:
-        publish_marts(spark, table_snapshot_reader(snapshots), out, day, day)
-    return reduce(DataFrame.unionByName, [
-        published_marts(spark, out, day).select(F.lit(day).alias("run_date"), "*") for day in days])
+def snapshot_marts_backfill(spark: SparkSession, tables_dir: str, out_root: str | None = None,
+                            parallel_dates: int = 8) -> DataFrame:
+    """Publishes the marts of every snapshot date, as after an outage, and returns their rows.
+
+    All snapshots are typed and grouped in one pass; the dates are then written side by side.
+    """
+    out = out_root or fresh_dir(spark, "marts")
+    typed = type_snapshot_rows(tables.snapshots(spark, tables_dir), F.col("run_date"))
+    typed = materialise(typed, "typed-snapshots")
+    accepted = typed.where(F.col("load_status") == TYPED)
+    groups = materialise(M.mart_groups(accepted, by=("snapshot_date",)), "mart-groups")
+    days = [r.snapshot_date for r in typed.select("snapshot_date").distinct().collect()]
+
+    def publish(day: dt.date) -> None:
+        target, own = publishing.new_set(spark, out, day), F.col("snapshot_date") == F.lit(day)
+        n_quarantine = publishing.write_load_outcome(target, typed.where(own))
+        counts = dict(publishing.write_marts(target, groups.where(own)))
+        publishing.publish(spark, target, day, counts | {"quarantine": n_quarantine})
+
+    with ThreadPoolExecutor(max_workers=parallel_dates) as pool:
+        list(pool.map(publish, days))
+    rows = [publishing.read_marts(spark, one).select(F.lit(one.run_date).alias("run_date"), "*")
+            for one in publishing.published_sets(spark, out)]
+    return reduce(DataFrame.unionByName, rows, spark.createDataFrame([], "run_date date, " + publishing.MART_ROWS))
 
 
 def feeds_to_marts_run(spark: SparkSession, tables_dir: str, run_date: str | dt.date = "2025-01-10",
                        out_root: str | None = None) -> DataFrame:
     """Combines the sales table, the delivered insert batches and the JSON exports into one
-    stored table, publishes its marts and returns their rows."""
+    stored table, publishes its marts and returns their rows.
+
+    Lines that are no sales go to the quarantine, each once however often its file was delivered.
+    """
     day, out = _as_date(run_date), out_root or fresh_dir(spark, "marts")
-    records = sales_records_load(spark, tables_dir).dropDuplicates(["line_id"])
-    feeds = [tables.sales(spark, tables_dir), sales_inserts_exactly_once(spark, tables_dir), records]
-    combined = reduce(DataFrame.unionByName, [feed.select(*SALES_COLUMNS) for feed in feeds])
-    day_dir = _start_day(spark, out, day, None)
-    combined.write.parquet(f"{day_dir}/load")
-    _publish_day(spark, spark.read.schema(SALES_SCHEMA).parquet(f"{day_dir}/load"), out, day, None, 0)
+    records = type_records(tables.records(spark, tables_dir).dropDuplicates(["line_id"]))
+    feeds = [feed.select(*SALES_COLUMNS, F.lit(TYPED).alias("load_status"))
+             for feed in (tables.sales(spark, tables_dir), sales_inserts_exactly_once(spark, tables_dir))]
+    combined = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [records, *feeds])
+    publishing.publish_load(publishing.new_set(spark, out, day), combined, None)
     return published_marts(spark, out, day)
 
 
@@ -293,6 +242,6 @@ def run_report(spark: SparkSession, tables_dir: str, run_date: str | dt.date = "
     """The run report over the sales table, stored as ``processed/{D}/report.txt``."""
     day = _as_date(run_date)
     out = out_root or fresh_dir(spark, "report")
-    lines = report_lines(M.sales_totals(tables.sales(spark, tables_dir)), day, root)
+    lines = report_lines(M.sales_totals(tables.sales(spark, tables_dir)), day, f"{root.rstrip('/')}/processed/{day.isoformat()}")
     write_report(lines, f"{out}/processed/{day.isoformat()}/report.txt")
     return lines

@@ -78,6 +78,8 @@ def database_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A profile of every column of every table of the source database."""
     source = FolderSource(spark, tables_dir, files=EXPORTED_AS)
     names = sorted(r.table_name for r in source_table_list(source.catalog()).collect())
+    none = spark.createDataFrame([], "table_name string, column_name string, n_rows bigint, n_nulls bigint, "
+                                     "n_distinct bigint, min_value string, max_value string")
     return reduce(DataFrame.unionByName, [
         Q.column_profile(source.read(name)).select(F.lit(name).alias("table_name"), "*")
-        for name in names if source.has(name)])
+        for name in names if source.has(name)], none)

@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 from saleslake.operators.ordered import ordered_scan
 from saleslake.sources import fs
 
-SNAPSHOT_KEY = r"^raw/([0-9]{4}-[0-9]{2}-[0-9]{2})/([^/]+)\.(csv|parquet)$"
-FOLDER_SNAPSHOT_MARKER = r"^raw/(csv|parquet)/([^/]+)/run_date=([0-9]{4}-[0-9]{2}-[0-9]{2})/_SUCCESS$"
-DATED_KEY = r"^(raw|processed)/([0-9]{4}-[0-9]{2}-[0-9]{2})/(.+)$"
+SNAPSHOT_KEY = r"^raw/([0-9]{4}-[0-9]{2}-[0-9]{2})/([^/]+)\.(csv|parquet)\z"
+FOLDER_SNAPSHOT_MARKER = r"^raw/(csv|parquet)/([^/]+)/run_date=([0-9]{4}-[0-9]{2}-[0-9]{2})/_SUCCESS\z"
+DATED_KEY = r"^(raw|processed)/([0-9]{4}-[0-9]{2}-[0-9]{2})/(.+)\z"
 
 
 class LakeError(FileNotFoundError):
@@ -41,8 +41,10 @@ def list_objects(spark: SparkSession, root: str) -> DataFrame:
     Data files come from the ``binaryFile`` source with only metadata columns
     selected, so contents are never read.  That source hides ``_SUCCESS`` markers,
     so the markers of snapshot folders -- one per snapshot -- are added from a
-    file-system glob, each as the key of its snapshot.
+    file-system glob, each as the key of its snapshot.  A missing root holds nothing.
     """
+    if not fs.exists(spark, root):
+        return spark.createDataFrame([], "object_key string, size_bytes bigint, last_modified timestamp_ntz")
     prefix = fs.qualified(spark, root).rstrip("/") + "/"
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
              .load(root).select("path", "length", "modificationTime"))

@@ -34,12 +34,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from saleslake.functions.revenue import sum_quantity, sum_revenue
 from saleslake.plans.loads import RECORD_COLUMNS, TYPED, type_records
-from saleslake.plans.pipeline import publish_marts, read_manifests
+from saleslake.plans.pipeline import publish_marts
+from saleslake.plans.publishing import read_manifests
 from saleslake.schema import INSERTS_SCHEMA, LAKE_OBJECTS_SCHEMA, PRICE_TYPE, RECORDS_SCHEMA
 from saleslake.sources import lake
 
 BATCH = "batch"
-SALES_SNAPSHOT_KEY = r"^raw/([0-9]{4}-[0-9]{2}-[0-9]{2})/sales\.csv$"
+SALES_SNAPSHOT_KEY = r"^raw/([0-9]{4}-[0-9]{2}-[0-9]{2})/sales\.csv\z"
 
 
 def _source(spark: SparkSession, landing: str, schema, files_per_batch: int) -> DataFrame:

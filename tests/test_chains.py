@@ -74,10 +74,12 @@ def test_quarantine_and_marts_hold_the_whole_snapshot(spark, folder):
 
 def test_stale_files_do_not_survive_a_rerun(spark, sf001):
     out = fresh_dir(spark, "test-stale")
-    stale = f"{out}/processed/{DAY}/old_mart.csv"
-    spark.range(3).write.csv(stale)
-    pipeline.sales_marts_run(spark, sf001, DAY, out)
-    assert not pipeline.lake.fs.exists(spark, stale)
+    stale = [f"{out}/processed/{DAY}/set={i}/old_mart.csv" for i in (0, 1)]
+    for path in stale:
+        spark.range(3).write.csv(path)
+    for _ in range(2):
+        pipeline.sales_marts_run(spark, sf001, DAY, out)
+    assert not any(pipeline.lake.fs.exists(spark, path) for path in stale)
 
 
 def test_lake_errors(spark):

@@ -2,12 +2,14 @@
 
 import datetime as dt
 import os
+import re
 from collections import Counter
+from itertools import islice
 
 from pyspark.sql import functions as F
 
 from saleslake.operators import marts as M
-from saleslake.plans import pipeline
+from saleslake.plans import pipeline, publishing
 from saleslake.plans.loads import TYPED
 from saleslake.plans.reference_sql import reference_sql
 from saleslake.schema import CSV_TEXT_SCHEMA, SALES_COLUMNS, SALES_SCHEMA
@@ -22,25 +24,26 @@ DAY = dt.date(2025, 1, 10)
 def _files(root):
     """Number of data files per folder under ``root`` (markers and CRCs left out).
 
-    Part-file names change with every write, so a rerun that leaves no stale or
-    doubled files keeps these counts."""
+    Part-file names change with every write, and each run of a date takes the other of its
+    two sets, so a rerun that leaves no stale or doubled files keeps these counts."""
     base = root.removeprefix("file:")
     found = Counter()
     for folder, _, names in os.walk(base):
+        inside = re.sub(r"set=[01]", "set", os.path.relpath(folder, base))
         for n in names:
-            if not n.startswith((".", "_")):
-                found[os.path.relpath(folder, base)] += 1
+            if not n.startswith((".", "_")) and not inside.endswith("/set"):  # a set's own file is its note
+                found[re.sub(r"_manifest-[0-9]+", "_manifest", inside)] += 1
     return found
 
 
 def test_marts_run_publishes_four_marts_report_and_quarantine(spark, sf001):
     out = fresh_dir(spark, "test-marts")
     manifest = {r.name: r for r in pipeline.sales_marts_run(spark, sf001, DAY, out_root=out).collect()}
-    assert set(manifest) == set(pipeline.OUTPUT_NAMES)
+    assert set(manifest) == set(publishing.OUTPUT_NAMES)
     assert {r.snapshot_date for r in manifest.values()} == {DAY}
     assert manifest["report"].n_rows == 11
 
-    day_dir = f"{out}/processed/{DAY.isoformat()}"
+    day_dir = publishing.published_sets(spark, out, DAY)[0].folder
     sales = (spark.read.parquet(f"{day_dir}/load").where(F.col("load_status") == TYPED)
              .select(*SALES_COLUMNS))
     n_typed = sales.count()
@@ -71,19 +74,37 @@ def test_refresh_history_after_rerun_and_stopped_run(spark, sf001):
     assert Counter(r.run_date for r in history) == {d: 6 for d in days}
     before = _files(out)
 
-    # A run that stopped part-way leaves no manifest; the history leaves its date
-    # out, and the rerun of that date restores the clean outputs.
+    # A run that stopped part-way changes nothing for readers, and the rerun of that date
+    # restores the clean outputs.
     stopped = days[1]
-    pipeline._start_day(spark, out, stopped, stopped)
-    assert {r.run_date for r in pipeline.read_manifests(spark, out).collect()} == set(days) - {stopped}
+    target = publishing.new_set(spark, out, stopped)
+    groups = M.mart_groups(tables.sales(spark, sf001).limit(5))
+    for _ in islice(publishing.write_marts(target, groups), 2):
+        rows_equal(publishing.read_manifests(spark, out).select("run_date", "name", "n_rows").collect(), history)
     objects = tables.lake_objects(spark, sf001)
     reader = pipeline.table_snapshot_reader(tables.snapshots(spark, sf001))
     pipeline.run_sales_marts(spark, objects, reader, out, stopped)
-    rerun = pipeline.read_manifests(spark, out).select("run_date", "name", "n_rows").collect()
+    rerun = publishing.read_manifests(spark, out).select("run_date", "name", "n_rows").collect()
     rows_equal(rerun, history)
     assert _files(out) == before
 
 
+def test_a_stopped_run_leaves_the_last_marts_readable(spark, sf001):
+    out, days = fresh_dir(spark, "test-stopped"), [dt.date(2025, 1, 6), dt.date(2025, 1, 7)]
+    reader = pipeline.table_snapshot_reader(tables.snapshots(spark, sf001))
+    assert publishing.newest_objects(spark, out).count() == 0
+    pipeline.publish_marts(spark, reader, out, days[0], days[0])
+    clean = publishing.newest_objects(spark, out).collect()
+    assert {r.name for r in clean} == set(publishing.OUTPUT_NAMES) and {r.visible_date for r in clean} == {days[0]}
+    groups = M.mart_groups(tables.sales(spark, sf001).limit(50))
+    for day in (days[0], days[1]):  # a rerun of the same date, and the first run of the next
+        for n_written in (0, 1, 5):
+            list(islice(publishing.write_marts(publishing.new_set(spark, out, day), groups), n_written))
+            rows_equal(publishing.newest_objects(spark, out).collect(), clean)
+    pipeline.publish_marts(spark, reader, out, days[1], days[1])
+    assert {r.visible_date for r in publishing.newest_objects(spark, out).collect()} == {days[1]}
+
+
 def test_table_snapshot_copies_every_row_both_formats(spark, sf001):
     root = fresh_dir(spark, "test-lake")
     got = pipeline.sales_table_snapshot(spark, sf001, DAY, root=root).collect()

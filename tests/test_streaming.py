@@ -16,6 +16,7 @@ import pytest
 
 from saleslake.plans.loads import RECORD_COLUMNS, type_records, type_snapshot_rows
 from saleslake.plans.pipeline import run_sales_marts, table_snapshot_reader
+from saleslake.plans.publishing import published_sets
 from saleslake.schema import INSERTS_SCHEMA, LAKE_OBJECTS_SCHEMA, RECORDS_SCHEMA, SNAPSHOT_TEXT_SCHEMA
 from saleslake.session import fresh_dir
 from saleslake.streaming import jobs
@@ -233,15 +234,14 @@ def test_snapshot_trigger_publishes_each_new_key_once(spark):
         manifest = run_sales_marts(spark, keys, reader, check, day)
         expected += [(day, r.name, r.n_rows) for r in manifest.collect()]
         # The published files are those of a single run of that date, row for row.
+        sets = [published_sets(spark, root, day)[0].folder for root in (out, check)]
         for name in ("sales_by_category", "sales_by_region", "top_products", "daily_trend", "report.txt"):
             path = name if name.endswith(".txt") else f"{name}.csv"
-            published = [r.value for r in spark.read.text(f"{out}/processed/{day.isoformat()}/{path}").collect()]
-            single = [r.value for r in spark.read.text(f"{check}/processed/{day.isoformat()}/{path}").collect()]
+            published, single = ([r.value for r in spark.read.text(f"{folder}/{path}").collect()] for folder in sets)
             # The report lists the files under its own output root.
-            assert published == [v.replace(check, out) for v in single]
+            assert published == [v.replace(*reversed(sets)) for v in single]
         load_schema = type_snapshot_rows(reader(day), day).schema
-        loads = [spark.read.schema(load_schema).parquet(f"{root}/processed/{day.isoformat()}/load").collect()
-                 for root in (out, check)]
+        loads = [spark.read.schema(load_schema).parquet(f"{folder}/load").collect() for folder in sets]
         rows_equal(*loads)
     rows_equal(got, expected)
     by_day = {(r.run_date.day, r.name): r.n_rows for r in got}
