@@ -7,13 +7,14 @@ run is at least as long as a *window* (``window`` consecutive item words, or a w
 shorter item), the words under that window are hit.
 
 The automaton is small and fixed by the benchmark, not by the corpus.  Benchmarks
-beyond ``block_words`` words are cut into blocks with an automaton each, and the
-documents pass them one after another.
+beyond ``block_words`` words are cut into blocks with an automaton each.  The documents
+are read once for each block, and only the hits are kept from one to the next.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import pairwise
 
 import pyarrow as pa
@@ -154,39 +155,52 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, text: str = "text
     listed; repeated rows and ids are each judged alike.  An empty benchmark finds nothing.
     """
     spark = docs.sparkSession
-    pieces = materialise(_pieces(items, item_id, item_text, window, block_words // 20), "benchmark-words")
+    pieces = materialise(_pieces(items, item_id, item_text, window, block_words // 20).distinct(), "benchmark-words")
     size = pieces.select(F.sum(F.length("words"))).first()[0] or 0
     blocks = max(1, -(-size // (6 * block_words)))
-    block = F.pmod(F.xxhash64("words"), F.lit(blocks))
+    block = F.pmod(F.xxhash64("words", "item"), F.lit(blocks))
+    rows = docs.select(packed(docs).alias("row"), utf8(text).alias("content"))
 
-    found = docs.select(packed(docs).alias("row"), utf8(text).alias("content"),
-                        F.lit(None).cast(FOUND).alias("found"))
-    for number in range(blocks):
-        automaton = spark.sparkContext.broadcast(ItemAutomaton(
-            [(r.item, r.words.split(b" ")) for r in pieces.where(block == number).collect()], window))
-        found = found.withColumn("found", _matcher(automaton)("content", "found"))
-        if number < blocks - 1:  # one automaton at a time in a worker's memory
-            found = materialise(found, "benchmark-hits")
-    return found.drop("content")
+    def matcher(number: int):
+        return _matcher(spark.sparkContext.broadcast(ItemAutomaton(
+            [(r.item, r.words.split(b" ")) for r in pieces.where(block == number).collect()], window)))
+
+    if blocks == 1:
+        return rows.select("row", matcher(0)("content").alias("found"))
+    code = F.struct(F.xxhash64("content"), F.xxhash64("content", F.lit(1))).alias("code")
+    hits = [materialise(rows.select(code, matcher(number)("content").alias("found")).where(F.size("found.spans") > 0)
+                        .select("code", "found.spans", "found.items").dropDuplicates(["code"]), "benchmark-hits")
+            for number in range(blocks)]  # one automaton at a time in a worker's memory
+    known = reduce(DataFrame.union, hits).groupBy("code").agg(
+        F.flatten(F.collect_list("spans")).alias("spans"), F.flatten(F.collect_list("items")).alias("items"))
+    return rows.withColumn("code", code).join(known, "code", "left").select(
+        "row", _merge("content", "spans", "items").alias("found"))
+
+
+def _record(text: bytes | None, words: list[bytes], spans: list[tuple[int, int]], items: set) -> dict:
+    return {"n_words": len(words), "spans": [{"first": a, "last": b} for a, b in spans],
+            "items": sorted(item for item in items if item is not None),
+            "rest": without_spans(text, spans) if spans else None}
 
 
 def _matcher(automaton):
     @F.arrow_udf(FOUND)
-    def match(texts: pa.Array, before: pa.Array) -> pa.Array:
-        out = []
-        for text, known in zip(each(texts), each(before)):
-            words = letter_words(text)
-            spans, items = automaton.value.match(words)
-            if known:
-                spans = merged(spans + [(s["first"], s["last"]) for s in known["spans"]])
-                items = items.union(known["items"])
-            out.append({"n_words": len(words), "spans": [{"first": a, "last": b} for a, b in spans],
-                        "items": sorted(item for item in items if item is not None),
-                        "rest": without_spans(text, spans) if spans else None})
-        return pa.array(out, _FOUND_ARROW)
+    def match(texts: pa.Array) -> pa.Array:
+        found = ((text, letter_words(text)) for text in each(texts))
+        return pa.array([_record(text, words, *automaton.value.match(words)) for text, words in found], _FOUND_ARROW)
     return match.asNondeterministic()  # else a filter on the result would match all texts again
 
 
+def _merge(text: str, spans: str, items: str) -> Column:
+    """What several automata found in a text, as one record."""
+    @F.arrow_udf(FOUND)
+    def merge(texts: pa.Array, spans: pa.Array, items: pa.Array) -> pa.Array:
+        return pa.array([
+            _record(text, letter_words(text), merged([(s["first"], s["last"]) for s in found or ()]), set(own or ()))
+            for text, found, own in zip(*map(each, (texts, spans, items)))], _FOUND_ARROW)
+    return merge.asNondeterministic()(text, spans, items)
+
+
 def n_hit(found: str = "found") -> Column:
     """Number of words under the spans."""
     return F.aggregate(F.col(f"{found}.spans"), F.lit(0).cast("bigint"),

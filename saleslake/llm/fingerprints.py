@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saleslake.llm.words import each, utf8
+from saleslake.operators.ordered import input_bytes
 from saleslake.session import shuffle_partitions
 
 SMALLEST, TARGET, LARGEST = 16, 64, 255
@@ -80,32 +81,38 @@ def as_text(chunks: frozenset[bytes]) -> str:
     return b"".join(sorted(chunks)).hex()
 
 
-def with_next(docs: DataFrame, doc_id: str, text: str, slice_rows: int = 5_000) -> DataFrame:
+def with_next(docs: DataFrame, doc_id: str, text: str, slice_bytes: int = 16 << 20) -> DataFrame:
     """(``last``, ``doc_id``, ``text``) in partitions of ascending ids that overlap by one row.
 
     Each partition ends with a row marked ``last``, the one that follows its own rows; the first
-    row of all follows the last.  Only ids are read to find where partitions begin.
+    row of all follows the last.  Rows that share an id are in the order of their texts' hashes.
+    Only ids and hashes are sorted to find where partitions begin.
     """
     spark = docs.sparkSession
     rows = docs.select(F.coalesce(F.col(doc_id).cast("bigint"), F.lit(-(1 << 63))).alias("order"),
-                       F.col(doc_id).cast("bigint").alias("doc_id"), utf8(text).alias("text"))
-    ids = rows.select("order")
-    wanted = max(shuffle_partitions(spark), -(-ids.count() // slice_rows))
-    found = ids.select(F.min("order").alias("least"), F.percentile_approx(
-        "order", [i / wanted for i in range(1, wanted)] or [0.5], max(10_000, 10 * wanted)).alias("cuts")).first()
-    starts = sorted({found.least, *(found.cuts or [])} - {None})
-
-    @F.arrow_udf("int")
-    def part_of(order: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(np.array(starts), order.to_numpy(), side="right").astype(np.int32) - 1)
+                       F.col(doc_id).cast("bigint").alias("doc_id"), utf8(text).alias("text")).withColumn(
+                           "code", F.xxhash64("text"))
+    wanted = max(shuffle_partitions(spark), input_bytes(docs) // slice_bytes)
+    slices = (rows.select("order", "code").repartitionByRange(wanted, "order", "code")
+              .groupBy(F.spark_partition_id()).agg(F.min(F.struct("order", "code")).alias("start")))
+    starts = np.array(sorted(tuple(r.start) for r in slices.collect()), [("order", np.int64), ("code", np.int64)])
+    shared = spark.sparkContext.broadcast(starts)
+
+    @F.arrow_udf("struct<part: int, starts: boolean>")
+    def place_of(order: pa.Array, code: pa.Array) -> pa.Array:
+        own = np.empty(len(order), shared.value.dtype)
+        own["order"], own["code"] = order.to_numpy(), code.to_numpy()
+        part = np.searchsorted(shared.value, own, side="right") - 1
+        return pa.StructArray.from_arrays([pa.array(part.astype(np.int32)), pa.array(shared.value[part] == own)],
+                                          ["part", "starts"])
 
     parts = max(1, len(starts))
-    own = F.struct(F.col("part"), F.lit(False).alias("last"))
-    before = F.struct(F.pmod(F.col("part") - 1, F.lit(parts)).alias("part"), F.lit(True).alias("last"))
-    places = F.when(F.col("order").isin(starts), F.array(own, before)).otherwise(F.array(own))
-    placed = rows.withColumn("part", part_of("order")).select("*", F.explode(places).alias("place"))
-    return (placed.select("place.*", "order", "doc_id", "text").repartitionById(parts, F.col("part"))
-            .sortWithinPartitions("last", "order", F.xxhash64("text")).select("last", "doc_id", "text"))
+    own = F.struct(F.col("at.part").alias("part"), F.lit(False).alias("last"))
+    before = F.struct(F.pmod(F.col("at.part") - 1, F.lit(parts)).alias("part"), F.lit(True).alias("last"))
+    places = F.when(F.col("at.starts"), F.array(own, before)).otherwise(F.array(own))
+    placed = rows.withColumn("at", place_of("order", "code")).select("*", F.explode(places).alias("place"))
+    return (placed.select("place.*", "order", "code", "doc_id", "text").repartitionById(parts, F.col("part"))
+            .sortWithinPartitions("last", "order", "code").select("last", "doc_id", "text"))
 
 
 def edited(text: str, other: str) -> str:

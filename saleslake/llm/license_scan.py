@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
@@ -80,7 +81,10 @@ class NoticeSearch:
                     place = notice.phrase, hit.start()
                     if place not in found or edits < found[place][1]:
                         found[place] = notice, edits
-        return [{"phrase": phrase, "label": notice.label, "word": text.count(" ", 0, start), "edits": edits,
+        if not found:
+            return []
+        blanks = np.flatnonzero(np.frombuffer(text.encode("utf-32-le"), np.uint32) == ord(" "))
+        return [{"phrase": phrase, "label": notice.label, "word": int(np.searchsorted(blanks, start)), "edits": edits,
                  "likeness": 1 - edits / len(phrase)} for (phrase, start), (notice, edits) in sorted(found.items())]
 
 

@@ -202,7 +202,7 @@ def _set_links(sets: DataFrame, docs: DataFrame, doc_id: str, text: str, shingle
 
 
 def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 5, likeness: int = 80,
-                   block: int = 4_000, pivots: int = 200) -> DataFrame:
+                   block: int = 1_000, pivots: int = 200) -> DataFrame:
     """(``doc_id``, ``n_shingles``, ``component_id``, ``kept``) of every row.
 
     ``component_id`` is the smallest id that links lead to from the row, and ``kept`` marks the

@@ -83,6 +83,8 @@ def _join_sources(rows: DataFrame, sources: DataFrame) -> DataFrame:
 def mixing_plan(sized: DataFrame, emphasis: float = 0.5, most: float = 3.0) -> DataFrame:
     """One row per source: its size, target, mean fullness and the last rank taken (``cut``).
 
+    Repeated rows share a rank.  ``at_cut`` of the rows with the last rank are taken, null if all are.
+
     ``sized`` has ``source``, ``size`` and ``draw`` of every document and is read more than once.
     """
     sizes = sized.groupBy("source").agg(
@@ -102,23 +104,45 @@ def mixing_plan(sized: DataFrame, emphasis: float = 0.5, most: float = 3.0) -> D
     room = materialise(
         _join_sources(_join_sources(targets, certain), starts)
         .select("source", (F.col("start") + F.col("target") - F.col("certain")).alias("end")), "source-room")
-    cuts = (_join_sources(ranked, room).where(F.col("before") + F.col("size") / 2 <= F.col("end"))
-            .groupBy("source").agg(F.max("rank").alias("cut")))
+    fits = F.col("before") + F.col("size") / 2 <= F.col("end")
+    per_rank = (_join_sources(ranked, room).groupBy("source", "rank")
+                .agg(F.count_if(fits).alias("taken"), F.count(F.lit(1)).alias("n")).where("taken > 0"))
+    last = F.max(F.struct("rank", F.when(F.col("taken") < F.col("n"), F.col("taken")).alias("at_cut")))
+    cuts = per_rank.groupBy("source").agg(last.alias("last")).select("source", F.col("last.rank").alias("cut"), "last.at_cut")
     return materialise(_join_sources(targets, cuts), "mixing-plan")
 
 
 def with_copies(rows: DataFrame, plan: DataFrame, emphasis: float = 0.5, most: float = 3.0) -> DataFrame:
     """Adds ``copies``, how often the mix takes each row, and its source's size and target."""
     drawn = _expected(_join_sources(rows, plan), emphasis, most)
+    shared = F.coalesce((F.col("rank") == F.col("cut")) & F.col("at_cut").isNotNull(), F.lit(False))
     extra = F.coalesce(F.col("rank") <= F.col("cut"), F.lit(False)).cast("bigint")
-    return drawn.withColumn("copies", F.col("copies") + extra).drop("rank", "cut", "fullness")
+    taken = drawn.withColumn("copies", F.col("copies") + extra)
+    if not plan.where("at_cut IS NOT NULL").isEmpty():
+        taken = taken.where(~shared).union(_some_of_equals(drawn.where(shared)))
+    return taken.drop("rank", "cut", "at_cut", "fullness")
+
+
+def _some_of_equals(rows: DataFrame, part: int = 1000) -> DataFrame:
+    """Rows that repeat each other at the last rank, ``at_cut`` of each source's with a copy more.
+
+    Which ones doesn't matter, so the rows are counted and then made again, in parts that are spread out.
+    """
+    groups = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("source").orderBy(F.xxhash64(*rows.columns)).rowsBetween(Window.unboundedPreceding, -1)
+    first = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n") - 1, F.lit(part).cast("bigint")))
+    parts = groups.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0))).withColumn("first", first)
+    number = F.explode(F.sequence("first", F.least(F.col("first") + part, F.col("n")) - 1))
+    made = parts.repartition("source", "first").withColumn("number", number)
+    extra = (F.col("before") + F.col("number") < F.col("at_cut")).cast("bigint")
+    return made.withColumn("copies", F.col("copies") + extra).select(*rows.columns)
 
 
 def mix_sizes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
     """What the mix takes of every row: (``doc_id``, ``size``, ``source_size``, ``target``, ``taken``), in words.
 
-    Null and empty texts have size 0; a null source is a source of its own; rows that repeat
-    another one exactly share its draw.  No document is taken more than three times.
+    Null and empty texts have size 0; a null source is a source of its own.  Of rows that repeat
+    each other, as many are taken as the target needs.  No document is taken more than three times.
     """
     sized = materialise(docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"),
                                     n_words(text).alias("size"), uniform_draw(doc_id, text).alias("draw")), "sizes")

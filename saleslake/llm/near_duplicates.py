@@ -23,6 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from saleslake.llm.url_filter import blocked_bloom, possibly_listed
 from saleslake.llm.words import each, packed, spaced_words, utf8
 from saleslake.operators.ordered import materialise
 
@@ -52,15 +53,12 @@ def _unsigned(column: pa.Array) -> np.ndarray:
     return column.to_numpy(zero_copy_only=False).view(np.uint64)
 
 
-class _Side:
-    """Sorted distinct fingerprints as a trie: a node is a range of positions that share their leading bits."""
+def _middles(values: np.ndarray, low: np.ndarray, bit: int) -> np.ndarray:
+    """Where ``bit`` turns to one in the nodes of the trie that begin at ``low``.
 
-    def __init__(self, values: np.ndarray):
-        self.values = values
-
-    def zeros_before(self, bit: int) -> np.ndarray:
-        zero = (self.values >> np.uint64(bit)) & np.uint64(1) == 0
-        return np.concatenate([[0], np.cumsum(zero)])
+    ``values`` are sorted and distinct: a node is a range of positions that share their leading bits.
+    """
+    return np.searchsorted(values, (values[low] >> np.uint64(bit) | np.uint64(1)) << np.uint64(bit))
 
 
 def close_pairs(left: np.ndarray, right: np.ndarray, budget: int,
@@ -71,7 +69,6 @@ def close_pairs(left: np.ndarray, right: np.ndarray, budget: int,
     bounds the node pairs held at a time: larger sets are walked part by part, depth first.
     """
     same = right is left
-    sides = _Side(left), _Side(right)
     stack = [(BITS - 1, np.array([[0], [len(left)], [0], [len(right)], [budget]]))] if len(left) and len(right) else []
     while stack:
         bit, pairs = stack.pop()
@@ -89,9 +86,7 @@ def close_pairs(left: np.ndarray, right: np.ndarray, budget: int,
             stack += [(bit, part) for part in np.array_split(pairs, -(-pairs.shape[1] // most), axis=1)]
             continue
         a_low, a_high, b_low, b_high, spare = pairs
-        zeros = [side.zeros_before(bit) for side in sides]
-        a_mid = a_low + zeros[0][a_high] - zeros[0][a_low]
-        b_mid = b_low + zeros[1][b_high] - zeros[1][b_low]
+        a_mid, b_mid = _middles(left, a_low, bit), _middles(right, b_low, bit)
         children = []
         for a_from, a_to, b_from, b_to, cost in ((a_low, a_mid, b_low, b_mid, 0), (a_mid, a_high, b_mid, b_high, 0),
                                                  (a_low, a_mid, b_mid, b_high, 1), (a_mid, a_high, b_low, b_mid, 1)):
@@ -240,15 +235,23 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
                          max_bits: int = 2) -> DataFrame:
     """``docs`` with one row of each group of near-duplicates, that with the smallest id.
 
-    Unlike texts that share an id are groups of their own, and each keeps a row.
+    Unlike texts that share an id are groups of their own, and each keeps a row.  Of unlike
+    rows with the same id and fingerprint, the smallest stays.  Only rows that share their
+    place with others or may be dropped are shuffled; a Bloom filter lets all others pass.
     """
     key = F.coalesce(F.col(doc_id).cast("string"), F.lit(""))
     marked = materialise(docs.select(packed(docs).alias("row"), F.col(doc_id).alias("id"), key.alias("key"),
                                      fingerprint(text, shingle).alias("fingerprint")), "marked")
-    groups = _fingerprint_groups(marked, max_bits)
+    groups = _fingerprint_groups(marked.select("id", "fingerprint"), max_bits)
     kept = (groups.where(F.col("first_id").eqNullSafe(F.col("component_id")))
             .groupBy("label", F.coalesce(F.col("component_id").cast("string"), F.lit("")).alias("key"))
-            .agg(F.min("fingerprint").alias("fingerprint")).drop("label"))
-    rows = (marked.join(kept, ["fingerprint", "key"])  # repeated rows share both: the first stays
-            .groupBy("fingerprint", "key").agg(F.first("row").alias("row")))
-    return rows.select("row.*")
+            .agg(F.min("fingerprint").alias("fingerprint")).select("fingerprint", "key", F.lit(True).alias("kept")))
+    places = materialise(marked.groupBy("fingerprint", "key").agg(F.count(F.lit(1)).alias("n"))
+                         .join(kept, ["fingerprint", "key"], "left").where("n > 1 OR kept IS NULL"), "crowded-places")
+    code = F.xxhash64("fingerprint", "key")
+    crowded = F.get(possibly_listed(docs.sparkSession, blocked_bloom(places.select(code)))(F.array(code)), F.lit(0))
+    rows = marked.withColumn("crowded", crowded)
+    listed = places.select("fingerprint", "key", F.coalesce("kept", F.lit(False)).alias("kept"))
+    rest = (rows.where("crowded").join(listed, ["fingerprint", "key"], "left").where("coalesce(kept, true)")
+            .groupBy("fingerprint", "key").agg(F.min("row").alias("row")))
+    return rows.where("NOT crowded").select("row.*").union(rest.select("row.*"))

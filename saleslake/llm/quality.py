@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saleslake.llm.words import each, held_out, utf8
@@ -117,22 +117,25 @@ def fit_attention(texts: list[bytes | None], labels: list[int], hidden: int = 16
     return model
 
 
-def training_rows(docs: DataFrame, labels: DataFrame, label: str, most: int, longest: int = 100_000,
+def training_rows(docs: DataFrame, labels: DataFrame, label: str, most: int, longest: int = 100_000, most_bytes: int = 200_000_000,
                   doc_id: str = "doc_id", text: str = "text") -> tuple[list[bytes | None], list[int]]:
     """Texts and labels of at most ``most`` labelled documents outside the held-out ones.
 
     The sample is the same for the same rows.  ``longest`` (bytes) leaves overlong texts out
-    of the training sample, so that what the driver holds is bounded; they are scored like
-    all others.  Unlabelled rows and null ids are no training rows.
+    of the training sample, and of long samples only as many rows are used as ``most_bytes``
+    holds, so that what the driver holds is bounded; all documents are scored alike.  Unlabelled rows and null ids are no training rows.
     """
     known = labels.where(F.col(label).isNotNull() & F.col(doc_id).isNotNull() & ~held_out(doc_id)).select(
         F.col(doc_id).alias("id"), F.col(label).cast("int").alias("label"))
     known = known.join(docs.select(F.col(doc_id).alias("id")), "id", "left_semi")
     chosen = known.orderBy(F.xxhash64("id"), "id", "label").limit(most)
+    order = [F.xxhash64("id"), F.col("id"), F.col("label"), F.col("text")]
+    held = F.sum(F.coalesce(F.length("text"), F.lit(0))).over(
+        Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))  # at most ``most`` rows
     rows = (docs.select(F.col(doc_id).alias("id"), utf8(text).alias("text"))
             .join(F.broadcast(chosen), "id")  # at most ``most`` ids
             .where(F.coalesce(F.length("text"), F.lit(0)) <= longest)
-            .orderBy(F.xxhash64("id"), "id", "label", "text").limit(most).collect())
+            .orderBy(*order).limit(most).withColumn("held", held).where(F.col("held") <= most_bytes).collect())
     return [None if r.text is None else bytes(r.text) for r in rows], [r.label for r in rows]
 
 

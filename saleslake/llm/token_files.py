@@ -14,12 +14,13 @@ Spark can write to will do and a failed task leaves nothing behind.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
-from itertools import chain, islice
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -80,14 +81,19 @@ def unpack(words: np.ndarray, block_words: np.ndarray, first: int = 0, last: int
     return ids
 
 
-#: A full stop or comma that ends a word; it is always a token of its own.
-_STOP = re.compile(rb"[.,](?<=[a-z][.,])(?=\s)")
+#: A full stop or comma at the end of a word is always a token of its own.
+_STOPPED = "[a-z][.,]$"
 
 
 class _Numbers(dict):
-    """Numbers its keys in the order in which they are first asked for."""
+    """Numbers its keys in the order in which they are first asked for, and keeps those added last in ``new``."""
 
-    def __missing__(self, key: bytes) -> int:
+    def __init__(self, first: str):
+        super().__init__({first: 0})
+        self.new: list[str] = []
+
+    def __missing__(self, key: str) -> int:
+        self.new.append(key)
         self[key] = number = len(self)
         return number
 
@@ -96,11 +102,12 @@ class TextEncoder:
     """Encodes texts with a tokenizer given as JSON, each followed by ``end_id``.
 
     A tokenizer that ignores case and white space treats each run between white space on its
-    own.  The ids of such runs are remembered, since most runs recur; ``most`` bounds the
-    memory, as a full store is emptied.  Other tokenizers get the whole texts.
+    own.  The runs of a batch are numbered by Arrow, so that only distinct ones are looked up, and
+    the ids of runs seen before are remembered; ``most`` bounds the memory, as a full store is
+    emptied.  Other tokenizers get the whole texts.
     """
 
-    def __init__(self, tokenizer: str, end_id: int, most: int = 300_000):
+    def __init__(self, tokenizer: str, end_id: int, most: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
         from tokenizers import Tokenizer
         self.tokenizer, self.end_id, self.most = Tokenizer.from_str(tokenizer), end_id, most
@@ -108,40 +115,54 @@ class TextEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.numbers = _Numbers({b"": 0})  # stands for the end of a text
-        self.ids, self.ends = np.array([self.end_id], np.uint32), np.array([0, 1])
+        self.numbers, self.ids, self.ends = _Numbers(""), np.zeros(0, np.uint32), np.array([0, 0])
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _learn(self, runs: list[bytes]) -> None:
+    def _learn(self, runs: list[str]) -> None:
         """Encodes new runs as one text and deals its ids out by where each run ends."""
-        encoded = self.tokenizer.encode(b" ".join(runs).decode(), add_special_tokens=False)
-        ends = np.cumsum([len(run.decode()) + 1 for run in runs])
+        encoded = self.tokenizer.encode(" ".join(runs), add_special_tokens=False)
+        ends = np.cumsum([len(run) + 1 for run in runs])
         starts = np.fromiter((start for start, _ in encoded.offsets), np.int64)
         self.ends = np.append(self.ends, self.ends[-1] + np.searchsorted(starts, ends))
         self.ids = np.append(self.ids, np.array(encoded.ids, np.uint32))
 
-    def encode(self, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each has; null has the end id alone."""
+        texts = texts.cast(pa.string()).fill_null("")
         if not self.by_run:
-            parts = [[*self._ids((text or b"").decode()), self.end_id] for text in texts]
+            parts = [[*self._ids(text), self.end_id] for text in texts.to_pylist()]
             return np.array(list(chain.from_iterable(parts)), np.uint32), np.array([len(part) for part in parts])
+        special = pc.match_substring(texts, "<|")  # special tokens are written in one case only
+        runs = pc.ascii_split_whitespace(pc.if_else(special, texts, pc.ascii_lower(texts)))
+        coded = runs.flatten().dictionary_encode()
+        stopped = pc.match_substring_regex(coded.dictionary, _STOPPED)
+        words = pc.if_else(stopped, pc.utf8_slice_codeunits(coded.dictionary, 0, -1), coded.dictionary)
         if len(self.numbers) > self.most:
             self._forget()
-        known, runs = len(self.numbers), []
-        for text in texts:
-            text = text or b""
-            text = text if b"<|" in text else text.lower()  # special tokens are written in one case only
-            runs += _STOP.sub(rb" \g<0>", text).split()
-            runs.append(b"")
-        numbers = np.fromiter(map(self.numbers.__getitem__, runs), np.int64, len(runs))
-        if len(self.numbers) > known:
-            self._learn(list(islice(self.numbers, known, None)))
-        sizes = np.diff(self.ends)[numbers]
+        number = np.fromiter(map(self.numbers.__getitem__, words.to_numpy(zero_copy_only=False)), np.int64, len(words))
+        if self.numbers.new:
+            self._learn(self.numbers.new)
+            self.numbers.new = []
+
+        run, stopped = coded.indices.to_numpy(), stopped.to_numpy(zero_copy_only=False)
+        sizes = np.diff(self.ends)[number][run]
         ends = np.cumsum(sizes)
-        ids = self.ids[np.repeat(self.ends[numbers] - ends + sizes, sizes) + np.arange(ends[-1])]
-        return ids, np.diff(ends[numbers == 0], prepend=0)
+        ids = self.ids[np.repeat(self.ends[number][run] - ends + sizes, sizes) + np.arange(sizes.sum())]
+        stops = np.flatnonzero(stopped[run])
+        marks = np.where(pc.ends_with(coded.dictionary, ".").to_numpy(zero_copy_only=False), *map(self._ids, ".,"))[run[stops]]
+        edges = runs.offsets.to_numpy()
+        held = np.concatenate([[0], ends])[edges]  # ids of words before each text
+        ids = np.insert(ids, np.concatenate([ends[stops], held[1:]]),
+                        np.concatenate([marks, np.full(len(texts), self.end_id)]).astype(np.uint32))
+        return ids, np.diff(held) + np.diff(np.searchsorted(stops, edges)) + 1
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer: str, end_id: int) -> TextEncoder:
+    """One encoder for all tasks of a Python worker, so that the runs it knows serve the next task too."""
+    return TextEncoder(tokenizer, end_id)
 
 
 def _records(tokenizer, end_id: int):
@@ -153,12 +174,12 @@ def _records(tokenizer, end_id: int):
                                           ["shard", "first", "doc_ids", "lengths", "block_words", "words"])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, first = TextEncoder(tokenizer.value, end_id), 0
+        encoder, first = _encoder(tokenizer.value, end_id), 0
         for batch in batches:
             for start in range(0, batch.num_rows, RECORD_ROWS):
-                shards, doc_ids, texts = (column.to_pylist() for column in batch.slice(start, RECORD_ROWS).columns)
+                shards, doc_ids, texts = batch.slice(start, RECORD_ROWS).columns
                 ids, lengths = encoder.encode(texts)
-                yield record(shards[0], first, doc_ids, ids, lengths)
+                yield record(shards[0].as_py(), first, doc_ids.to_pylist(), ids, lengths)
                 first += len(ids)
     return encode
 

@@ -1,10 +1,12 @@
+import math
 import random
 
 import numpy as np
 import pytest
 
-from saleslake.llm.quality import AttentionClassifier, fit_attention, fit_quality, quality_score, training_rows
-from saleslake.llm.toxicity import fit_ftrl, fit_toxicity, toxicity_score
+from saleslake.llm.quality import (
+    PASSAGE, AttentionClassifier, fit_attention, fit_quality, passages, quality_score, training_rows)
+from saleslake.llm.toxicity import HASH_BITS, features, fit_ftrl, fit_toxicity, toxicity_score
 from saleslake.llm.words import held_out
 from tests.llm.corpora import documents, odd_texts, sentence
 
@@ -89,3 +91,48 @@ def test_without_labels(spark):
     scored = docs.select(quality_score(docs, fit_quality(docs, none)), toxicity_score(docs, fit_toxicity(docs, none)))
     assert {value for row in scored.collect() for value in row} == {0.5}
     assert docs.limit(0).select(quality_score(docs, fit_quality(docs.limit(0), none))).count() == 0
+
+
+def test_score_is_the_weighted_mean_of_all_passages():
+    model = AttentionClassifier.fresh(4, 3, 5)
+    for size in (0, 1, PASSAGE, 600 * PASSAGE + 3):  # the last one is encoded in two parts
+        text = (sentence(size, 1 + size // 3) + " " * size)[:size].encode()
+        rows = np.concatenate(list(passages(text))).astype(np.float64)
+        weights, encoded = [], []
+        for row in rows:
+            encoded.append(np.tanh(row @ model.encoder))
+            gate = 1 / (1 + np.exp(-(encoded[-1] @ model.gate)))
+            weights.append(math.exp(np.tanh(encoded[-1] @ model.content) * gate @ model.attention))
+        mean = sum(w * e for w, e in zip(weights, encoded)) / sum(weights)
+        assert model.score(text) == pytest.approx(1 / (1 + math.exp(-(mean @ model.output[:-1] + model.output[-1]))), abs=1e-4)
+
+
+def test_ftrl_updates_against_one_coordinate_at_a_time():
+    texts, _, rude = labelled(40)
+    model, order = fit_ftrl(texts, rude, passes=2, l1=0.5), np.random.default_rng(7)
+    bias, z, n = 1 << HASH_BITS, {}, {}
+
+    def weight(i):
+        gap = z.get(i, 0.0), 0.0 if i == bias else 0.5
+        return 0.0 if abs(gap[0]) <= gap[1] else -(gap[0] - math.copysign(gap[1], gap[0])) / (2 + math.sqrt(n[i]))
+
+    for _ in range(2):
+        for row in order.permutation(len(texts)):
+            own = [*set(features(texts[row]).tolist()), bias]
+            w = {i: weight(i) for i in own}
+            slope = 1 / (1 + math.exp(-sum(w.values()))) - rude[row]
+            for i in own:
+                rate = math.sqrt(n.get(i, 0.0) + slope ** 2) - math.sqrt(n.get(i, 0.0))
+                z[i], n[i] = z.get(i, 0.0) + slope - rate * w[i], n.get(i, 0.0) + slope ** 2
+    wanted = {i: weight(i) for i in z if i != bias and weight(i)}
+    assert dict(zip(model.indices.tolist(), model.weights)) == pytest.approx(wanted)
+    assert model.bias == pytest.approx(weight(bias))
+
+
+def test_training_rows_are_bounded_in_bytes(spark):
+    texts, good, rude = labelled(80)
+    docs = documents(spark, [t.decode() for t in texts])
+    labels = spark.createDataFrame(list(zip(range(80), good, rude)), "doc_id bigint, quality int, toxic int")
+    every, _ = training_rows(docs, labels, "quality", 50)
+    some, marks = training_rows(docs, labels, "quality", 50, most_bytes=sum(map(len, every)) // 2)
+    assert 0 < len(some) == len(marks) < 50 and some == every[:len(some)]

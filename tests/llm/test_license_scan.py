@@ -1,5 +1,8 @@
+import random
 import re
 
+import regex
+
 from saleslake.llm.license_scan import LICENCE_NAMES, NoticeSearch, NOTICES, licences
 from tests.llm.corpora import documents, odd_texts, rows_by_id, sentence
 from tests.llm.test_decontamination import plain_words
@@ -48,3 +51,25 @@ def test_given_tables(spark, sf001):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
     assert any(re.search("(?i)license", text or "") for text in texts.values())
     check(texts, rows_by_id(licence_labels(spark, sf001)))
+
+
+def test_seeds_lose_no_fuzzy_notice():
+    """Against matching every notice at every place of made-up texts with altered notices."""
+    draw, labels = random.Random(6), 0
+    plain = [(n, regex.compile(f" (?:{regex.escape(n.phrase)}){{e<={n.edits}}} ")) for n in NOTICES]
+    for _ in range(300):
+        phrase = list(draw.choice(NOTICES).phrase)
+        for _ in range(draw.randint(0, 4)):
+            at = draw.randrange(len(phrase))
+            phrase[at:at + draw.randint(0, 1)] = draw.choice(["", "x", " ", "e"])
+        words = f"{sentence(draw.randrange(999), 8)} {''.join(phrase)} {sentence(draw.randrange(999), 8)}".split()
+        text = f" {' '.join(words)} "
+        wanted = {n.label for n, match in plain if match.search(text)}
+        assert {n["label"] for n in NoticeSearch(NOTICES).find([w.encode() for w in words])} == wanted
+        labels += len(wanted)
+    assert labels > 100
+
+
+def test_words_of_many_notices():
+    words = [w.encode() for w in ("x mit license é " * 3000).split()]
+    assert [n["word"] for n in NoticeSearch(LICENCE_NAMES).find(words)] == list(range(1, 12_000, 4))

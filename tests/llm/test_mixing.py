@@ -1,8 +1,9 @@
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from saleslake.llm.mixing import mix, mix_sizes
+from saleslake.llm.mixing import mix, mix_sizes, uniform_draw
 from tests.llm.corpora import documents, odd_texts, sentence
 
 
@@ -84,3 +85,50 @@ def test_given_tables(spark, sf001):
     assert sorted(docs) == list(range(len(docs)))
     check([docs[i].text for i in range(len(docs))], [docs[i].source for i in range(len(docs))],
           source_mix(spark, sf001).collect())
+
+
+def plain_selection(rows):
+    """Words taken of each (id, source, size, draw), one source after another in order of the Pareto ranks."""
+    totals, taken = Counter(), {}
+    for _, source, size, _ in rows:
+        totals[source] += size
+    for source, target in plain_targets(totals).items():
+        own = [(i, size, draw) for i, s, size, draw in rows if s == source]
+        total, room, ranked = totals[source], target, []
+        mean = sum(n * n / (n + 256) for _, n, _ in own) / total
+        for i, size, draw in own:
+            lean = 0.5 * (size / (size + 256) - mean) * min(target / total, 3 - target / total)
+            expected = max(0, min(3, target / total + lean))
+            copies, chance = int(expected), expected - int(expected)
+            taken[i] = copies * size
+            room -= copies * size
+            if chance:
+                ranked.append((draw / (1 - draw) * (1 - chance) / chance, i, size))
+        before = 0
+        for _, i, size in sorted(ranked):
+            if before + size / 2 > room:
+                break
+            taken[i] += size
+            before += size
+    return taken
+
+
+def test_selection_takes_the_first_ranks(spark):
+    texts = [sentence(i, 5 + i * 13 % 400) for i in range(150)]
+    docs = documents(spark, texts, ["a", "b", "b"] * 50)
+    rows = [(r.doc_id, r.source, len(r.text.split()), r.draw)
+            for r in docs.select("doc_id", "source", "text", uniform_draw("doc_id", "text").alias("draw")).collect()]
+    assert {r.doc_id: r.taken for r in mix_sizes(docs).collect()} == plain_selection(rows)
+
+
+def test_repeated_rows_come_as_near_the_target_as_others(spark):
+    texts, sources = [sentence(1, 50)] * 200 + [sentence(i, 50) for i in range(2, 102)], ["a"] * 200 + ["b"] * 100
+    docs = documents(spark, texts, sources, ids=[7] * 200 + list(range(8, 108)))
+    rows = mix_sizes(docs).collect()
+    target = {r.source_size: r.target for r in rows}[10_000]
+    assert abs(sum(r.taken for r in rows if r.source_size == 10_000) - target) <= 25
+    assert len(rows) == 300 and {r.size for r in rows} == {50}
+    assert sorted(mix_sizes(docs.repartition(3)).collect()) == sorted(rows)
+    mixed = mix(docs).groupBy("source").agg(F.count("*").alias("n")).collect()
+    assert {r.source: 50 * r.n for r in mixed} == {
+        s: sum(r.taken for r in rows if r.source_size == n) for s, n in (("a", 10_000), ("b", 5_000))}

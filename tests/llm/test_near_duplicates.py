@@ -3,6 +3,7 @@ import random
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from saleslake.llm.near_duplicates import (
     close_pairs, component_labels, drop_near_duplicates, fingerprint_links, near_duplicate_groups)
@@ -112,3 +113,9 @@ def test_given_tables(spark, sf001):
     wanted = plain_groups(prints)
     for row in duplicate_groups(spark, sf001).collect():
         assert (row.fingerprint, row.component_id) == (f"{prints[row.doc_id]:016x}", wanted[row.doc_id])
+
+
+def test_of_unlike_rows_with_one_id_and_fingerprint_the_smallest_stays(spark):
+    docs = documents(spark, ["b a", "B  a", "b a ", "c d e f"], ids=[5, 5, 5, 6])
+    for order in (docs, docs.orderBy("text"), docs.orderBy(F.desc("text"))):
+        assert sorted(r.text for r in drop_near_duplicates(order.coalesce(1)).collect()) == ["B  a", "c d e f"]

@@ -2,6 +2,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -30,12 +31,12 @@ def test_encoder_gives_the_tokenizer_s_ids(name):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
         content = file.read()
     plain, texts = Tokenizer.from_str(content), [
-        *odd_texts()[1:8], "A\x0bB c\x0cD\x85x\xa0y z", "dog's 's ' s I'LL", "é ́x", "x.'s, y.. z., ,",
+        *odd_texts()[1:8], "A\x0bB c\x0cD\x85x\xa0y z", "dog's 's ' s I'LL", "é ́x", "x.'s, y.. z., , a. b, é. 1. a",
         "<|endoftext|>hi <|endoftext|> <|ENDOFTEXT|>", "\x1ca\x1fb  \r\n c", "ΣΑΣ Σ", sentence(4, 300)]
     for most in (300_000, 10):
         encoder = TextEncoder(content, 1, most)
         for _ in range(2):
-            ids, lengths = encoder.encode([text.encode() for text in texts])
+            ids, lengths = encoder.encode(pa.array([text.encode() for text in texts]))
             found = [part.tolist() for part in np.split(ids, np.cumsum(lengths))[:-1]]
             assert found == [[*plain.encode(text, add_special_tokens=False).ids, 1] for text in texts]
 
