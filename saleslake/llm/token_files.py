@@ -38,9 +38,16 @@ RECORD = ("shard int, first bigint, doc_ids array<bigint>, lengths array<bigint>
 def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Simple-8b words of ``ids`` and the position of each block's first word, then the number of words."""
     ids, n = ids.astype(np.uint64), len(ids)
-    selector = np.zeros(n, np.int8)
-    narrow = np.arange(n)
-    for number, count in reversed(list(enumerate(COUNTS, start=1))):  # from the widest ids to the narrowest
+    selector, narrow = np.zeros(n, np.int8), np.arange(n)
+    widths = list(reversed(list(enumerate(COUNTS, start=1))))  # from the widest ids to the narrowest
+    common = [(number, count) for number, count in widths if n and int(ids.max()) >> (60 // count) == 0]
+    if common:  # widths that hold all ids; near the end of a block, fewer ids are left for a word
+        ends = np.append(np.arange(BLOCK, n, BLOCK), n)
+        selector[:] = common[-1][0]
+        for left in range(1, common[-1][1]):
+            number = next(number for number, count in reversed(common) if count <= left)
+            selector[ends[(ends - 1) % BLOCK + 1 >= left] - left] = number
+    for number, count in widths[len(common):]:
         narrow = narrow[ids[narrow] >> np.uint64(60 // count) == 0]
         first = narrow[:len(narrow) - count + 1] if len(narrow) >= count else narrow[:0]
         fits = first[(narrow[count - 1:] - first == count - 1) & (first % BLOCK <= BLOCK - count)] if len(first) else first
@@ -82,7 +89,7 @@ def unpack(words: np.ndarray, block_words: np.ndarray, first: int = 0, last: int
 
 
 #: A full stop or comma at the end of a word is always a token of its own.
-_STOPPED = "[a-z][.,]$"
+_STOPPED = "[a-zß-öø-ɏ][.,]$"
 
 
 class _Numbers(dict):
@@ -115,7 +122,7 @@ class TextEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.numbers, self.ids, self.ends = _Numbers(""), np.zeros(0, np.uint32), np.array([0, 0])
+        self.numbers, self.ids, self.ends = _Numbers(""), np.zeros(0, np.uint32), np.zeros(2, np.int32)
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -125,7 +132,7 @@ class TextEncoder:
         encoded = self.tokenizer.encode(" ".join(runs), add_special_tokens=False)
         ends = np.cumsum([len(run) + 1 for run in runs])
         starts = np.fromiter((start for start, _ in encoded.offsets), np.int64)
-        self.ends = np.append(self.ends, self.ends[-1] + np.searchsorted(starts, ends))
+        self.ends = np.append(self.ends, self.ends[-1] + np.searchsorted(starts, ends).astype(np.int32))
         self.ids = np.append(self.ids, np.array(encoded.ids, np.uint32))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -134,8 +141,10 @@ class TextEncoder:
         if not self.by_run:
             parts = [[*self._ids(text), self.end_id] for text in texts.to_pylist()]
             return np.array(list(chain.from_iterable(parts)), np.uint32), np.array([len(part) for part in parts])
-        special = pc.match_substring(texts, "<|")  # special tokens are written in one case only
-        runs = pc.ascii_split_whitespace(pc.if_else(special, texts, pc.ascii_lower(texts)))
+        lowered, special = pc.ascii_lower(texts), pc.match_substring(texts, "<|")
+        if pc.any(special).as_py():  # special tokens are written in one case only
+            lowered = pc.if_else(special, texts, lowered)
+        runs = pc.ascii_split_whitespace(lowered)
         coded = runs.flatten().dictionary_encode()
         stopped = pc.match_substring_regex(coded.dictionary, _STOPPED)
         words = pc.if_else(stopped, pc.utf8_slice_codeunits(coded.dictionary, 0, -1), coded.dictionary)
@@ -148,8 +157,8 @@ class TextEncoder:
 
         run, stopped = coded.indices.to_numpy(), stopped.to_numpy(zero_copy_only=False)
         sizes = np.diff(self.ends)[number][run]
-        ends = np.cumsum(sizes)
-        ids = self.ids[np.repeat(self.ends[number][run] - ends + sizes, sizes) + np.arange(sizes.sum())]
+        ends = np.cumsum(sizes, dtype=np.int32)
+        ids = self.ids[np.repeat(self.ends[number][run] - ends + sizes, sizes) + np.arange(sizes.sum(), dtype=np.int32)]
         stops = np.flatnonzero(stopped[run])
         marks = np.where(pc.ends_with(coded.dictionary, ".").to_numpy(zero_copy_only=False), *map(self._ids, ".,"))[run[stops]]
         edges = runs.offsets.to_numpy()
