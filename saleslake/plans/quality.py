@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saleslake.operators import dependencies as D
 from saleslake.operators import inserts as I
 from saleslake.operators import quality as Q
 from saleslake.sources import tables
@@ -83,3 +84,16 @@ def database_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [
         Q.column_profile(source.read(name)).select(F.lit(name).alias("table_name"), "*")
         for name in names if source.has(name)], none)
+
+
+def column_dependencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which sales columns determine others, and how many rows break each such rule."""
+    return D.column_dependencies(tables.sales(spark, tables_dir))
+
+
+def source_candidate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every smallest set of columns that identifies the rows of each table of the source database."""
+    source = FolderSource(spark, tables_dir, files=EXPORTED_AS)
+    names = sorted(r.table_name for r in source_table_list(source.catalog()).collect())
+    found = [(name, *key) for name in names if source.has(name) for key in D.key_report(source.read(name))]
+    return spark.createDataFrame(found, "table_name string, key_columns string, n_columns int, n_null_rows bigint")

@@ -13,6 +13,8 @@ stops and restarts.
 * :func:`watermarked_daily_trend` bounds its state with a watermark on the sale
   day: a day is emitted once, in ``append`` mode, when the watermark passes it,
   and rows for days already behind the watermark are dropped.
+* :func:`trend_corrections` tells, once a load day is over, which published sale days it
+  changed and by how much.
 * :func:`records_ingest` types JSON Lines exports exactly as the batch import does
   and appends typed rows and the quarantine per batch.
 * :func:`snapshot_trigger_marts` watches object-store listings for new
@@ -28,7 +30,7 @@ import datetime as dt
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -37,7 +39,7 @@ from saleslake.plans.loads import RECORD_COLUMNS, TYPED, type_records
 from saleslake.plans.pipeline import publish_marts
 from saleslake.plans.publishing import read_manifests
 from saleslake.schema import INSERTS_SCHEMA, LAKE_OBJECTS_SCHEMA, PRICE_TYPE, RECORDS_SCHEMA
-from saleslake.sources import lake
+from saleslake.sources import fs, lake
 
 BATCH = "batch"
 SALES_SNAPSHOT_KEY = r"^raw/([0-9]{4}-[0-9]{2}-[0-9]{2})/sales\.csv\z"
@@ -159,6 +161,54 @@ def watermarked_daily_trend(spark: SparkSession, landing: str, checkpoint: str,
                   "watermarked_daily_trend")
 
 
+def trend_corrections(spark: SparkSession, landing: str, checkpoint: str, out: str, files_per_batch: int = 1,
+                      available_now: bool = True) -> StreamingQuery:
+    """How each load day changes the revenue and rows published per sale day.
+
+    A load day closes when a row of a later one arrives: its date is the event time, and the watermark
+    follows without delay.  Closed days leave the state once, in ``append`` mode.  The sink adds
+    them to the totals of their sale days, which are stored with each batch; a replayed batch
+    starts from the totals before it and replaces its own folders.  Rows without a real sale day
+    close load days but count nowhere else.
+    """
+    load_day = F.timestamp_seconds(F.unix_date(F.to_date("loaded_at")) * F.lit(86_400).cast("bigint"))
+    landed = (_source(spark, landing, INSERTS_SCHEMA, files_per_batch)
+              .select(load_day.alias("load_day"), sale_day().alias("sale_date"), insert_revenue().alias("revenue"))
+              .withWatermark("load_day", "0 seconds"))
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("window.start") / 86_400).cast("int"))
+    closed = (landed.groupBy(F.window("load_day", "1 day"), "sale_date")
+              .agg(sum_revenue().alias("revenue"), F.count(F.lit(1)).alias("n"))
+              .select(day.alias("load_day"), "sale_date", "revenue", "n"))
+    totals_dir, kept = f"{out}/totals", "sale_date date, revenue_after decimal(31,2), rows_after bigint"
+
+    def correct(batch: DataFrame, batch_id: int) -> None:
+        own = batch.sparkSession
+        earlier = [int(name.partition("=")[2]) for name in fs.child_folders(own, totals_dir)
+                   if fs.is_complete(own, f"{totals_dir}/{name}")]
+        earlier = max((number for number in earlier if number < batch_id), default=None)
+        totals = own.createDataFrame([], kept) if earlier is None else own.read.schema(kept).parquet(
+            f"{totals_dir}/{BATCH}={earlier}")
+        so_far = Window.partitionBy("sale_date").orderBy("load_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        before = totals.select("sale_date", F.col("revenue_after").alias("base"), F.col("rows_after").alias("base_rows"))
+        counted = (batch.where(F.col("sale_date").isNotNull()).join(before, "sale_date", "left")
+                   .withColumn("revenue_after", (F.coalesce("base", F.lit(0)) + F.sum("revenue").over(so_far)).cast("decimal(31,2)"))
+                   .withColumn("rows_after", F.coalesce("base_rows", F.lit(0)) + F.sum("n").over(so_far)))
+        had_rows = F.col("rows_after") > F.col("n")
+        corrections = counted.select(
+            "load_day", "sale_date",
+            F.when(had_rows, F.col("revenue_after") - F.col("revenue")).cast("decimal(31,2)").alias("revenue_before"),
+            F.when(had_rows, F.col("rows_after") - F.col("n")).alias("rows_before"), "revenue_after", "rows_after")
+        path = f"{out}/corrections/{BATCH}={batch_id}"
+        corrections.write.mode("overwrite").parquet(path)
+        newest = (own.read.schema(corrections.schema).parquet(path).groupBy("sale_date")
+                  .agg(F.max(F.struct("load_day", "revenue_after", "rows_after")).alias("last"))
+                  .select("sale_date", "last.revenue_after", "last.rows_after"))
+        (totals.join(newest, "sale_date", "left_anti").unionByName(newest)
+         .coalesce(1).write.mode("overwrite").parquet(f"{totals_dir}/{BATCH}={batch_id}"))  # a row for each sale day
+
+    return _start(closed, correct, checkpoint, "append", available_now, "trend_corrections")
+
+
 # --------------------------------------------------------------------------- records stream
 
 def records_ingest(spark: SparkSession, landing: str, checkpoint: str, out: str,
