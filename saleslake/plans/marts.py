@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from saleslake.functions.revenue import with_revenue
 from saleslake.operators import marts as M
+from saleslake.operators.cube import large_groups
 from saleslake.schema import SALES_COLUMNS
 from saleslake.sources import tables
 
@@ -89,3 +90,8 @@ def top_products_per_region(spark: SparkSession, tables_dir: str, n: int = 10) -
 
 def distinct_products_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.distinct_products_by_region(_sales(spark, tables_dir))
+
+
+def sales_cube_large_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every combination of category, region, product and month with at least 1% of all sales rows."""
+    return large_groups(_sales(spark, tables_dir))

@@ -7,11 +7,11 @@ from __future__ import annotations
 
 import inspect
 
-from saleslake.plans import analytics, appends, history, incremental, lake, loads, marts, pipeline, quality, snapshots
+from saleslake.plans import analytics, appends, history, incremental, lake, loads, marts, pipeline, quality, restore, snapshots
 
 QUERIES = {
     name: job
-    for module in (analytics, appends, history, incremental, lake, loads, marts, pipeline, quality, snapshots)
+    for module in (analytics, appends, history, incremental, lake, loads, marts, pipeline, quality, restore, snapshots)
     for name, job in vars(module).items()
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
     and list(inspect.signature(job).parameters)[:2] == ["spark", "tables_dir"]
