@@ -1,11 +1,17 @@
 """Approximate, sampled and learned queries, checked against brute-force answers."""
 
 import math
+import statistics
+import unicodedata
 from collections import Counter, defaultdict
+from decimal import Decimal
 
 import pytest
 
-from saleslake.plans import analytics
+from saleslake.operators.sketches import sampled_revenue_by_category
+from saleslake.plans import analytics, quality
+from saleslake.schema import SALES_SCHEMA
+from saleslake.sources import tables
 from tests.helpers import duck
 
 
@@ -96,13 +102,49 @@ def test_forecast_covers_horizon(spark, folder):
     assert all(r.forecast_revenue is not None for r in rows)
 
 
-def test_sampled_revenue_is_plausible(spark, folder):
-    rows = analytics.sampled_revenue_by_category(spark, folder).collect()
-    assert rows and all(r.sampled_rows > 0 and r.standard_error >= 0 for r in rows)
-
-
-def test_price_anomalies_have_reasons(spark, folder):
-    rows = analytics.price_anomaly_rows(spark, folder).collect()
-    allowed = {"zero_price", "placeholder_price", "off_scale"}
-    assert all(r.reasons and set(r.reasons) <= allowed for r in rows)
-    assert any("zero_price" in r.reasons for r in rows)
+def test_sampled_revenue_is_unbiased_with_its_stated_error(spark):
+    """Over many samples of made-up sales, estimates centre on the exact revenue and spread as they state."""
+    rows = [(i, "p", "ab"[i % 2], 1 + i % 7, Decimal(i % 50), None, "r") for i in range(3000)]
+    sales = spark.createDataFrame(rows, SALES_SCHEMA).coalesce(1).cache()
+    exact = {c: float(sum(q * p for *_, k, q, p, _, _ in rows if k == c)) for c in "ab"}
+    runs = [{r.category: r for r in sampled_revenue_by_category(sales, 0.2, seed).collect()} for seed in range(40)]
+    for c in "ab":
+        estimates, errors = [run[c].estimated_revenue for run in runs], [run[c].standard_error for run in runs]
+        assert abs(statistics.mean(estimates) - exact[c]) < 4 * statistics.mean(errors) / math.sqrt(len(runs))
+        assert 0.6 < statistics.stdev(estimates) / statistics.mean(errors) < 1.5
+        assert all(run[c].estimated_rows == 5 * run[c].sampled_rows for run in runs)
+
+
+def test_price_anomalies_against_sorted_prices(spark, folder):
+    sales = [tuple(r) for r in tables.sales(spark, folder).collect()]
+    by_product, by_category = defaultdict(list), defaultdict(list)
+    for _, name, category, _, price, *_ in sales:
+        if price is not None:
+            by_product[name].append(price)
+            by_category[category].append(price)
+    wanted = Counter()
+    for row in sales:
+        _, name, category, _, price, *_ = row
+        if price is None:
+            continue
+        own = by_product[name] if name is not None and len(by_product[name]) >= 3 else by_category[category]
+        median = sorted(own)[(len(own) - 1) // 2] if own is by_product[name] or category is not None else None
+        ratio = float(price) / float(median) if median else None
+        reasons = (["zero_price"] * (price == 0) + ["placeholder_price"] * (price == Decimal("99999999.99"))
+                   + ["off_scale"] * bool(price > 0 and ratio is not None and (ratio >= 10 or ratio <= 0.1)))
+        if reasons:
+            wanted[row, tuple(reasons)] += 1
+    found = Counter((tuple(r)[:7], tuple(r.reasons)) for r in analytics.price_anomaly_rows(spark, folder).collect())
+    assert found == wanted and wanted
+
+
+def test_canonical_names_merge_all_spellings(spark, folder):
+    spellings, rows, revenue = defaultdict(set), Counter(), defaultdict(Decimal)
+    for r in tables.sales(spark, folder).where("product_name IS NOT NULL").collect():
+        name = " ".join(unicodedata.normalize("NFC", r.product_name).split()).lower()
+        spellings[name].add(r.product_name)
+        rows[name] += 1
+        revenue[name] += (r.quantity or 0) * (r.price or 0)
+    found = {r.canonical_name: tuple(r)[1:] for r in quality.product_name_canonical(spark, folder).collect()}
+    assert found == {name: (len(spellings[name]), rows[name], revenue[name]) for name in rows}
+    assert any(len(own) > 1 for own in spellings.values())
