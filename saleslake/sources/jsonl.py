@@ -9,7 +9,7 @@ malformed.  Every check is a built-in expression evaluated on executors.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from saleslake.schema import PRICE_TYPE, SALES_COLUMNS, SALES_SCHEMA
@@ -105,3 +105,58 @@ def parse_sales_records(df: DataFrame, line: str = "line") -> DataFrame:
         F.filter(F.array(*failures), lambda x: x.isNotNull()))
     helpers = ["_v", "_obj"] + [f"_k_{c}" for c in SALES_COLUMNS]
     return typed.select("*", reasons.alias("reasons")).drop(*helpers)
+
+
+def with_key_types(df: DataFrame, line: str = "line") -> DataFrame:
+    """Adds ``keys``: the sorted top-level keys (``json_key``) of a line that is one whole JSON
+    object, with the ``json_type`` of each.  Null for any other line.
+
+    A repeated key counts with its last value.  Every string in the line gets a leading ``s``
+    before the line is parsed as a map of texts, so that the first character of a text tells its
+    type.  An object with an unmarked key is put behind the line: text that follows the line's
+    own object keeps it from its place.
+    """
+    no_escaped_quote = F.replace(F.replace(F.col(line), F.lit(r"\\"), F.lit(r"\u005C")),
+                                 F.lit(r'\"'), F.lit(r"\u0022"))
+    marked = F.regexp_replace(no_escaped_quote, '"([^"]*)"', '"s$1"')
+    parsed = df.withColumn("_parsed", F.from_json(
+        F.concat(F.lit("["), marked, F.lit(',{"end":null}]')), "array<map<string,string>>",
+        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}))
+    whole = F.map_contains_key(F.get("_parsed", F.lit(1)), "end")
+    entries = parsed.withColumn("_entries", F.when(whole, F.map_entries(F.get("_parsed", F.lit(0)))))
+    names = F.reverse(F.transform("_entries", lambda entry: entry["key"]))
+    latest = F.filter("_entries", lambda entry, i: F.array_position(names, entry["key"]) == F.size("_entries") - i)
+
+    def described(entry: Column) -> Column:
+        start = F.left(entry["value"], F.lit(1))
+        kind = (F.when(start.isNull(), "null").when(start == "s", "string").when(start.isin("t", "f"), "boolean")
+                .when(start == "{", "object").when(start == "[", "array").otherwise("number"))
+        return F.struct(F.substring(entry["key"], 2, 1 << 30).alias("json_key"), kind.alias("json_type"))
+
+    return entries.withColumn("keys", F.array_sort(F.transform(latest, described))).drop("_parsed", "_entries")
+
+
+def key_changes(records: DataFrame) -> DataFrame:
+    """Per file, top-level key and JSON type: the lines that have it, and whether it is new, kept or
+    lost since the file before (``first`` in the first file).
+
+    Files follow each other by name.  A line delivered again (same ``line_id``) counts once.  Lines are counted by
+    their whole list of keys, of which there are few, before the lists are taken apart.
+    """
+    lines = with_key_types(records).select("source_file", "line_id", "keys").distinct()
+    counts = (lines.groupBy("source_file", "keys").agg(F.count(F.lit(1)).alias("n"))
+              .select("source_file", "n", F.inline("keys"))
+              .groupBy("source_file", "json_key", "json_type").agg(F.sum("n").alias("n")))
+    by_name = Window.orderBy("source_file")  # one row per file
+    files = records.select("source_file").distinct().select(
+        "source_file", F.lead("source_file").over(by_name).alias("next_file"),
+        F.lag("source_file").over(by_name).isNull().alias("is_first"))
+    seen = counts.join(files, "source_file")
+    here = seen.select("source_file", "json_key", "json_type", "is_first", F.col("n").alias("now"), F.lit(0).alias("before"))
+    after = seen.where("next_file IS NOT NULL").select(
+        F.col("next_file").alias("source_file"), "json_key", "json_type", F.lit(False).alias("is_first"),
+        F.lit(0).alias("now"), F.col("n").alias("before"))
+    change = (F.when(F.max("is_first"), "first").when(F.sum("before") == 0, "new")
+              .when(F.sum("now") == 0, "lost").otherwise("kept"))
+    return (here.unionByName(after).groupBy("source_file", "json_key", "json_type")
+            .agg(F.sum("now").alias("n_lines"), change.alias("change")))

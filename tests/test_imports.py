@@ -13,7 +13,7 @@ from saleslake.plans import appends, history
 from saleslake.plans.loads import type_records
 from saleslake.schema import INSERTS_SCHEMA, RECORDS_SCHEMA, SALES_COLUMNS, SALES_SCHEMA
 from saleslake.session import fresh_dir
-from saleslake.sources import tables
+from saleslake.sources import jsonl, tables
 from tests.helpers import rows_equal
 
 RECORDS = [
@@ -50,6 +50,33 @@ def test_records_against_written_out_rows(spark):
             assert {c: row[c] for c in SALES_COLUMNS if row[c] is not None} == wanted
 
 
+def test_keys_of_lines_against_written_out_types(spark):
+    escapes = '{"q": "' + '\\\\\\"' * 20_000 + '"}'
+    lines = {
+        '{"b": "5", "a": 5, "c": -1.5e3, "d": true, "e": null, "f": {"x": {"y": 1, "y": 2}}, "g": [{}], "h": ""}':
+            "a number, b string, c number, d boolean, e null, f object, g array, h string",
+        '{"a": "x", "b": 1, "a": [1]}': "a array, b number",
+        r'{"k\u0065y": "t", "a\"b\\": "{", "": false}': ' boolean, a"b\\ string, key string',
+        " {} ": "", escapes: "q string",
+        **dict.fromkeys(["", "null", "5", '"x"', "[]", '[{"a": 1}]', '{"a": 1} x', '{"a": 1}{"b": 2}', '{"a": 1}, {"b": 2}',
+                         '{"a": 1}] [', '{"a": 1}, {"end": null}]', '{"a": 1}}', '{"a": "', "{'a': 1}", '{"a": NaN}',
+                         '{"a": 1', '{"a": 1},', "{a: 1}"]),
+    }
+    rows = jsonl.with_key_types(spark.createDataFrame([(line,) for line in lines], "line string")).collect()
+    for row in rows:
+        found = None if row["keys"] is None else ", ".join(f"{k.json_key} {k.json_type}" for k in row["keys"])
+        assert found == lines[row.line], row.line[:80]
+
+
+def test_changes_of_keys_between_files(spark):
+    lines = [(1, "a", '{"id": 1}'), (1, "a", '{"id": 1}'), (2, "a", '{"id": 2, "promo": 1}'), (3, "b", "broken"),
+             (4, "c", '{"id": "4"}'), (5, "d", '{"id": "5"}')]
+    rows = jsonl.key_changes(spark.createDataFrame(lines, RECORDS_SCHEMA)).collect()
+    assert sorted(tuple(row) for row in rows) == [
+        ("a", "id", "number", 2, "first"), ("a", "promo", "number", 1, "first"), ("b", "id", "number", 0, "lost"),
+        ("b", "promo", "number", 0, "lost"), ("c", "id", "string", 1, "new"), ("d", "id", "string", 1, "kept")]
+
+
 def _line(batch, line, at, quantity=1):
     return (batch, line, at, "North", "2025-01-01", 1.5, quantity, "Tools", "Widget")
 
