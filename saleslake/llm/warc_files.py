@@ -6,6 +6,7 @@ differ are then shuffled and compared, so an intact copy costs one pass over its
 
 from __future__ import annotations
 
+import gzip
 import re
 from collections.abc import Iterator
 
@@ -24,7 +25,7 @@ _LENGTH = re.compile(rb"^Content-Length: *(\d+)\r?$", re.I | re.M)
 
 
 def write_warc(records: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z", records_per_file: int = 2000) -> str:
-    """Writes ``record_id`` (a URI) and ``block`` (bytes; null is written empty) as WARC 1.1 files.
+    """Writes ``record_id`` (a URI) and ``block`` (bytes; null is written empty) as gzipped WARC 1.1 files.
 
     A file is read as a whole later, so ``records_per_file`` bounds its size.
     """
@@ -34,15 +35,17 @@ def write_warc(records: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z"
                     F.length(block).cast("string"), F.lit("\r\n\r\n"))
     # The text writer copies bytes as they are; the line end is the one that closes a record.
     (records.select(F.concat(head.cast("binary"), block).cast("string").alias("value"))
-     .write.option("lineSep", _END.decode()).option("maxRecordsPerFile", records_per_file).text(path))
+     .write.option("lineSep", _END.decode()).option("maxRecordsPerFile", records_per_file)
+     .option("compression", "gzip").text(path))
     return path
 
 
 def records_in(content: bytes) -> Iterator[tuple[str, bytes]]:
-    """Record ids and blocks of one file.
+    """Record ids and blocks of one file, gzipped or not.
 
     A record whose head is unreadable is left out, and reading goes on at the next head.
     """
+    content = gzip.decompress(content) if content.startswith(b"\x1f\x8b") else content
     at = 0
     while 0 <= at < len(content):
         start = content.find(_END, at)
@@ -66,7 +69,7 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """The records (``record_id``, ``block``) of all uncompressed WARC files in a folder."""
+    """The records (``record_id``, ``block``) of all WARC files in a folder."""
     return (spark.read.format("binaryFile").load(path).select("content")
             .mapInArrow(_parse, "record_id string, block binary"))
 

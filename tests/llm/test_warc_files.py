@@ -1,5 +1,7 @@
 """WARC files read back, and damage that is planted in copies for the tests."""
 
+import gzip
+
 from saleslake.llm.warc_files import damaged_blocks, difference, read_warc, records_in, write_warc
 from saleslake.session import fresh_dir
 
@@ -24,7 +26,7 @@ def test_records_are_read_back(spark):
 def test_reading_goes_on_after_a_damaged_head(spark):
     files = spark.read.format("binaryFile").load(write_warc(_frame(spark, {f"urn:{i}": b"text" for i in range(4)}).coalesce(1),
                                                             fresh_dir(spark, "warc")))
-    content = bytes(files.first().content)
+    content = gzip.decompress(files.first().content)
     assert [name for name, _ in records_in(content)] == ["urn:0", "urn:1", "urn:2", "urn:3"]
     for broken in (content.replace(b"<urn:1>", b"#urn:1>"), content.replace(b"text", b"tex", 2).replace(b"tex", b"text", 1)):
         assert [name for name, _ in records_in(broken)] == ["urn:0", "urn:2", "urn:3"]
