@@ -30,3 +30,10 @@ def test_against_all_pairs(spark):
     found = sorted(tuple(r) for r in misspelt_names(df).collect())
     assert found == sorted(wanted) and len(found) > 30
     assert misspelt_names(df.limit(0)).count() == 0
+
+
+def test_forms_are_never_sent_whole_to_every_task(spark):
+    rows = [(f"lamp {i} " + "x" * 60, 1, Decimal(1)) for i in range(50)]
+    found = misspelt_names(spark.createDataFrame(rows, "canonical_name string, n_rows bigint, total_revenue decimal(31,2)"))
+    assert found.collect() == []
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
