@@ -144,19 +144,21 @@ def key_changes(records: DataFrame) -> DataFrame:
     their whole list of keys, of which there are few, before the lists are taken apart.
     """
     lines = with_key_types(records).select("source_file", "line_id", "keys").distinct()
+    # The outer form keeps a null row for lines without keys.  Without it the planner checks the size of every list
+    # ahead of the counts, and parses each line anew for every key to do so.
     counts = (lines.groupBy("source_file", "keys").agg(F.count(F.lit(1)).alias("n"))
-              .select("source_file", "n", F.inline("keys"))
+              .select("source_file", "n", F.inline_outer("keys")).where("json_key IS NOT NULL")
               .groupBy("source_file", "json_key", "json_type").agg(F.sum("n").alias("n")))
     by_name = Window.orderBy("source_file")  # one row per file
     files = records.select("source_file").distinct().select(
         "source_file", F.lead("source_file").over(by_name).alias("next_file"),
         F.lag("source_file").over(by_name).isNull().alias("is_first"))
-    seen = counts.join(files, "source_file")
-    here = seen.select("source_file", "json_key", "json_type", "is_first", F.col("n").alias("now"), F.lit(0).alias("before"))
-    after = seen.where("next_file IS NOT NULL").select(
-        F.col("next_file").alias("source_file"), "json_key", "json_type", F.lit(False).alias("is_first"),
-        F.lit(0).alias("now"), F.col("n").alias("before"))
+    here = F.struct("source_file", "is_first", F.col("n").alias("now"), F.lit(0).cast("bigint").alias("before"))
+    after = F.struct(F.col("next_file").alias("source_file"), F.lit(False).alias("is_first"),
+                     F.lit(0).cast("bigint").alias("now"), F.col("n").alias("before"))
+    sides = (counts.join(files, "source_file").select("json_key", "json_type", F.inline(F.array(here, after)))
+             .where("source_file IS NOT NULL"))
     change = (F.when(F.max("is_first"), "first").when(F.sum("before") == 0, "new")
               .when(F.sum("now") == 0, "lost").otherwise("kept"))
-    return (here.unionByName(after).groupBy("source_file", "json_key", "json_type")
+    return (sides.groupBy("source_file", "json_key", "json_type")
             .agg(F.sum("now").alias("n_lines"), change.alias("change")))

@@ -77,6 +77,11 @@ def test_changes_of_keys_between_files(spark):
         ("b", "promo", "number", 0, "lost"), ("c", "id", "string", 1, "new"), ("d", "id", "string", 1, "kept")]
 
 
+def test_lines_are_parsed_once_for_their_keys(spark):
+    changes = jsonl.key_changes(spark.createDataFrame([(1, "a", '{"id": 1}')], RECORDS_SCHEMA))
+    assert changes._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+
+
 def _line(batch, line, at, quantity=1):
     return (batch, line, at, "North", "2025-01-01", 1.5, quantity, "Tools", "Widget")
 
