@@ -83,5 +83,5 @@ def sales_history_all_tables(spark: SparkSession, tables_dir: str, root: str | N
     trend = (spark.read.schema(history.schema).parquet(f"{out}/history")
              .groupBy("source", F.trunc("sale_date", "month").alias("sale_month"))
              .agg(F.count(F.lit(1)).alias("n_rows"), sum_quantity().alias("total_quantity"), total.alias("total_revenue")))
-    csv_io.write_csv(trend.coalesce(1), f"{out}/monthly_trend.csv")  # a row for each table and month
+    csv_io.write_csv(trend.coalesce(1), f"{out}/monthly_trend.csv", compression="none")  # a row for each table and month
     return csv_io.read_csv(spark, f"{out}/monthly_trend.csv", trend.schema)

@@ -1,7 +1,10 @@
 """The files that tables are exported to."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
+from saleslake.plans import pipeline
 from saleslake.sources import csv as csv_io
 
 
@@ -13,3 +16,11 @@ def test_one_task_writes_csv_files_of_bounded_size(spark, tmp_path):
     df = spark.range(csv_io.ROWS_PER_FILE + 10).coalesce(1)
     stored = csv_io.read_csv(spark, csv_io.write_csv(df, f"{tmp_path}/rows"), df.schema)
     assert sorted(rows_by_file(stored)) == [10, csv_io.ROWS_PER_FILE]
+
+
+def test_snapshots_are_compressed(spark, tmp_path):
+    df = spark.range(1000).select("id", F.lit("one text for all rows").alias("text"))
+    pipeline.snapshot_table(df, str(tmp_path), "rows", dt.date(2025, 1, 10))
+    files = list((tmp_path / "raw/csv/rows/run_date=2025-01-10").glob("part-*"))
+    assert files and sum(file.stat().st_size for file in files) < 10_000
+    assert csv_io.read_csv(spark, f"{tmp_path}/raw/csv/rows", df.schema).select(*df.columns).exceptAll(df).isEmpty()
