@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from saleslake.schema import PRICE_TYPE, SALES_COLUMNS, SALES_SCHEMA
+from saleslake.sources.csv import ROWS_PER_FILE
 
 _INTEGRAL = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 _MS_PER_DAY = 86_400_000
@@ -21,8 +22,13 @@ _FIRST_DAY, _LAST_DAY = -719_162, 2_932_896  # 0001-01-01 and 9999-12-31 as days
 
 def write_json_records(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     """One JSON object per row; nulls written as explicit ``null``, dates as ``YYYY-MM-DD``,
-    decimals with their scale."""
-    (df.write.mode(mode).option("ignoreNullFields", "false")
+    decimals with their scale.
+
+    Every record repeats the column names, so the files are compressed.  A reader takes a compressed
+    file in one task; none holds more than ``ROWS_PER_FILE`` records.
+    """
+    (df.write.mode(mode).option("ignoreNullFields", "false").option("compression", "gzip")
+       .option("maxRecordsPerFile", ROWS_PER_FILE)
        .option("dateFormat", "yyyy-MM-dd").option("encoding", "UTF-8").json(path))
     return path
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from saleslake.plans import pipeline
 from saleslake.sources import csv as csv_io
+from saleslake.sources import jsonl
 
 
 def rows_by_file(stored):
@@ -24,3 +25,10 @@ def test_snapshots_are_compressed(spark, tmp_path):
     files = list((tmp_path / "raw/csv/rows/run_date=2025-01-10").glob("part-*"))
     assert files and sum(file.stat().st_size for file in files) < 10_000
     assert csv_io.read_csv(spark, f"{tmp_path}/raw/csv/rows", df.schema).select(*df.columns).exceptAll(df).isEmpty()
+
+
+def test_json_records_are_compressed_in_files_of_bounded_size(spark, tmp_path):
+    df = spark.range(jsonl.ROWS_PER_FILE + 10).coalesce(1)
+    stored = jsonl.read_json_records(spark, jsonl.write_json_records(df, f"{tmp_path}/rows"), df.schema)
+    assert sorted(rows_by_file(stored)) == [10, jsonl.ROWS_PER_FILE]
+    assert all(file.name.endswith(".json.gz") for file in (tmp_path / "rows").glob("part-*"))
