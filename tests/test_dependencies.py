@@ -8,7 +8,7 @@ from itertools import combinations
 
 import pytest
 
-from saleslake.operators.dependencies import candidate_keys, column_dependencies, key_report
+from saleslake.operators.dependencies import SINGLE, candidate_keys, coded, column_dependencies, key_report
 from saleslake.plans import quality
 from saleslake.sources import tables
 
@@ -78,3 +78,8 @@ def test_sales(spark, odd_dir):
 def test_every_source_table_has_a_key(spark, odd_dir):
     names = {r.table_name for r in quality.source_candidate_keys(spark, odd_dir).collect()}
     assert names == {"sales", "Sales_Archive", "web_sales", "sales_2023", "regions_ref"}
+
+
+def test_values_that_never_repeat_share_one_code(spark):
+    rows = coded(spark.range(100).selectExpr("id", "concat('t', id) AS text", "id % 2 AS half")).distinct().collect()
+    assert len(rows) == 2 and {(row.id, row.text) for row in rows} == {(SINGLE, SINGLE)}
