@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from saleslake.functions.parsing import length_violation
 from saleslake.functions.revenue import sum_quantity
+from saleslake.operators.ordered import with_repeats
 from saleslake.schema import SALES_COLUMNS, SALES_SCHEMA, TEXT_COLUMNS
 from saleslake.session import fresh_dir
 from saleslake.sources import csv as csv_io
@@ -23,14 +24,17 @@ def checked_rows(sales: DataFrame) -> DataFrame:
     """Every distinct sales row with the reasons why the declared table can't hold it.
 
     Reasons are ``null:COLUMN``, ``type:COLUMN`` (text over its declared length) and ``key:id``, where
-    different rows share an id; none of these is preferred to the others.
+    different rows share an id; none of these is preferred to the others.  Only rows whose id occurs
+    again are compared with others.
     """
-    distinct = sales.select(*SALES_COLUMNS).distinct()
+    rows = with_repeats(sales.select(*SALES_COLUMNS), "id")
     shared = F.count(F.lit(1)).over(Window.partitionBy("id")) > 1
+    compared = rows.where("repeats").select(*SALES_COLUMNS).distinct().withColumn("shared", shared)
+    distinct = rows.where("not repeats").withColumnRenamed("repeats", "shared").unionByName(compared)
     reasons = [F.when(F.col(c).isNull(), F.lit(f"null:{c}")) for c in SALES_COLUMNS]
     reasons += [F.when(length_violation(c), F.lit(f"type:{c}")) for c in TEXT_COLUMNS]
     reasons.append(F.when(F.col("id").isNotNull() & F.col("shared"), F.lit("key:id")))
-    return distinct.withColumn("shared", shared).withColumn("reasons", F.array_sort(F.array_compact(F.array(*reasons)))).drop("shared")
+    return distinct.withColumn("reasons", F.array_sort(F.array_compact(F.array(*reasons)))).drop("shared")
 
 
 def restore_sales(spark: SparkSession, sales: DataFrame, root: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import pytest
 
 from saleslake.operators import ordered, quality
+from saleslake.plans import restore
 from saleslake.schema import SALES_SCHEMA
 
 
@@ -32,3 +33,14 @@ def test_duplicates_are_found_however_many_repeat(spark, monkeypatch, limit):
     monkeypatch.setattr(ordered, "BROADCAST_BYTES", limit)
     rows = sales(spark, (1, "a", None, "1.00"), (1, "a", None, "1.00"), (1, "b", None, "1.00"))
     assert [(r.id, r.product_name, r.copies) for r in quality.exact_duplicate_rows(rows).collect()] == [(1, "a", 2)]
+
+
+@pytest.mark.parametrize("limit", [0, ordered.BROADCAST_BYTES])
+def test_rows_with_an_id_of_their_own_are_not_compared(spark, monkeypatch, limit):
+    monkeypatch.setattr(ordered, "BROADCAST_BYTES", limit)
+    rows = sales(spark, (1, "a", "c", "1.00"), (2, "a", "c", "1.00"), (2, "b", "c", "1.00"), (3, "a", "c", "1.00"),
+                 (3, "a", "c", "1.00"))
+    checked = restore.checked_rows(rows)
+    assert ("Union" in plan(checked)) == (limit > 0)
+    assert sorted((r.id, r.product_name, "key:id" in r.reasons) for r in checked.collect()) == [
+        (1, "a", False), (2, "a", True), (2, "b", True), (3, "a", False)]
