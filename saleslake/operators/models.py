@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saleslake.functions.text import canonical_label_udf
-from saleslake.operators.ordered import materialise
+from saleslake.operators.ordered import is_small, materialise
 from saleslake.schema import PRICE_TYPE
 
 
@@ -128,14 +128,16 @@ def price_anomaly_rows(sales: DataFrame, ratio: float = 10.0, min_rows: int = 3)
     product's median price, typical of a misplaced decimal point or extra
     digits).  Rows of products with fewer than ``min_rows`` priced rows, or without a name, are
     judged against the median of their category.
-    Medians come from mergeable quantile sketches, one per product, and are
-    joined back on the product name (AQE splits the hot product's partitions).
+    Medians come from mergeable quantile sketches, one per product.  They are stored, and sent
+    to the sales rows unless there are too many, so that a product with most of the rows stays spread.
     """
     priced = sales.where(F.col("price").isNotNull())
     median = F.percentile_approx("price", 0.5, 10_000).cast(PRICE_TYPE)
     products = priced.groupBy("product_name").agg(median.alias("product_median"), F.count(F.lit(1)).alias("priced_rows"))
     categories = priced.groupBy("category").agg(median.alias("category_median"))
     own = F.when(F.col("priced_rows") >= min_rows, F.col("product_median")).otherwise(F.col("category_median"))
+    medians = [materialise(products, "product-medians"), materialise(categories, "category-medians")]
+    products, categories = [F.broadcast(stored) if is_small(stored) else stored for stored in medians]
     joined = (priced.join(products, "product_name", "left").join(categories, "category", "left")
               .withColumn("median_price", own))
     rel = F.when(F.col("median_price") > 0, F.col("price").cast("double") / F.col("median_price").cast("double"))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from saleslake.operators import ordered, quality
+from saleslake.operators import models, ordered, quality
 from saleslake.plans import restore
 from saleslake.schema import SALES_SCHEMA
 
@@ -44,3 +44,10 @@ def test_rows_with_an_id_of_their_own_are_not_compared(spark, monkeypatch, limit
     assert ("Union" in plan(checked)) == (limit > 0)
     assert sorted((r.id, r.product_name, "key:id" in r.reasons) for r in checked.collect()) == [
         (1, "a", False), (2, "a", True), (2, "b", True), (3, "a", False)]
+
+
+def test_prices_are_judged_where_the_rows_are(spark):
+    rows = sales(spark, *[(i, "a", "c", "10.00") for i in range(5)], (9, "a", "c", "1000.00"), (10, None, None, "0.00"))
+    flagged = models.price_anomaly_rows(rows)
+    assert "hashpartitioning" not in plan(flagged)
+    assert sorted((r.id, *r.reasons) for r in flagged.collect()) == [(9, "off_scale"), (10, "zero_price")]
