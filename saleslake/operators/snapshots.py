@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 
 from saleslake.functions.parsing import parse_sales_text
 from saleslake.functions.revenue import revenue, sum_revenue
+from saleslake.operators.ordered import input_bytes
 from saleslake.schema import SALES_COLUMNS, VALUE_COLUMNS
 
+#: Snapshot files, in bytes, whose rows one task compares.
+BYTES_PER_TASK = 2 << 20
+
 
 def snapshot_dates(rows: DataFrame, date: str = "run_date") -> DataFrame:
     """Each distinct snapshot date with the previous one (``previous_date``)."""
@@ -111,16 +115,18 @@ def category_revenue_bridge(rows: DataFrame) -> DataFrame:
     """Per pair of consecutive snapshots and category: revenue on both dates, and what new,
     vanished and changed ids contribute to the difference.
 
-    Revenue is summed per id first; each sum is tagged with the comparisons its date takes part
-    in, so both sides of a pair meet in one aggregation.
+    Rows are first dealt by category and id over as many tasks as their files call for.  Each row is
+    then tagged with the comparisons its date takes part in, so both sides of a pair meet in one
+    aggregation, whose memory does not grow with the table.
     """
     parsed = parse_sales_text(rows).where((F.size("failed_columns") == 0) & F.col("t_category").isNotNull())
-    per_id = (parsed.groupBy("run_date", F.col("t_category").alias("category"), F.col("t_id").alias("id"))
-              .agg(sum_revenue(revenue("t_quantity", "t_price")).alias("revenue")))
-    sides = (per_id.join(_roles(rows), "run_date")
+    dealt = (parsed.select("run_date", F.col("t_category").alias("category"), F.col("t_id").alias("id"),
+                           F.coalesce(revenue("t_quantity", "t_price"), F.lit(0)).alias("revenue"))
+             .repartition(1 + input_bytes(rows) // BYTES_PER_TASK, "category", "id"))
+    sides = (dealt.join(_roles(rows), "run_date")
              .groupBy("pair_date", "previous_date", "category", "id")
-             .agg(F.max(F.when(F.col("now") == 1, F.col("revenue"))).alias("after"),
-                  F.max(F.when(F.col("before") == 1, F.col("revenue"))).alias("earlier")))
+             .agg(F.sum(F.when(F.col("now") == 1, F.col("revenue"))).alias("after"),
+                  F.sum(F.when(F.col("before") == 1, F.col("revenue"))).alias("earlier")))
     after, earlier = F.col("after"), F.col("earlier")
     return (sides.groupBy("pair_date", "previous_date", "category")
             .agg(sum_revenue("earlier").alias("revenue_before"), sum_revenue("after").alias("revenue_after"),

@@ -2,9 +2,10 @@
 
 import pytest
 
-from saleslake.operators import models, ordered, quality
+from saleslake.operators import models, ordered, quality, snapshots
 from saleslake.plans import restore
 from saleslake.schema import SALES_SCHEMA
+from saleslake.sources import tables
 
 
 def plan(df):
@@ -51,3 +52,8 @@ def test_prices_are_judged_where_the_rows_are(spark):
     flagged = models.price_anomaly_rows(rows)
     assert "hashpartitioning" not in plan(flagged)
     assert sorted((r.id, *r.reasons) for r in flagged.collect()) == [(9, "off_scale"), (10, "zero_price")]
+
+
+def test_compared_snapshot_rows_are_dealt_by_size(spark, sf001):
+    rows = tables.snapshots(spark, sf001)
+    assert "REPARTITION_BY_NUM" in plan(snapshots.category_revenue_bridge(rows))
