@@ -161,6 +161,18 @@ def watermarked_daily_trend(spark: SparkSession, landing: str, checkpoint: str,
                   "watermarked_daily_trend")
 
 
+def corrected_totals(totals: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The totals of each sale day after a batch of corrections, as one partition.
+
+    There is a row for each sale day, which is cheap to send to one task.  That task must not also do the
+    work before it (``coalesce``), since it would hold the buffers of all partitions at once.
+    """
+    newest = (corrections.groupBy("sale_date")
+              .agg(F.max(F.struct("load_day", "revenue_after", "rows_after")).alias("last"))
+              .select("sale_date", "last.revenue_after", "last.rows_after"))
+    return totals.join(newest, "sale_date", "left_anti").unionByName(newest).repartition(1)
+
+
 def trend_corrections(spark: SparkSession, landing: str, checkpoint: str, out: str, files_per_batch: int = 1,
                       available_now: bool = True) -> StreamingQuery:
     """How each load day changes the revenue and rows published per sale day.
@@ -200,11 +212,8 @@ def trend_corrections(spark: SparkSession, landing: str, checkpoint: str, out: s
             F.when(had_rows, F.col("rows_after") - F.col("n")).alias("rows_before"), "revenue_after", "rows_after")
         path = f"{out}/corrections/{BATCH}={batch_id}"
         corrections.write.mode("overwrite").parquet(path)
-        newest = (own.read.schema(corrections.schema).parquet(path).groupBy("sale_date")
-                  .agg(F.max(F.struct("load_day", "revenue_after", "rows_after")).alias("last"))
-                  .select("sale_date", "last.revenue_after", "last.rows_after"))
-        (totals.join(newest, "sale_date", "left_anti").unionByName(newest)
-         .coalesce(1).write.mode("overwrite").parquet(f"{totals_dir}/{BATCH}={batch_id}"))  # a row for each sale day
+        (corrected_totals(totals, own.read.schema(corrections.schema).parquet(path))
+         .write.mode("overwrite").parquet(f"{totals_dir}/{BATCH}={batch_id}"))
 
     return _start(closed, correct, checkpoint, "append", available_now, "trend_corrections")
 

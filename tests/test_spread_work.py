@@ -6,6 +6,7 @@ from saleslake.operators import models, ordered, quality, snapshots
 from saleslake.plans import restore
 from saleslake.schema import SALES_SCHEMA
 from saleslake.sources import tables
+from saleslake.streaming import jobs
 
 
 def plan(df):
@@ -57,3 +58,10 @@ def test_prices_are_judged_where_the_rows_are(spark):
 def test_compared_snapshot_rows_are_dealt_by_size(spark, sf001):
     rows = tables.snapshots(spark, sf001)
     assert "REPARTITION_BY_NUM" in plan(snapshots.category_revenue_bridge(rows))
+
+
+def test_stored_totals_are_not_computed_in_one_task(spark):
+    totals = spark.createDataFrame([], "sale_date date, revenue_after decimal(31,2), rows_after bigint")
+    corrections = spark.createDataFrame([], "load_day date, sale_date date, revenue_after decimal(31,2), rows_after bigint")
+    written = jobs.corrected_totals(totals, corrections)
+    assert "Coalesce" not in plan(written) and written.rdd.getNumPartitions() == 1
