@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from saleslake.operators.ordered import ordered_scan
+from saleslake.operators.ordered import materialise, ordered_scan
 from saleslake.schema import PRICE_TYPE
 
 INSERT_VALUES = ["region", "sale_date", "price", "quantity", "category", "product_name"]
@@ -77,7 +77,7 @@ def first_delivery(inserts: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     One aggregation per line: the least ``(loaded_at, values)`` and the greatest
     ``(-loaded_at, values)`` share the earliest time; their values differ exactly
-    when two earliest copies differ (nulls equal).
+    when two earliest copies differ (nulls equal).  It is stored, since both results read it.
     """
     values = F.struct(*[F.col(c) for c in INSERT_VALUES])
     # Counted from the clock fields: loaded_at has no zone, and must not get the session's.
@@ -87,6 +87,7 @@ def first_delivery(inserts: DataFrame) -> tuple[DataFrame, DataFrame]:
     per_line = (inserts.groupBy("batch_id", "line_no")
                 .agg(F.min(F.struct(F.col("loaded_at").alias("t"), values.alias("v"))).alias("lo"),
                      F.max(F.struct((-micros).alias("t"), values.alias("v"))).alias("hi")))
+    per_line = materialise(per_line, "first-deliveries")
     clean = per_line.where(F.col("lo.v").eqNullSafe(F.col("hi.v")))
     conflicts = per_line.where(~F.col("lo.v").eqNullSafe(F.col("hi.v")))
     first = clean.select("batch_id", "line_no", F.col("lo.t").alias("loaded_at"), "lo.v.*")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from saleslake.operators import models, ordered, quality, snapshots
+from saleslake.operators import inserts, models, ordered, quality, snapshots
 from saleslake.plans import restore
 from saleslake.schema import SALES_SCHEMA
 from saleslake.sources import tables
@@ -65,3 +65,8 @@ def test_stored_totals_are_not_computed_in_one_task(spark):
     corrections = spark.createDataFrame([], "load_day date, sale_date date, revenue_after decimal(31,2), rows_after bigint")
     written = jobs.corrected_totals(totals, corrections)
     assert "Coalesce" not in plan(written) and written.rdd.getNumPartitions() == 1
+
+
+def test_insert_lines_are_compared_once(spark, sf001):
+    for result in inserts.first_delivery(tables.inserts(spark, sf001)):
+        assert "Aggregate" not in plan(result)
