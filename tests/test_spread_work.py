@@ -2,7 +2,7 @@
 
 import pytest
 
-from saleslake.operators import inserts, models, ordered, quality, snapshots
+from saleslake.operators import dependencies, inserts, models, ordered, quality, snapshots
 from saleslake.plans import restore
 from saleslake.schema import SALES_SCHEMA
 from saleslake.sources import tables
@@ -70,3 +70,10 @@ def test_stored_totals_are_not_computed_in_one_task(spark):
 def test_insert_lines_are_compared_once(spark, sf001):
     for result in inserts.first_delivery(tables.inserts(spark, sf001)):
         assert "Aggregate" not in plan(result)
+
+
+def test_columns_are_coded_from_the_table_itself(spark, monkeypatch):
+    counted = []
+    monkeypatch.setattr(dependencies, "materialise", lambda df, label: counted.append(plan(df)) or ordered.materialise(df, label))
+    dependencies.coded(sales(spark, (1, "a", "c", "1.00"), (2, "a", "c", "1.00")))
+    assert len(counted) == 7 and not any("Join" in one for one in counted)
