@@ -2,9 +2,11 @@
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from saleslake.plans import pipeline
+from saleslake.plans import loads, pipeline
 from saleslake.sources import csv as csv_io
 from saleslake.sources import jsonl
 
@@ -32,3 +34,24 @@ def test_json_records_are_compressed_in_files_of_bounded_size(spark, tmp_path):
     stored = jsonl.read_json_records(spark, jsonl.write_json_records(df, f"{tmp_path}/rows"), df.schema)
     assert sorted(rows_by_file(stored)) == [10, jsonl.ROWS_PER_FILE]
     assert all(file.name.endswith(".json.gz") for file in (tmp_path / "rows").glob("part-*"))
+
+
+@pytest.mark.parametrize("own", [None, "7"])
+def test_loads_are_stored_without_sorting_by_outcome(spark, tmp_path, monkeypatch, own):
+    key, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+
+    def recorded(writer, path):
+        seen.append(spark.conf.get(key))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    if own:
+        spark.conf.set(key, own)
+    try:
+        status = F.when(F.col("id") % 3 == 0, loads.QUARANTINE).otherwise(loads.TYPED)
+        loads.write_load(spark.range(0, 10, 1, 1).withColumn("load_status", status), f"{tmp_path}/load")
+        assert seen == ["2"] and spark.conf.get(key, None) == own
+    finally:
+        spark.conf.unset(key)
+    stored = spark.read.parquet(f"{tmp_path}/load").groupBy("load_status").agg(F.sort_array(F.collect_list("id")))
+    assert dict(stored.collect()) == {"quarantine": [0, 3, 6, 9], "typed": [1, 2, 4, 5, 7, 8]}
