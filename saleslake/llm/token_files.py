@@ -24,13 +24,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from saleslake.llm.words import utf8
+from saleslake.llm.words import bounded, utf8
 from saleslake.session import shuffle_partitions
 
 #: Ids in one word, by selector from 1; each takes 60 // count bits.
 COUNTS = (60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1)
 BLOCK = 1024
 RECORD_ROWS = 1000
+PART_BYTES = 1 << 20  # of texts encoded at once
+LEARNT_RUNS = 2000  # runs given to the tokenizer at once, which holds many times their size
 RECORD = ("shard int, first bigint, doc_ids array<bigint>, lengths array<bigint>, "
           "block_words array<bigint>, words binary")
 
@@ -128,15 +130,23 @@ class TextEncoder:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def _learn(self, runs: list[str]) -> None:
-        """Encodes new runs as one text and deals its ids out by where each run ends."""
-        encoded = self.tokenizer.encode(" ".join(runs), add_special_tokens=False)
-        ends = np.cumsum([len(run) + 1 for run in runs])
-        starts = np.fromiter((start for start, _ in encoded.offsets), np.int64)
-        self.ends = np.append(self.ends, self.ends[-1] + np.searchsorted(starts, ends).astype(np.int32))
-        self.ids = np.append(self.ids, np.array(encoded.ids, np.uint32))
+        """Encodes new runs joined to texts and deals the ids out by where each run ends."""
+        ids, ends = [self.ids], [self.ends]
+        for first in range(0, len(runs), LEARNT_RUNS):
+            part = runs[first:first + LEARNT_RUNS]
+            encoded = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
+            starts = np.fromiter((start for start, _ in encoded.offsets), np.int64)
+            ends.append(ends[-1][-1] + np.searchsorted(starts, np.cumsum([len(run) + 1 for run in part])).astype(np.int32))
+            ids.append(np.array(encoded.ids, np.uint32))
+        self.ids, self.ends = np.concatenate(ids), np.concatenate(ends)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each has; null has the end id alone."""
+        parts = [self._encode(part) for part in bounded(texts, PART_BYTES)]
+        return (np.concatenate([np.zeros(0, np.uint32), *(ids for ids, _ in parts)]),
+                np.concatenate([np.zeros(0, np.int64), *(lengths for _, lengths in parts)]))
+
+    def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         texts = texts.cast(pa.string()).fill_null("")
         if not self.by_run:
             parts = [[*self._ids(text), self.end_id] for text in texts.to_pylist()]
@@ -190,6 +200,7 @@ def _records(tokenizer, end_id: int):
                 ids, lengths = encoder.encode(texts)
                 yield record(shards[0].as_py(), first, doc_ids.to_pylist(), ids, lengths)
                 first += len(ids)
+                pa.default_memory_pool().release_unused()  # workers stay, and later jobs need the memory
     return encode
 
 

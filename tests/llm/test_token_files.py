@@ -1,5 +1,6 @@
 import os
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -7,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from saleslake.llm.queries import tokenizer_file
-from saleslake.llm.token_files import BLOCK, TextEncoder, pack, read_token_files, unpack, write_token_files
+from saleslake.llm.token_files import BLOCK, PART_BYTES, TextEncoder, pack, read_token_files, unpack, write_token_files
 from saleslake.session import fresh_dir
 from tests.llm.corpora import documents, odd_texts, sentence
 
@@ -41,6 +42,24 @@ def test_encoder_gives_the_tokenizer_s_ids(name):
             assert found == [[*plain.encode(text, add_special_tokens=False).ids, 1] for text in texts]
 
 
+def test_encoder_gives_the_tokenizer_small_parts():
+    """What the tokenizer holds doesn't grow with a batch of many new (here: made-up) words."""
+    encoder, given = TextEncoder(Path(tokenizer_file()).read_text(encoding="utf-8"), 1), []
+    plain = encoder.tokenizer
+
+    class Watched:
+        def encode(self, text, **options):
+            given.append(len(text))
+            return plain.encode(text, **options)
+
+    encoder.tokenizer = Watched()
+    texts = [" ".join(f"w{i}x{j}" for i in range(20_000)) for j in range(8)]
+    ids, lengths = encoder.encode(pa.array(texts))
+    assert sum(map(len, texts)) > PART_BYTES and max(given) < 50_000
+    for text, part in zip(texts, np.split(ids, np.cumsum(lengths)), strict=False):
+        assert part.tolist() == [*plain.encode(text, add_special_tokens=False).ids, 1]
+
+
 def test_files_hold_all_documents_in_order(spark):
     texts = odd_texts()
     docs = documents(spark, texts, ids=[30, 2, 17, 4, 5, 4, 9, 8, None, 1, 0])
